@@ -32,8 +32,8 @@ def month_number(c) -> Column:
     year = F.regexp_extract(s, _YEAR_MONTH, 1)
     month = F.regexp_extract(s, _YEAR_MONTH, 2)
     ok = F.regexp_like(s, F.lit(_YEAR_MONTH))
-    m = F.try_cast(month, "int")
-    return F.when(ok & m.between(1, 12), F.try_cast(year, "bigint") * 12 + m)
+    m = (month).try_cast("int")
+    return F.when(ok & m.between(1, 12), (year).try_cast("bigint") * 12 + m)
 
 
 def as_of_month_number(as_of: str) -> int:
@@ -62,7 +62,7 @@ def career_band(months) -> Column:
 
 
 def _num(s: Column, pattern: str, group: int = 1) -> Column:
-    return F.try_cast(F.regexp_extract(s, pattern, group), "int")
+    return (F.regexp_extract(s, pattern, group)).try_cast("int")
 
 
 def career_years_from_label(label) -> Column:
