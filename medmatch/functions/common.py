@@ -49,3 +49,12 @@ def join_sorted_distinct(c, sep: str = ", ") -> Column:
     """Join an array of strings as sorted distinct text, null when empty."""
     a = F.array_sort(F.array_distinct(F.filter(col(c), lambda x: x.isNotNull())))
     return F.when(F.size(a) > 0, F.array_join(a, sep))
+
+
+def let(value, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Reusing a large sub-expression several times would otherwise copy its
+    whole tree at every use.
+    """
+    return F.element_at(F.transform(F.array(col(value)), body), 1)
