@@ -15,3 +15,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few functions that run inside Python workers (entity decoding, resolver
+# batches, attributions) are shipped with the task, so executors need not
+# have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
