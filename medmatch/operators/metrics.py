@@ -145,7 +145,7 @@ def _rates(c: DataFrame) -> DataFrame:
 
 def threshold_metrics(scored: DataFrame, thresholds: list[float] | None = None) -> DataFrame:
     """Accuracy, precision, recall, F1 and confusion counts at each threshold."""
-    return _rates(_confusion_at(scored, thresholds or REPORT_THRESHOLDS))
+    return _rates(_confusion_at(scored, REPORT_THRESHOLDS if thresholds is None else thresholds))
 
 
 def best_f1_threshold(scored: DataFrame, grid: list[float] | None = None) -> DataFrame:

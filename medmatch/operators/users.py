@@ -322,3 +322,10 @@ d AS (SELECT u_id, u_home_addr, u_office_addr FROM (
 SELECT f.u_id, coalesce(nullif({STRIP.format('f.address')}, ''), nullif({STRIP.format('d.u_home_addr')}, '')) AS home_addr,
        nullif({STRIP.format('d.u_office_addr')}, '') AS office_addr
 FROM f LEFT JOIN d USING (u_id)"""
+DISTINCT_WORKLIST_SQL = f"""
+SELECT DISTINCT a AS address FROM (
+  SELECT {STRIP.format('hos_addr')} AS a FROM companies
+  UNION ALL SELECT {STRIP.format('address')} FROM resumes WHERE default_flag = 'Y'
+  UNION ALL SELECT {STRIP.format('u_home_addr')} FROM user_details
+  UNION ALL SELECT {STRIP.format('u_office_addr')} FROM user_details)
+WHERE a IS NOT NULL AND a <> ''"""

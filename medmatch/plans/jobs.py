@@ -18,8 +18,15 @@ from ..operators import postings as P
 from ..operators import sampling as S
 from ..operators import users as U
 from ..operators.ranking import dense_row_index
-from ..sources.tables import Sources
+from ..functions.text import html_to_text, one_line
+from ..functions.vectors import parse_vector, unit_vector
+from ..operators import enrich as E
+from ..session import scratch_path
+from ..sources.tables import Sources, table_path
+from ..streaming.ingest import ingest_all
 from .extract import raw_postings, raw_users, window_edges
+from .views import job_embedding_text as job_embedding_text_of
+from .views import user_embedding_text as user_embedding_text_of
 
 
 def _kept(src: Sources) -> DataFrame:
@@ -287,5 +294,70 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return S.class_weights(labelled_pairs(spark, folder))
 
 
+
+# -- text, embeddings and ingestion ------------------------------------------
+
+def user_embedding_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text to embed per applicant of the window."""
+    return user_embedding_text_of(raw_users(Sources(spark, folder)))
+
+
+def job_embedding_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text to embed per posting: title and cleaned body."""
+    postings = Sources(spark, folder).postings
+    cleaned = postings.select("board_idx", "title", one_line(html_to_text("content")).alias("content"))
+    return job_embedding_text_of(cleaned)
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    jobs = job_embedding_text(spark, folder).select(F.lit("posting").alias("entity"),
+                                                    F.col("board_idx").cast("string").alias("key"), "text")
+    users = user_embedding_text(spark, folder).select(F.lit("applicant").alias("entity"),
+                                                      F.col("u_id").alias("key"), "text")
+    return jobs.unionByName(users).withColumn("id", F.concat_ws(":", "entity", "key"))
+
+
+def embed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexical embeddings of every posting text and applicant text (null for empty text)."""
+    texts = _texts(spark, folder)
+    vecs = E.embed_table(texts, "id", "text", "hashing")
+    return texts.join(vecs, "id", "left").select("entity", "key", "vector")
+
+
+def unit_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored (JSON) embeddings parsed and scaled to unit length."""
+    stored = embed_table(spark, folder).select("entity", "key", F.to_json("vector").alias("embedding_json"))
+    return stored.select("entity", "key", unit_vector(parse_vector("embedding_json")).alias("vector"))
+
+
+def pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine similarity of applicant and posting embeddings per application edge."""
+    src = Sources(spark, folder)
+    edges = window_edges(src)
+    users = E.embed_table(user_embedding_text_of(raw_users(src)), "u_id", "text", "hashing")
+    jobs = E.embed_table(job_embedding_text(spark, folder), "board_idx", "text", "hashing")
+    user_vecs = users.select("u_id", unit_vector("vector").alias("user_vec"))
+    job_vecs = jobs.select("board_idx", unit_vector("vector").alias("job_vec"))
+    return R.pair_similarity(edges.select("u_id", "board_idx"), user_vecs, job_vecs)
+
+
+def distinct_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct addresses still to geocode against an empty cache."""
+    src = Sources(spark, folder)
+    addrs = E.distinct_addresses((src.companies, "hos_addr"), (U.default_resumes(src.resumes), "address"),
+                                 (src.user_details, "u_home_addr"), (src.user_details, "u_office_addr"))
+    cache = E.read_cache(spark, scratch_path(spark, "geocode-cache"))
+    return E.address_worklist(addrs, cache)
+
+
+def application_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the application log into the deduplicated edge table."""
+    root = scratch_path(spark, "application-ingest")
+    return ingest_all(spark, folder, root, file_glob="applications.parquet")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "C", "Sources", "annotations")]
+    "DataFrame", "SparkSession", "F", "C", "E", "Sources", "annotations", "html_to_text", "one_line",
+    "parse_vector", "unit_vector", "scratch_path", "table_path", "ingest_all", "raw_postings", "raw_users",
+    "window_edges", "job_embedding_text_of", "user_embedding_text_of", "dense_row_index",
+    "P", "R", "S", "U", "Y")]
