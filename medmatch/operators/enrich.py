@@ -109,7 +109,9 @@ def geocode_table(addresses: DataFrame, geocoder: Geocoder | DataFrame, cache_pa
     addrs = addresses.select(clean_str("address").alias("address")).filter(
         F.col("address").isNotNull()).distinct()
     cache = read_cache(spark, cache_path)
-    fresh = cut_lineage(resolve_addresses(address_worklist(addrs, cache), geocoder, parallelism))
+    fresh = resolve_addresses(address_worklist(addrs, cache), geocoder, parallelism)
+    if not isinstance(geocoder, DataFrame):
+        fresh = cut_lineage(fresh)  # outside calls: resolve once, then reuse the stored answers
     store_cache(fresh if cache_failures else fresh.filter(F.col("status") == OK), cache_path)
     known = fresh if cache is None else cache.unionByName(fresh)
     return addrs.join(known, "address", "left").select(
@@ -156,7 +158,8 @@ def clean_address_table(failed: DataFrame, cleaner: Cleaner | DataFrame,
         replies = raw.join(rw, "raw", "left")
     else:
         replies = raw.repartition(parallelism).mapInPandas(_clean_batches(cleaner), "raw string, reply string")
-    return cut_lineage(replies.select("raw", validate_reply(F.col("reply")).alias("cleaned")))
+    out = replies.select("raw", validate_reply(F.col("reply")).alias("cleaned"))
+    return out if isinstance(cleaner, DataFrame) else cut_lineage(out)
 
 
 # -- people and posting geocoding ------------------------------------------------
@@ -169,7 +172,7 @@ def direct_then_cleaned(addresses: DataFrame, geocoder, cleaner, cache_path: str
     Returns (points, cleaning): points has address, lat, lon and stage
     ('direct', 'cleaned' or 'fail'); cleaning has the (raw, cleaned) replies.
     """
-    direct = cut_lineage(geocode_table(addresses, geocoder, cache_path, cache_failures, parallelism))
+    direct = geocode_table(addresses, geocoder, cache_path, cache_failures, parallelism)
     failed = direct.filter(F.col("status") != OK).select("address")
     cleaning = clean_address_table(failed, cleaner, parallelism)
     again = geocode_table(cleaning.select(F.col("cleaned").alias("address")), geocoder, cache_path,

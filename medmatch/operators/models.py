@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -248,47 +249,58 @@ def sample_params(space: dict, rng: random.Random) -> dict:
 
 
 def cross_validate(data: DataFrame, specs: list[ModelSpec], fold_col: str = "fold",
-                   model_dir: str | None = None) -> tuple[DataFrame, DataFrame, dict]:
+                   model_dir: str | None = None, parallelism: int = 4) -> tuple[DataFrame, DataFrame, dict]:
     """Fit each model on all folds but one and report on the held-out fold.
 
-    ``data`` must carry ``fold`` (1..k) and be cached or stored by the
-    caller. Returns (fold metrics, mean/deviation summary, fitted models by
-    (model, fold)); models are saved under ``model_dir`` when given.
+    ``data`` must carry ``fold`` (1..k) and be stored by the caller. Fits
+    of different folds are independent Spark jobs, submitted ``parallelism``
+    at a time. Returns (fold metrics, mean/deviation summary, fitted models
+    by (model, fold)); models are saved under ``model_dir`` when given.
     """
     folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
-    reports, fitted = [], {}
-    for spec in specs:
-        for k in folds:
-            train = data.filter(F.col(fold_col) != k)
-            valid = data.filter(F.col(fold_col) == k)
-            model = fit(spec, train)
-            fitted[(spec.name, k)] = model
-            if model_dir:
-                save_model(model, f"{model_dir}/{spec.name}/fold={k}")
-            m = evaluate(score(model, valid)).withColumn("model", F.lit(spec.name)).withColumn(
-                "fold", F.lit(int(k)))
-            reports.append(m)
-    fold_metrics = reports[0]
-    for r in reports[1:]:
-        fold_metrics = fold_metrics.unionByName(r)
+    tasks = [(spec, k) for spec in specs for k in folds]
+
+    def run(task):
+        spec, k = task
+        model = fit(spec, data.filter(F.col(fold_col) != k))
+        if model_dir:
+            save_model(model, f"{model_dir}/{spec.name}/fold={k}")
+        row = evaluate(score(model, data.filter(F.col(fold_col) == k))).first().asDict()
+        return spec.name, k, model, row
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(run, tasks))
+    fitted = {(name, k): model for name, k, model, _ in done}
+    rows = [(name, int(k), *[row[m] for m in METRIC_NAMES]) for name, k, _, row in done]
+    schema = "model string, fold int, " + ", ".join(f"{m} double" for m in METRIC_NAMES)
+    fold_metrics = _session().createDataFrame(rows, schema)
     return fold_metrics, M.cv_summary(fold_metrics), fitted
 
 
+METRIC_NAMES = ["roc_auc", "pr_auc", "logloss", "accuracy", "f1"]
+
+
 def tune(train: DataFrame, valid: DataFrame, kind: str, trials: int = 30, seed: int = 42,
-         base: dict | None = None) -> tuple[DataFrame, dict]:
+         base: dict | None = None, parallelism: int = 4) -> tuple[DataFrame, dict]:
     """Seeded random search maximising ROC AUC on the validation rows.
 
-    Returns a trials table (trial, params JSON, roc_auc) and the best parameters.
+    Parameter sets are drawn up front from one seeded generator, so the
+    search is repeatable; trials run ``parallelism`` at a time. Returns a
+    trials table (trial, params JSON, roc_auc) and the best parameters
+    (the earliest trial wins ties).
     """
     space = DEPTH_SPACE if kind == "boosted_depth" else LEAVES_SPACE
     rng = random.Random(seed)
-    rows, best, best_auc = [], None, -1.0
-    for t in range(trials):
-        params = {**sample_params(space, rng), **(base or {})}
-        model = fit(ModelSpec(kind, params, seed), train)
-        auc = evaluate(score(model, valid)).first()["roc_auc"]
-        rows.append((t, json.dumps(params, sort_keys=True), auc))
-        if auc is not None and auc > best_auc:
-            best, best_auc = params, auc
+    draws = [{**sample_params(space, rng), **(base or {})} for _ in range(trials)]
+
+    def run(t):
+        model = fit(ModelSpec(kind, draws[t], seed), train)
+        return t, evaluate(score(model, valid)).first()["roc_auc"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = sorted(pool.map(run, range(trials)))
+    rows = [(t, json.dumps(draws[t], sort_keys=True), auc) for t, auc in results]
+    scored = [(auc, -t) for t, auc in results if auc is not None]
+    best = draws[-max(scored)[1]] if scored else {}
     table = train.sparkSession.createDataFrame(rows, "trial int, params string, roc_auc double")
-    return table.withColumn("model", F.lit(kind)), best or {}
+    return table.withColumn("model", F.lit(kind)), best

@@ -4,6 +4,11 @@ A window with no partition key, or one keyed by a two-valued label, runs in
 one or two tasks. Instead rows are range-partitioned on the sort key, each
 partition is ranked locally, and a small table of per-partition totals
 (one row per partition) gives each partition its starting offset.
+
+Everything is deterministic (range bounds come from a seeded sample and
+keys are unique), so the ranked rows and their totals are one plan: the
+range exchange is planned once and reused, and a lost partition recomputes
+to the same ranks.
 """
 
 from __future__ import annotations
@@ -11,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-
 
 def _buckets(df: DataFrame, order_cols: list, partitions: int | None) -> DataFrame:
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -30,7 +33,6 @@ def dense_row_index(df: DataFrame, order_cols: list, index_col: str = "index",
     ranked = _buckets(df, cols, partitions)
     ranked = ranked.withColumn("_local", F.row_number().over(
         Window.partitionBy("_bucket").orderBy(*cols)) - 1)
-    ranked = cut_lineage(ranked)
     totals = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = totals.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
                             .alias("_offset"))
@@ -55,7 +57,6 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
     if index_col:
         ranked = ranked.withColumn("_loc_idx", F.row_number().over(
             Window.partitionBy("_bucket").orderBy(*sort)) - 1)
-    ranked = cut_lineage(ranked)
     aggs = [F.sum(v).alias(f"_tot_{v}") for v in value_cols] + [F.count(F.lit(1)).alias("_tot_n")]
     totals = ranked.groupBy("_bucket").agg(*aggs)
     wb = Window.orderBy("_bucket")

@@ -12,11 +12,16 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 from ..functions.hashing import seeded_hash
-from ..session import cut_lineage
-from .broadcast import small_side
+from .broadcast import DEFAULT_MAX_ROWS
 from .ranking import dense_row_index
 
+# Intermediates are deterministic (seeded hashes), so a lost partition
+# recomputes to the same rows; persisting only saves the recomputation.
+KEEP = StorageLevel.MEMORY_AND_DISK
+
 MAX_SPARSE_ROUNDS = 5
 
 
@@ -47,13 +52,14 @@ def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,
     spark = positives.sparkSession
     if ratio <= 0:
         return spark.createDataFrame([], "u_id string, board_idx bigint")
-    jobs = dense_row_index(eligible.select("board_idx").distinct(), ["board_idx"], "j")
+    jobs = dense_row_index(eligible.select("board_idx").distinct(), ["board_idx"], "j").persist(KEEP)
     n = jobs.count()
     if n == 0:
         return spark.createDataFrame([], "u_id string, board_idx bigint")
-    jobs = small_side(jobs)
+    if n <= DEFAULT_MAX_ROWS:
+        jobs = F.broadcast(jobs)
     pos = positives.join(eligible.select("board_idx"), "board_idx", "left_semi").select("u_id", "board_idx")
-    quotas = cut_lineage(_quotas(pos, n, ratio))
+    quotas = _quotas(pos, n, ratio).persist(KEEP)
     pos_marked = pos.withColumn("_pos", F.lit(True))
 
     sparse = quotas.filter((F.col("p") + F.col("k")) * 2 <= n)
@@ -68,11 +74,11 @@ def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,
         fresh = (draws.join(pos_marked, ["u_id", "board_idx"], "left")
                  .filter(F.col("_pos").isNull())
                  .groupBy("u_id", "board_idx").agg(F.min("i").alias("i"), F.first("k").alias("k")))
-        picked = cut_lineage(_first_k(fresh, "i").select("u_id", "board_idx", "k"))
+        picked = _first_k(fresh, "i").select("u_id", "board_idx", "k").persist(KEEP)
         got = picked.groupBy("u_id").agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("k"))
         done = got.filter(F.col("_got") >= F.col("k")).select("u_id")
         results.append(picked.join(done, "u_id", "left_semi").select("u_id", "board_idx"))
-        pending = cut_lineage(pending.join(done, "u_id", "left_anti"))
+        pending = pending.join(done, "u_id", "left_anti").persist(KEEP)
         if pending.isEmpty():
             break
         factor *= 4
@@ -93,7 +99,7 @@ def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,
 
 def labelled_pairs(positives: DataFrame, eligible: DataFrame, ratio: int = 3, seed: int = 42) -> DataFrame:
     """Applied edges (1) of the users negative sampling serves, plus their negatives (0)."""
-    negatives = cut_lineage(negative_sampling(positives, eligible, ratio, seed))
+    negatives = negative_sampling(positives, eligible, ratio, seed).persist(KEEP)
     served = negatives.select("u_id").distinct()
     pos = (positives.join(eligible.select("board_idx"), "board_idx", "left_semi")
            .join(served, "u_id", "left_semi").select("u_id", "board_idx"))
@@ -148,7 +154,7 @@ def group_folds(df: DataFrame, k: int = 5, group: str = "u_id", seed: int = 42)
     rnd = F.floor(F.col("_idx") / k)
     pos = F.col("_idx") % k
     fold = F.when(rnd % 2 == 0, pos + 1).otherwise(F.lit(k) - pos).cast("int")
-    folds = small_side(ranked.select(group, fold.alias("fold")))
+    folds = ranked.select(group, fold.alias("fold"))
     return df.join(folds, group)
 
 

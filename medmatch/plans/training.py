@@ -109,7 +109,7 @@ def threshold_pivot(reports: DataFrame, metrics: list[str] | None = None) -> Dat
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics])).alias("m")
     ).select("label", "m.*")
     wide = long.groupBy("metric").pivot("label", order).agg(F.first(F.bround("v", 4)))
-    return wide.select("metric", *order)
+    return wide.select("metric", *[F.col(f"`{o}`") for o in order])
 
 
 def backtest(train_rows: DataFrame, test_rows: DataFrame, spec: MD.ModelSpec,

@@ -24,9 +24,9 @@ from ..operators.broadcast import small_side
 from ..operators.pairs import application_edges
 from ..operators.ranking import dense_row_index
 from ..operators.sampling import labelled_pairs
+from ..session import cut_lineage
 from ..functions.career import career_fit
 from ..functions.geo import whole_km
-from ..session import cut_lineage
 
 PAIR_COLUMNS = ["index", "doctor_id", "board_id", "spec_match", "distance_home", "distance_office",
                 "career_years", "pay", "career_match", "career_gap", "is_career_irrelevant",
@@ -61,9 +61,10 @@ def user_view(raw_users: DataFrame, geocoder, cleaner, embedder="hashing",
         career_years_from_label("career_years").cast("int").alias("career_years"), "board_idx")
     points = E.geocode_users(base.select("u_id", "home_addr", "office_addr"), geocoder, cleaner, cache_path)
     vecs = E.embed_table(user_embedding_text(raw_users), "u_id", "text", embedder)
-    return (base.join(points, "u_id", "left").join(vecs, "u_id", "left")
+    view = (base.join(points, "u_id", "left").join(vecs, "u_id", "left")
             .select("u_id", "specialty", "home_lat", "home_lon", "office_lat", "office_lon",
                     "career_years", "board_idx", F.col("vector").alias("embedding")))
+    return cut_lineage(view)
 
 
 def monthly_pay_from_names(type_name, pay_day, pay_month, pay_year) -> F.Column:
@@ -88,10 +89,11 @@ def job_view(raw_postings: DataFrame, geocoder, cleaner, embedder="hashing",
         req["irrelevant"].alias("job_is_career_irrelevant"))
     points, _, _ = E.geocode_jobs(base.select("board_idx", "address", "region"), geocoder, cleaner, cache_path)
     vecs = E.embed_table(job_embedding_text(raw_postings), "board_idx", "text", embedder)
-    return (base.join(points, "board_idx", "left").join(vecs, "board_idx", "left")
+    view = (base.join(points, "board_idx", "left").join(vecs, "board_idx", "left")
             .select("board_idx", "specialties", "pay", "org_lat", "org_lon", F.col("vector").alias("embedding"),
                     "career_req_desc", "job_min_career_years", "job_max_career_years",
                     "job_is_career_irrelevant"))
+    return cut_lineage(view)
 
 
 def eligible_jobs(jobs: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def training_pairs(users: DataFrame, jobs: DataFrame, cfg: PipelineConfig = DEFA
     negatives are sampled from all eligible postings (ratio and seed from
     ``cfg``). Vectors are normalised once per entity before the pair joins.
     """
-    jobs_ok = cut_lineage(eligible_jobs(jobs).select(
+    jobs_ok = (eligible_jobs(jobs).select(
         "board_idx", "spec_set", "pay", "org_lat", "org_lon", unit_vector("embedding").alias("job_vec"),
         "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant"))
     users_ok = eligible_users(users).select(
@@ -124,7 +126,7 @@ def training_pairs(users: DataFrame, jobs: DataFrame, cfg: PipelineConfig = DEFA
         "office_lat", "office_lon", unit_vector("embedding").alias("user_vec"), "board_idx")
     edges = (application_edges(users_ok.select("u_id", "board_idx"))
              .join(jobs_ok.select("board_idx"), "board_idx", "left_semi"))
-    pairs = cut_lineage(labelled_pairs(edges, jobs_ok.select("board_idx"), cfg.negative_ratio, cfg.seed))
+    pairs = labelled_pairs(edges, jobs_ok.select("board_idx"), cfg.negative_ratio, cfg.seed)
     df = (pairs.join(users_ok.drop("board_idx"), "u_id")
           .join(small_side(jobs_ok), "board_idx"))
     fit = career_fit("career_years", "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant")
