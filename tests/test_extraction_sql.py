@@ -3,6 +3,7 @@
 import pytest
 
 from medmatch.operators import pairs as R
+from medmatch.operators import pay as Y
 from medmatch.operators import postings as P
 from medmatch.operators import users as U
 from medmatch.operators.ranking import dense_row_index
@@ -62,6 +63,8 @@ def _cases(src):
         "specialty_match": (lambda: R.specialty_match(
             edges, U.user_specialty(U.specialty_lookup(src.user_specialties, users)), spec),
             R.SPECIALTY_MATCH_SQL),
+        "net_pay_table": (lambda: Y.net_pay_table(src.postings), Y.NET_PAY_TABLE_SQL),
+        "monthly_pay": (lambda: Y.monthly_pay(src.postings), Y.MONTHLY_PAY_SQL),
         "distinct_worklist": (lambda: __import__("medmatch.plans.jobs", fromlist=["x"]).distinct_worklist(
             src.spark, src.folder), U.DISTINCT_WORKLIST_SQL),
     }
@@ -74,7 +77,7 @@ NAMES = [
     "career_bands", "career_years", "resume_wishes", "preference_code_join", "matching_preferences",
     "applied_lists", "specialty_lookup", "user_specialty", "user_addresses", "application_edges",
     "dense_row_index", "unapplied_candidates", "career_requirements", "pair_career_fit", "specialty_match",
-    "distinct_worklist"]
+    "net_pay_table", "monthly_pay", "distinct_worklist"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
