@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 2_000_000
+DEFAULT_MAX_BYTES = 256 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, row_bytes: int | None = None,
+               max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count reads at most ``max_rows + 1`` rows, so the check itself is bounded.
+    With ``row_bytes`` (an upper estimate of one row, e.g. for wide vectors)
+    the row bound also keeps the broadcast under ``max_bytes``. The count
+    reads at most ``bound + 1`` rows, so the check itself is bounded.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = max_rows if not row_bytes else min(max_rows, max(1, max_bytes // row_bytes))
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df

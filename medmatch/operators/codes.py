@@ -12,9 +12,17 @@ CODE_DICT_MAX_ROWS = 100_000
 
 
 def code_names(code_dict: DataFrame) -> DataFrame:
-    """One name per (kbn, code); a repeated pair resolves to its smallest name."""
+    """One name per (kbn, code); a repeated pair resolves to its smallest name.
+
+    The size check runs once per dictionary DataFrame; later calls reuse the result.
+    """
+    cached = getattr(code_dict, "_medmatch_code_names", None)
+    if cached is not None:
+        return cached
     names = code_dict.groupBy("kbn", "code").agg(F.min("code_name").alias("code_name"))
-    return small_side(names, CODE_DICT_MAX_ROWS)
+    names = small_side(names, CODE_DICT_MAX_ROWS)
+    code_dict._medmatch_code_names = names
+    return names
 
 
 def domain(names: DataFrame, kbn: str, code_alias: str, name_alias: str) -> DataFrame:

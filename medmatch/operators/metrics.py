@@ -57,7 +57,7 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.count_if(pred & (F.col("label") == 0)).alias("_fp"),
         F.count_if(~pred & (F.col("label") == 1)).alias("_fn"),
         F.count(F.lit(1)).alias("_rows"))
-    one = area.withColumn("_k", F.lit(1)).join(rows.withColumn("_k", F.lit(1)), "_k")
+    one = area.withColumn("_k", F.lit(1)).join(F.broadcast(rows.withColumn("_k", F.lit(1))), "_k")
     tp, fp, fn = F.col("_tp"), F.col("_fp"), F.col("_fn")
     return one.select(
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
@@ -85,7 +85,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     cross = ((F.col("fp") - F.col("fp0")) * (F.col("tp2") - F.col("tp"))
              - (F.col("tp") - F.col("tp0")) * (F.col("fp2") - F.col("fp")))
     keep = F.col("tp0").isNull() | F.col("tp2").isNull() | (cross != 0)
-    kept = j.filter(keep).withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k")
+    kept = j.filter(keep).withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
     return kept.select(F.col("score").alias("threshold"), _div(F.col("fp"), F.col("N")).alias("fpr"),
                        _div(F.col("tp"), F.col("P")).alias("tpr"))
 
@@ -95,9 +95,9 @@ def pr_curve(scored: DataFrame) -> DataFrame:
     largest score reaching full recall upward, then a final (null, 1, 0) row."""
     cum = _cumulative(scored)
     totals = cum.agg(F.sum("pos").alias("P"))
-    j = cum.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k")
+    j = cum.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
     full = j.filter(F.col("tp") == F.col("P")).agg(F.min("i").alias("_i0"))
-    j = j.withColumn("_k", F.lit(1)).join(full.withColumn("_k", F.lit(1)), "_k").filter(F.col("i") <= F.col("_i0"))
+    j = j.join(F.broadcast(full.withColumn("_k", F.lit(1))), "_k").filter(F.col("i") <= F.col("_i0"))
     pts = j.select(F.col("score").alias("threshold"),
                    _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                    _div(F.col("tp"), F.col("P")).alias("recall"))

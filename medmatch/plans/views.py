@@ -127,8 +127,9 @@ def training_pairs(users: DataFrame, jobs: DataFrame, cfg: PipelineConfig = DEFA
     edges = (application_edges(users_ok.select("u_id", "board_idx"))
              .join(jobs_ok.select("board_idx"), "board_idx", "left_semi"))
     pairs = labelled_pairs(edges, jobs_ok.select("board_idx"), cfg.negative_ratio, cfg.seed)
+    dim = jobs_ok.agg(F.max(F.size("job_vec"))).first()[0] or 0
     df = (pairs.join(users_ok.drop("board_idx"), "u_id")
-          .join(small_side(jobs_ok), "board_idx"))
+          .join(small_side(jobs_ok, row_bytes=8 * max(dim, 0) + 256), "board_idx"))
     fit = career_fit("career_years", "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant")
     feats = df.select(
         F.col("u_id").alias("doctor_id"), F.col("board_idx").alias("board_id"),

@@ -64,12 +64,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    A reliable checkpoint survives lost executors, unlike a local one.
+    One pass computes the plan (a reliable checkpoint would compute it twice
+    unless cached), the stored table survives lost executors, and the
+    read-back plan starts from the table, with column pruning and statistics.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def is_local_path(path: str) -> bool:
