@@ -5,10 +5,11 @@ one or two tasks. Instead rows are range-partitioned on the sort key, each
 partition is ranked locally, and a small table of per-partition totals
 (one row per partition) gives each partition its starting offset.
 
-Everything is deterministic (range bounds come from a seeded sample and
-keys are unique), so the ranked rows and their totals are one plan: the
-range exchange is planned once and reused, and a lost partition recomputes
-to the same ranks.
+The locally ranked rows are written once to the shared folder and both the
+offsets and the final rows are read from that copy. Two separate range
+exchanges would each sample their own bounds (the sample seed follows the
+RDD id), so partition numbers from one would not match the other; the
+stored copy fixes the assignment and also survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,10 +17,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
-def _buckets(df: DataFrame, order_cols: list, partitions: int | None) -> DataFrame:
+
+def _local_ranks(df: DataFrame, sort: list, partitions: int | None,
+                 value_cols: list[str]) -> DataFrame:
+    """Range-partition on ``sort``, then number rows and sum values per partition; stored."""
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, *order_cols).withColumn("_bucket", F.spark_partition_id())
+    ranked = df.repartitionByRange(n, *sort).withColumn("_bucket", F.spark_partition_id())
+    within = Window.partitionBy("_bucket").orderBy(*sort)
+    ranked = ranked.withColumn("_loc_idx", F.row_number().over(within) - 1)
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    for v in value_cols:
+        ranked = ranked.withColumn(f"_loc_{v}", F.sum(v).over(running))
+    return cut_lineage(ranked)
+
+
+def _with_offsets(ranked: DataFrame, value_cols: list[str]) -> DataFrame:
+    """Join each row with the totals of all earlier partitions (one row per partition)."""
+    aggs = [F.sum(v).alias(f"_tot_{v}") for v in value_cols] + [F.count(F.lit(1)).alias("_tot_n")]
+    totals = ranked.groupBy("_bucket").agg(*aggs)
+    wb = Window.orderBy("_bucket")
+    offsets = totals.select("_bucket", *[
+        (F.sum(f"_tot_{v}").over(wb) - F.col(f"_tot_{v}")).alias(f"_off_{v}") for v in value_cols],
+        (F.sum("_tot_n").over(wb) - F.col("_tot_n")).alias("_off_n"))
+    return ranked.join(F.broadcast(offsets), "_bucket")
+
+
+def _drop_work(df: DataFrame) -> DataFrame:
+    work = [c for c in df.columns if c.startswith("_loc_") or c.startswith("_off_")] + ["_bucket"]
+    return df.drop(*work)
 
 
 def dense_row_index(df: DataFrame, order_cols: list, index_col: str = "index",
@@ -30,15 +57,8 @@ def dense_row_index(df: DataFrame, order_cols: list, index_col: str = "index",
     input partitioning.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranked = _buckets(df, cols, partitions)
-    ranked = ranked.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(*cols)) - 1)
-    totals = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = totals.select("_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
-                            .alias("_offset"))
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+    out = _with_offsets(_local_ranks(df, cols, partitions, []), [])
+    return _drop_work(out.withColumn(index_col, (F.col("_off_n") + F.col("_loc_idx")).cast("bigint")))
 
 
 def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
@@ -50,23 +70,9 @@ def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     sort = [c.desc() if descending else c.asc() for c in cols]
-    ranked = _buckets(df, sort, partitions)
-    w = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
-    for v in value_cols:
-        ranked = ranked.withColumn(f"_loc_{v}", F.sum(v).over(w))
-    if index_col:
-        ranked = ranked.withColumn("_loc_idx", F.row_number().over(
-            Window.partitionBy("_bucket").orderBy(*sort)) - 1)
-    aggs = [F.sum(v).alias(f"_tot_{v}") for v in value_cols] + [F.count(F.lit(1)).alias("_tot_n")]
-    totals = ranked.groupBy("_bucket").agg(*aggs)
-    wb = Window.orderBy("_bucket")
-    offsets = totals.select("_bucket", *[
-        (F.sum(f"_tot_{v}").over(wb) - F.col(f"_tot_{v}")).alias(f"_off_{v}") for v in value_cols],
-        (F.sum("_tot_n").over(wb) - F.col("_tot_n")).alias("_off_n"))
-    out = ranked.join(F.broadcast(offsets), "_bucket")
+    out = _with_offsets(_local_ranks(df, sort, partitions, value_cols), value_cols)
     for v in value_cols:
         out = out.withColumn(f"cum_{v}", F.coalesce(F.col(f"_off_{v}"), F.lit(0)) + F.col(f"_loc_{v}"))
     if index_col:
         out = out.withColumn(index_col, (F.col("_off_n") + F.col("_loc_idx")).cast("bigint"))
-    drop = [c for c in out.columns if c.startswith("_loc_") or c.startswith("_off_")] + ["_bucket"]
-    return out.drop(*drop)
+    return _drop_work(out)
