@@ -13,6 +13,7 @@ from ..functions.career import career_band, career_years_from_label, span_months
 from ..functions.common import clean_str, flag_is, join_sorted_distinct
 from ..functions.specialty import user_specialty as specialty_expr
 from ..functions.text import html_to_text
+from ..sources.io import pick_columns
 from .broadcast import small_side
 from .codes import CODE_NAMES_CTE, code_names
 from .postings import ONLINE_CTE
@@ -170,6 +171,16 @@ def resume_text(resumes: DataFrame, users: DataFrame | None = None) -> DataFrame
     return first.select("u_id", F.when(text != "", text).alias("resume_text"))
 
 
+def resume_content_scan(resumes: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Title and body of the applicants' default résumés, whichever of the two the source has.
+
+    The text columns are found in any case; one the source lacks comes back
+    null, so the résumé text step runs on any source version.
+    """
+    picked = pick_columns(resumes, ["resume_idx", "u_id", "default_flag", "title", "content"])
+    return default_resumes(picked, users).select("resume_idx", "u_id", "title", "content")
+
+
 def union_extracts(*parts: DataFrame) -> DataFrame:
     """Append partial extracts by column name; absent columns become null."""
     out = parts[0]
@@ -226,6 +237,9 @@ POSTING_APPLICATIONS_SQL = f"WITH {EDGES_CTE} SELECT board_idx, u_id FROM edges"
 DEFAULT_RESUMES_SQL = f"""WITH {EDGES_CTE}
 SELECT resume_idx, u_id, address FROM resumes
 WHERE default_flag = 'Y' AND u_id IN (SELECT u_id FROM edges)"""
+RESUME_CONTENT_SCAN_SQL = f"""WITH {EDGES_CTE}
+SELECT resume_idx, u_id, title, content FROM resumes
+WHERE default_flag = 'Y' AND u_id IN (SELECT u_id FROM edges)"""
 STRIP = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 MONTH_RE = "^[0-9]{4}\\.[0-9]{1,2}$"
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..config import DEFAULT, PipelineConfig
 from ..operators import postings as P
 from ..operators import users as U
+from ..sources.io import conform_table, csv_scan
 from ..sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -72,3 +74,31 @@ def write_raw_users(src: Sources, out: str, cfg: PipelineConfig = DEFAULT) -> Da
     path = f"{out.rstrip('/')}/window={window_label(cfg)}"
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+# The raw posting table as a stage table: its columns, in order, with their types.
+POSTING_STAGE_SCHEMA = T.StructType(
+    [T.StructField("board_idx", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ("specialties", "apply_methods", "pay_view", "pay_type_name")]
+    + [T.StructField(c, T.LongType()) for c in ("pay_day", "pay_month", "pay_year")]
+    + [T.StructField(c, T.StringType()) for c in ("incentive_status", "organization_name", "org_type_name",
+                                                   "region", "address")]
+    + [T.StructField(c, T.DateType()) for c in ("start_date", "end_date", "expire_date")]
+    + [T.StructField(c, T.StringType()) for c in ("career_req_desc", "invite_type_desc",
+                                                   "reason_for_recruitment", "title", "content")])
+# A posting stage table is unusable without these.
+REQUIRED_POSTING_COLUMNS = ["board_idx", "specialties"]
+
+
+def read_posting_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV posting stage table (every value text) back into the stage schema.
+
+    Columns are matched by header name in any case, pay is cast back to
+    integers and dates to dates (unparsable values become null), columns the
+    file lacks are added as null and extra ones are dropped.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in POSTING_STAGE_SCHEMA.fields])
+    header = spark.read.option("header", True).csv(path).columns
+    raw = csv_scan(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in header])) \
+        if header else csv_scan(spark, path, text)
+    return conform_table(raw, POSTING_STAGE_SCHEMA, REQUIRED_POSTING_COLUMNS)

@@ -22,9 +22,10 @@ from ..functions.text import html_to_text, one_line
 from ..functions.vectors import parse_vector, unit_vector
 from ..operators import enrich as E
 from ..session import scratch_path
+from ..sources.io import csv_sink
 from ..sources.tables import Sources, table_path
 from ..streaming.ingest import ingest_all
-from .extract import raw_postings, raw_users, window_edges
+from .extract import raw_postings, raw_users, read_posting_stage, window_edges
 from .views import job_embedding_text as job_embedding_text_of
 from .views import user_embedding_text as user_embedding_text_of
 
@@ -221,6 +222,23 @@ def user_features(spark: SparkSession, folder: str) -> DataFrame:
     return raw_users(Sources(spark, folder))
 
 
+def resume_content_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and body of the window's applicants' default résumés, as the source has them."""
+    src = Sources(spark, folder)
+    return U.resume_content_scan(src.resumes, _applicants(src))
+
+
+def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw posting table stored as a CSV stage table and read back into its schema.
+
+    CSV keeps only text; conforming restores integer pay, dates and the
+    column order, so the round trip gives back the table that was written.
+    """
+    path = scratch_path(spark, "posting-stage-csv")
+    csv_sink(raw_postings(Sources(spark, folder)), path)
+    return read_posting_stage(spark, path)
+
+
 # -- pairs and sampling -----------------------------------------------------
 
 def application_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,5 +377,5 @@ def application_ingest(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "C", "E", "Sources", "annotations", "html_to_text", "one_line",
     "parse_vector", "unit_vector", "scratch_path", "table_path", "ingest_all", "raw_postings", "raw_users",
-    "window_edges", "job_embedding_text_of", "user_embedding_text_of", "dense_row_index",
+    "window_edges", "read_posting_stage", "csv_sink", "job_embedding_text_of", "user_embedding_text_of", "dense_row_index",
     "P", "R", "S", "U", "Y")]

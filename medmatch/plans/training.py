@@ -21,9 +21,13 @@ def model_rows(pairs: DataFrame) -> DataFrame:
 
 
 def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConfig = DEFAULT,
-                   model_dir: str | None = None) -> dict[str, DataFrame]:
+                   model_dir: str | None = None, fitted: dict | None = None) -> dict[str, DataFrame]:
     """Split 80/20 by label, fit each model on the train part and report on the rest.
 
+    ``fitted`` may map model names to pipelines already fitted on this
+    split's train part (the split is repeatable: same rows, fraction and
+    seed), so a long boosted fit is not repeated.
+
     Returns DataFrames: metrics (one row per model), roc and pr curves,
     importances or coefficients per model, and the split sizes.
     """
@@ -38,7 +42,7 @@ def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConf
                                     F.col("beta").alias("value"), "p_value"))
             model, _ = MD.logistic_balanced(train)
         else:
-            model = MD.fit(spec, train)
+            model = (fitted or {}).get(spec.name) or MD.fit(spec, train)
             tops.append(MD.top_features(model).select(F.lit(spec.name).alias("model"), "feature",
                                                       F.col("importance").alias("value"),
                                                       F.lit(None).cast("double").alias("p_value")))
