@@ -61,6 +61,21 @@ def dense_row_index(df: DataFrame, order_cols: list, index_col: str = "index",
     return _drop_work(out.withColumn(index_col, (F.col("_off_n") + F.col("_loc_idx")).cast("bigint")))
 
 
+def rank_within(df: DataFrame, group: str, order_cols: list, rank_col: str = "_rank") -> DataFrame:
+    """0-based rank of each row within its ``group`` in ``order_cols`` order.
+
+    Unlike a window partitioned by the group, a large group is never sorted
+    in one task: rows are numbered globally in (group, order) order across
+    range partitions, and each group's first number (a partial aggregate)
+    is subtracted. ``group`` plus ``order_cols`` must be unique.
+    """
+    cols = [F.col(group)] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    indexed = dense_row_index(df, cols, "_gidx")
+    starts = indexed.groupBy(group).agg(F.min("_gidx").alias("_start"))
+    return (indexed.join(starts, group)
+            .withColumn(rank_col, F.col("_gidx") - F.col("_start")).drop("_gidx", "_start"))
+
+
 def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
                    descending: bool = False, partitions: int | None = None,
                    index_col: str | None = None) -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
 from ..functions.hashing import seeded_hash
 from .broadcast import DEFAULT_MAX_ROWS
-from .ranking import dense_row_index
+from .ranking import dense_row_index, rank_within
 
 # Intermediates are deterministic (seeded hashes), so a lost partition
 # recomputes to the same rows; persisting only saves the recomputation.
@@ -33,8 +33,8 @@ def _quotas(positives: DataFrame, n_jobs: int, ratio: int) -> DataFrame:
 
 
 def _first_k(cands: DataFrame, order: str) -> DataFrame:
-    w = Window.partitionBy("u_id").orderBy(order, "board_idx")
-    return cands.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("k"))
+    """Each user's first k candidates in (order, board_idx) order; a busy user spans many tasks."""
+    return rank_within(cands, "u_id", [order, "board_idx"], "_r").filter(F.col("_r") < F.col("k"))
 
 
 def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,

@@ -86,3 +86,17 @@ def test_ranking_primitives(spark):
     cum = running_totals(df, ["k"], ["v"], descending=True, index_col="i").toPandas().sort_values("k", ascending=False)
     assert (cum["cum_v"].values == cum["v"].cumsum().values).all()
     assert (cum["i"].values == range(5000)).all()
+
+
+def test_rank_within_matches_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from medmatch.operators.ranking import rank_within
+    # one group holds 40% of the rows; the others are small, and one has a single row
+    rows = [("hot", i, (i * 7919) % 1000) for i in range(400)]
+    rows += [(f"g{i % 37}", i, (i * 104729) % 997) for i in range(400, 999)] + [("lone", 5, 1)]
+    df = spark.createDataFrame(rows, "g string, id long, v long").repartition(6)
+    got = rank_within(df, "g", ["v", "id"], "r").toPandas()
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")) - 1).toPandas()
+    key = ["g", "id"]
+    assert got.sort_values(key).r.tolist() == want.sort_values(key).r.tolist()
+    assert len(got) == len(rows)
