@@ -76,6 +76,27 @@ def rank_within(df: DataFrame, group: str, order_cols: list, rank_col: str = "_r
             .withColumn(rank_col, F.col("_gidx") - F.col("_start")).drop("_gidx", "_start"))
 
 
+def rank_within_buckets(df: DataFrame, group: str, order_cols: list, bucket, rank_col: str = "_rank") -> DataFrame:
+    """0-based rank within ``group`` in ``order_cols`` order, for an order with a monotone bucket.
+
+    ``bucket`` is a column expression that never decreases along the order
+    (e.g. a draw number divided by a block size, or the top bits of a hash),
+    so that (group, bucket) blocks have bounded size. Rows are numbered
+    within their block by a window over (group, bucket); per-block counts,
+    one row per block, give each block its offset. A large group thus spans
+    many tasks, and there is no range sampling or stored copy.
+    (group, order_cols) must be unique.
+    """
+    sort = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    keyed = df.withColumn("_blk", bucket)
+    local = keyed.withColumn("_loc", F.row_number().over(Window.partitionBy(group, "_blk").orderBy(*sort)) - 1)
+    counts = keyed.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(group, "_blk", (F.sum("_n").over(Window.partitionBy(group).orderBy("_blk"))
+                                            - F.col("_n")).alias("_off"))
+    return (local.join(offsets, [group, "_blk"])
+            .withColumn(rank_col, F.col("_off") + F.col("_loc")).drop("_blk", "_loc", "_off"))
+
+
 def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
                    descending: bool = False, partitions: int | None = None,
                    index_col: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 
 from ..functions.hashing import seeded_hash
 from .broadcast import DEFAULT_MAX_ROWS
-from .ranking import dense_row_index, rank_within
+from .ranking import dense_row_index, rank_within_buckets
 
 # Intermediates are deterministic (seeded hashes), so a lost partition
 # recomputes to the same rows; persisting only saves the recomputation.
@@ -32,9 +32,18 @@ def _quotas(positives: DataFrame, n_jobs: int, ratio: int) -> DataFrame:
             .filter((F.col("p") > 0) & (F.col("k") > 0)))
 
 
+# Candidates are ranked per user in blocks: 4,096 consecutive draw numbers, or
+# one of 65,536 hash ranges, so a busy user's candidates span many tasks.
+DRAW_BLOCK = 4096
+HASH_BLOCK_SHIFT = 48
+
+
 def _first_k(cands: DataFrame, order: str) -> DataFrame:
-    """Each user's first k candidates in (order, board_idx) order; a busy user spans many tasks."""
-    return rank_within(cands, "u_id", [order, "board_idx"], "_r").filter(F.col("_r") < F.col("k"))
+    """Each user's first k candidates in (order, board_idx) order."""
+    block = (F.floor(F.col(order) / DRAW_BLOCK) if order == "i"
+             else F.shiftright(F.col(order), HASH_BLOCK_SHIFT))
+    ranked = rank_within_buckets(cands, "u_id", [order, "board_idx"], block, "_r")
+    return ranked.filter(F.col("_r") < F.col("k"))
 
 
 def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,

@@ -100,3 +100,17 @@ def test_rank_within_matches_window_with_a_hot_group(spark):
     key = ["g", "id"]
     assert got.sort_values(key).r.tolist() == want.sort_values(key).r.tolist()
     assert len(got) == len(rows)
+
+
+def test_rank_within_buckets_matches_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from medmatch.operators.ranking import rank_within_buckets
+    # one group holds 40% of the rows and spans many blocks of 16
+    rows = [("hot", i, (i * 7919) % 1000) for i in range(400)]
+    rows += [(f"g{i % 37}", i, (i * 104729) % 997) for i in range(400, 999)] + [("lone", 5, 1)]
+    df = spark.createDataFrame(rows, "g string, id long, v long").repartition(6)
+    got = rank_within_buckets(df, "g", ["v", "id"], F.floor(F.col("v") / 16), "r").toPandas()
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")) - 1).toPandas()
+    key = ["g", "id"]
+    assert got.sort_values(key).r.tolist() == want.sort_values(key).r.tolist()
+    assert len(got) == len(rows)
