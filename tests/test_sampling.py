@@ -114,3 +114,16 @@ def test_rank_within_buckets_matches_window_with_a_hot_group(spark):
     key = ["g", "id"]
     assert got.sort_values(key).r.tolist() == want.sort_values(key).r.tolist()
     assert len(got) == len(rows)
+
+
+def test_global_index_and_running_totals_match_brute_force(spark):
+    # enough rows per input partition that range bounds come from a sample
+    df = spark.range(0, 6000).select((F.col("id") % 2).alias("l"), F.xxhash64("id").alias("h"), "id",
+                                     (F.col("id") % 5).alias("v")).repartition(4)
+    ix = dense_row_index(df, ["l", "h", "id"], "idx", partitions=8).toPandas()
+    want = ix.sort_values(["l", "h", "id"]).reset_index(drop=True)
+    assert want.idx.tolist() == list(range(6000))
+    rt = running_totals(df, ["h", "id"], ["v"], descending=True, partitions=8, index_col="pos").toPandas()
+    rt = rt.sort_values(["h", "id"], ascending=False).reset_index(drop=True)
+    assert rt.pos.tolist() == list(range(6000))
+    assert rt.cum_v.tolist() == rt.v.cumsum().tolist()
