@@ -27,7 +27,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -220,6 +220,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: in
             .select(F.col("key").alias(key), "fingerprint", "component_id"))
 
 
+def first_of_each_group(documents: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
+                        max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One document of every group of near-duplicates, the one with the smallest key, with all its columns.
+
+    Of rows that share that key, the one with the smallest text stays. Rows
+    with a null key are kept only if no row with a key is near them.
+    """
+    found = near_duplicates(documents, key, shingle_words, max_distance)
+    firsts = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
+    held = documents.join(firsts, F.col(f"`{key}`").eqNullSafe(F.col("_first")))
+    order = Window.partitionBy("_first").orderBy("text")
+    return (held.withColumn("_nth", F.row_number().over(order)).where("_nth = 1")
+            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint in hexadecimal and near-duplicate class of every document."""
     found = near_duplicates(read_table(spark, folder, "documents"))
