@@ -6,12 +6,16 @@ Texts then look their pieces up: frequent ones in a table of bounded size,
 the others by a join on the piece, after which their ids go back to the
 text's key and into their positions. Decoding joins ids with the table of
 token bytes.
+
+Until its ids come together, a text travels as an outline: one number for
+each piece, packed byte by byte.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +31,12 @@ from .vocabulary import frequent, text_key, word_counts
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GAP = b"\xff\xff\xff\xff"  # stands where a rare piece's ids go
+COMMON_PIECES = 1 << 18
+# The Unicode white-space characters, as a character class.
+WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# A word with all white space before it. No piece reaches across such words.
+WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+HELD_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -66,21 +75,55 @@ class Tokenizer:
 
 def piece_ids(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """(word, n, ids) of every distinct piece; ids are packed as unsigned 32-bit little-endian numbers."""
-    def split(text: str, cache: dict = {}) -> list[str]:
-        if not cache:
-            cache["split"] = tokenizer.splitter()
-        return cache["split"](text)
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = tokenizer.encoder()
         for batch in batches:
             ids = [np.array(encoded(x), "<u4").tobytes() for x in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
-    counts = word_counts(documents.select("text", F.lit(1).alias("weight")), split, "string")
+    counts = word_counts(documents.select("text", F.lit(1).alias("weight")), WORD.findall, "string", tokenizer.splitter)
     return counts.mapInArrow(encode, "word string, n long, ids binary")
 
 
+class Outlines:
+    """Turns texts into numbers of pieces: below ``COMMON_PIECES`` for common ones, above it the place among the text's rare ones."""
+
+    def __init__(self, split: Callable[[str], list[str]], common: dict[str, int]) -> None:
+        self.split, self.common = split, common
+        self.words: dict[str, bytes | tuple] = {}
+
+    def word(self, word: str) -> bytes | tuple:
+        numbers = tuple(self.common.get(piece, piece) for piece in self.split(word))
+        if all(isinstance(x, int) for x in numbers):
+            return np.array(numbers, "<u4").tobytes()
+        return numbers
+
+    def of(self, text: str) -> tuple[bytes, dict[str, int]]:
+        """The packed numbers of a text, and its rare pieces with their places."""
+        found = WORD.findall(text)
+        for word in set(found).difference(self.words):
+            self.words[word] = self.word(word)
+        parts = [self.words[x] for x in found]
+        places: dict[str, int] = {}
+        for k, part in enumerate(parts):
+            if type(part) is tuple:
+                parts[k] = np.array([x if type(x) is int else COMMON_PIECES + places.setdefault(x, len(places))
+                                     for x in part], "<u4").tobytes()
+        if len(self.words) > HELD_WORDS:
+            self.words.clear()
+        return b"".join(parts), places
+
+
+def pack(numbers: bytes, packer: zstandard.ZstdCompressor) -> bytes:
+    """Compress 32-bit numbers, all lowest bytes first, then the next ones."""
+    return packer.compress(np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def unpack(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> list[int]:
+    planes = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()
+
+
 def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id") -> DataFrame:
     """(key, ids) of every document, ids packed as unsigned 32-bit little-endian numbers.
 
@@ -88,61 +131,42 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     repeated rows come back repeated.
     """
     pieces = cut_lineage(piece_ids(documents, tokenizer))
-    total = pieces.agg(F.sum("n")).first()[0] or 0
-    common = documents.sparkSession.sparkContext.broadcast(
-        {r.word: bytes(r.ids) for r in frequent(pieces, total).select("word", "ids").collect()})
+    table = frequent(pieces, COMMON_PIECES).select("word", "ids").toPandas()
+    context = documents.sparkSession.sparkContext
+    numbers = context.broadcast({word: k for k, word in enumerate(table["word"])})
+    ids_of = context.broadcast([bytes(x) for x in table["ids"]])
 
     def rare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known, seen = tokenizer.splitter(), common.value, set()
+        outlines, seen = Outlines(tokenizer.splitter(), numbers.value), set()
         for batch in batches:
             keys, places, words = [], [], []
             for text in batch["text"]:
                 text = text.as_py()
                 own = text_key(text)
-                if own in seen:
-                    continue
-                seen.add(own)
-                rare = [x for x in split(text) if x not in known]
-                first = {x: k for k, x in reversed(list(enumerate(rare)))}
-                keys += [own] * len(first)
-                places += first.values()
-                words += first
+                if own not in seen:
+                    seen.add(own)
+                    rare = outlines.of(text)[1]
+                    keys += [own] * len(rare)
+                    places += rare.values()
+                    words += rare
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, pa.int32()),
                                               pa.array(words, pa.string())], ["text_key", "place", "word"])
 
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, known, packer = tokenizer.splitter(), common.value, zstandard.ZstdCompressor(level=1)
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outlines, packer = Outlines(tokenizer.splitter(), numbers.value), zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            keys, packed, repeats = [], [], []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                found = split(text)
-                keys.append(text_key(text))
-                packed.append(packer.compress(b"".join([known.get(x, GAP) for x in found])))
-                first: dict[str, int] = {}
-                repeats.append(np.array([first.setdefault(x, k) for k, x in enumerate(
-                    [x for x in found if x not in known])], "<u4"))
+            texts = [x.as_py() or "" for x in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(keys, pa.binary()), pa.array(packed, pa.binary()),
-                 pa.array([packer.compress(x.tobytes()) for x in repeats], pa.binary())],
-                ["key", "text_key", "outline", "places"])
+                [batch["key"], pa.array(map(text_key, texts), pa.binary()),
+                 pa.array([pack(outlines.of(x)[0], packer) for x in texts], pa.binary())], ["key", "text_key", "outline"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpacker, common = zstandard.ZstdDecompressor(), ids_of.value
         for batch in batches:
             filled = []
-            for outline, places, rare in zip(batch["outline"], batch["places"], batch["rare"]):
-                ids = unpack(outline.as_py())
-                order = np.frombuffer(unpack(places.as_py()), "<u4").tolist()
-                if order:
-                    by_place = {x["place"]: x["ids"] for x in rare.as_py()}
-                    gaps = np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF) * 4
-                    parts, at = [], 0
-                    for gap, place in zip(gaps.tolist(), order):
-                        parts += ids[at:gap], by_place[place]
-                        at = gap + 4
-                    ids = b"".join([*parts, ids[at:]])
-                filled.append(ids)
+            for packed, rare in zip(batch["outline"], batch["rare"]):
+                own = {COMMON_PIECES + x["place"]: x["ids"] for x in rare.as_py() or ()}
+                filled.append(b"".join([common[k] if k < COMMON_PIECES else own[k] for k in unpack(packed.as_py(), unpacker)]))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(filled, pa.binary())], ["key", "ids"])
 
     rare = (documents.where("text is not null").select("text")
@@ -151,8 +175,8 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
             .groupBy("text_key").agg(F.collect_set(F.struct("place", "ids")).alias("rare")))
     outlined = documents.select(F.col(f"`{key}`").alias("key"), "text")
     kind = outlined.schema["key"].dataType.simpleString()
-    return (outlined.mapInArrow(outlines, f"key {kind}, text_key binary, outline binary, places binary")
-            .join(rare, "text_key", "left").select("key", "outline", "places", "rare")
+    return (outlined.mapInArrow(outline, f"key {kind}, text_key binary, outline binary")
+            .join(rare, "text_key", "left").select("key", "outline", "rare")
             .mapInArrow(fill, f"key {kind}, ids binary").withColumnRenamed("key", key))
 
 

@@ -156,7 +156,7 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id") -> Dat
     words = cut_lineage(word_scores(cut_lineage(word_counts(texts, split_text, "binary"))))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     common = texts.sparkSession.sparkContext.broadcast(
-        {bytes(r.word): (r.n, r.log10p) for r in frequent(words, total).collect()})
+        {bytes(r.word): (r.n, r.log10p) for r in frequent(words).collect()})
     nothing = total + distinct + 1  # what the smoothed counts of the word model are divided by
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

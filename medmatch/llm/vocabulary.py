@@ -1,8 +1,8 @@
 """Distinct words of a corpus with their counts, and the few that make up most of a text.
 
-At most ``limit`` words can each hold a ``limit``-th part of all occurrences,
-so the frequent ones always fit a lookup table in every task. All other words
-are looked up by a shuffle join, which no single word can overload.
+The most frequent words, up to a fixed number, fit a lookup table in every
+task. All other words are looked up by a shuffle join; each of them holds too
+small a part of the corpus to overload a task.
 """
 
 from __future__ import annotations
@@ -24,15 +24,29 @@ def text_key(text: str) -> bytes:
     return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
 
 
-def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str) -> DataFrame:
-    """(word, n) for every word of ``documents`` (text, weight); a weight of 0 lists words without counting them."""
+def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str,
+                parts: Callable[[], Callable[[str], list]] | None = None) -> DataFrame:
+    """(word, n) for every word of ``documents`` (text, weight); a weight of 0 lists words without counting them.
+
+    With ``parts`` a task makes a function that cuts each of its distinct words
+    into smaller ones, and those are counted.
+    """
     arrow = pa.binary() if kind == "binary" else pa.string()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
+        cut = parts() if parts else None
 
         def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held.keys(), arrow), pa.array(held.values(), pa.int64())], ["word", "n"])
+            counts = held
+            if cut:
+                counts = Counter()
+                for word, n in held.items():
+                    for part in cut(word):
+                        counts[part] += n
+            ordered = sorted(counts)  # neighbours share their beginnings, which packs well
+            return pa.RecordBatch.from_arrays([pa.array(ordered, arrow), pa.array([counts[x] for x in ordered], pa.int64())],
+                                              ["word", "n"])
 
         for batch in batches:
             for text, weight in zip(batch["text"], batch["weight"]):
@@ -51,6 +65,14 @@ def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str) -
             .mapInArrow(count, f"word {kind}, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def frequent(table: DataFrame, total: int, limit: int = FREQUENT_LIMIT) -> DataFrame:
-    """Rows of a word table whose count ``n`` is over a ``limit``-th of ``total``: fewer than ``limit`` rows."""
-    return table.where(F.col("n") > total / limit)
+def frequent(table: DataFrame, limit: int = FREQUENT_LIMIT) -> DataFrame:
+    """The most frequent words of a table with counts ``n``: all those above a count that at most ``limit`` words reach."""
+    level = F.floor(F.log2("n") * 16).cast("int")
+    sizes = sorted(table.where("n > 0").groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
+    lowest, held = None, 0
+    for size in sizes:
+        held += size.words
+        if held > limit:
+            break
+        lowest = size.level
+    return table.where((F.col("n") > 0) & (level >= lowest)) if lowest is not None else table.where("false")
