@@ -45,7 +45,7 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     precision), logloss, and accuracy and f1 at ``threshold``."""
     cum = _cumulative(scored)
     area = cum.agg(
-        F.sum(F.col("neg") * (F.col("tp") - F.col("pos")) + F.col("neg") * F.col("pos") * 0.5).alias("_u"),
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2)).alias("_u"),
         F.sum(F.col("pos") * _div(F.col("tp"), F.col("tp") + F.col("fp"))).alias("_ap"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     p = F.least(F.greatest(F.col("score"), F.lit(EPS)), F.lit(1 - EPS))
@@ -60,7 +60,7 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     one = area.withColumn("_k", F.lit(1)).join(F.broadcast(rows.withColumn("_k", F.lit(1))), "_k")
     tp, fp, fn = F.col("_tp"), F.col("_fp"), F.col("_fn")
     return one.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / F.col("_p") / F.col("_n"))
         .alias("roc_auc"),
         _div(F.col("_ap"), F.col("_p")).alias("pr_auc"),
         F.col("logloss"),
@@ -82,12 +82,14 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     prev = pts.select((F.col("i") + 1).alias("i"), F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
     nxt = pts.select((F.col("i") - 1).alias("i"), F.col("tp").alias("tp2"), F.col("fp").alias("fp2"))
     j = pts.join(prev, "i", "left").join(nxt, "i", "left")
-    cross = ((F.col("fp") - F.col("fp0")) * (F.col("tp2") - F.col("tp"))
-             - (F.col("tp") - F.col("tp0")) * (F.col("fp2") - F.col("fp")))
-    keep = F.col("tp0").isNull() | F.col("tp2").isNull() | (cross != 0)
+    def step(a: str, b: str):  # exact: the product of two counts can exceed 64 bits
+        return (F.col(a) - F.col(b)).cast("decimal(19,0)")
+
+    bends = step("fp", "fp0") * step("tp2", "tp") != step("tp", "tp0") * step("fp2", "fp")
+    keep = F.col("tp0").isNull() | F.col("tp2").isNull() | bends
     kept = j.filter(keep).withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
     return kept.select(F.col("score").alias("threshold"), _div(F.col("fp"), F.col("N")).alias("fpr"),
-                       _div(F.col("tp"), F.col("P")).alias("tpr"))
+                       _div(F.col("tp"), F.col("P")).alias("tpr")).orderBy("fpr", "tpr")
 
 
 def pr_curve(scored: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasWeightCol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +57,19 @@ class ClassWeighter(Estimator, HasLabelCol, HasWeightCol, DefaultParamsReadable,
 
 
 class ClassWeight(Model, HasLabelCol, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the fitted weight column. Rows without a label column, as when scoring, all weigh 1."""
+
+    positiveWeight = Param(Params._dummy(), "positiveWeight", "weight of a positive row", TypeConverters.toFloat)
+
     def __init__(self, labelCol: str = LABEL, weightCol: str = "weight", positiveWeight: float = 1.0):
         super().__init__()
-        self._set(labelCol=labelCol, weightCol=weightCol)
-        self.positiveWeight = positiveWeight
+        self._set(labelCol=labelCol, weightCol=weightCol, positiveWeight=float(positiveWeight))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.getWeightCol(), F.when(F.col(self.getLabelCol()) == 1,
-                                                         F.lit(float(self.positiveWeight))).otherwise(1.0))
+        weight = F.lit(1.0)
+        if self.getLabelCol() in df.columns:
+            weight = F.when(F.col(self.getLabelCol()) == 1, self.getOrDefault(self.positiveWeight)).otherwise(1.0)
+        return df.withColumn(self.getWeightCol(), weight)
 
 
 # Defaults of the two boosted-tree presets and the search ranges used when tuning.
@@ -154,10 +160,14 @@ def load_model(path: str) -> tuple[PipelineModel, list[str]]:
 
 
 def score_pairs(path: str, pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Score pairs with a saved model in the model's own feature order."""
+    """Score every pair with a saved model in the model's own feature order.
+
+    No label is needed. A feature that is missing or no number counts as
+    missing; the model then scores the pair from the others.
+    """
     model, feats = load_model(path)
-    rows = training_rows(pairs, feats)
-    return score(model, rows, threshold)
+    numbers = {c: F.col(c).cast("string").try_cast("double") for c in feats}
+    return score(model, pairs.withColumns(numbers), threshold)
 
 
 def classifier(model: PipelineModel):

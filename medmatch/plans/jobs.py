@@ -371,7 +371,8 @@ def distinct_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def application_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the application log into the deduplicated edge table."""
     root = scratch_path(spark, "application-ingest")
-    return ingest_all(spark, folder, root, file_glob="applications.parquet")
+    # As a pattern the path stands for one file as well as for a folder of part files.
+    return ingest_all(spark, f"{folder}/applications.parque[t]", root)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (

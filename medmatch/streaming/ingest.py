@@ -13,6 +13,7 @@ simply fold into min/max/sum.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +57,9 @@ def edge_table(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated edge table: one row per (board_idx, u_id) over all ingested rows."""
     try:
         partials = spark.read.parquet(f"{root}/partials")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "board_idx bigint, u_id string, first_ts timestamp_ntz, "
                                          "last_ts timestamp_ntz, n_rows bigint")
     return (partials.groupBy("board_idx", "u_id")

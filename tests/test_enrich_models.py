@@ -113,6 +113,16 @@ def test_boosted_model_recovers_signal_and_reloads(spark, planted):
     assert diff < 1e-12
 
 
+def test_every_pair_is_scored_without_a_label(spark, planted):
+    path = scratch_path(spark, "test-model")
+    MD.save_model(MD.fit(MD.ModelSpec("boosted_depth", {"trees": 3, "max_depth": 2}), planted), path)
+    assert MD.load_model(path)[0].stages[1].transform(planted.where("applied = 1")).first().weight == pytest.approx(
+        planted.where("applied = 0").count() / planted.where("applied = 1").count())
+    holes = planted.drop("applied").withColumn(FEATURES[1], F.when(F.col("id") % 2 == 0, F.col(FEATURES[1])))
+    scored = MD.score_pairs(path, holes)
+    assert scored.count() == planted.count() and scored.where("score is null or isnan(score)").count() == 0
+
+
 def test_attributions_sum_to_log_odds(spark, planted):
     model = MD.fit(MD.ModelSpec("boosted_depth", {"trees": 8, "max_depth": 3}), planted)
     att = X.attribution_values(planted, MD.classifier(model), ["id"])

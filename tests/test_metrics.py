@@ -78,3 +78,13 @@ def test_cv_summary(spark):
     r = M.cv_summary(df, ["roc_auc"]).first()
     assert r["mean"] == pytest.approx(0.8) and r["std"] == pytest.approx(0.1)
     assert not math.isnan(r["std"])
+
+
+def test_curves_hold_billions_of_rows_per_class(spark, monkeypatch):
+    from medmatch.operators import metrics as M
+    big = 4_000_000_000
+    counts = spark.createDataFrame([(0.9, 3 * big, big), (0.5, big, big), (0.1, big, 3 * big)], "score double, pos long, neg long")
+    monkeypatch.setattr(M, "score_counts", lambda scored: counts)
+    scored = spark.createDataFrame([(0.9, 1), (0.1, 0)], "score double, label int")
+    assert abs(M.binary_metrics(scored).first().roc_auc - 0.74) < 1e-12
+    assert [(r.fpr, r.tpr) for r in M.roc_curve(scored).collect()] == [(0.0, 0.0), (0.2, 0.6), (0.4, 0.8), (1.0, 1.0)]
