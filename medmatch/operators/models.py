@@ -18,17 +18,21 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasWeightCol
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
+from ..session import cut_lineage
 from . import metrics as M
 
 LABEL = "applied"
+# Every level of every tree is a job over all rows, so small tasks cost more than they compute.
+ROWS_PER_TASK = 200_000
 
 
 def training_rows(pairs: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
@@ -123,13 +127,16 @@ def build_pipeline(spec: ModelSpec, features: list[str] | None = None) -> Pipeli
 
 
 def fit(spec: ModelSpec, train: DataFrame, features: list[str] | None = None) -> PipelineModel:
-    return build_pipeline(spec, features).fit(train)
+    """Fit a model on the features and label of ``train``, which are stored once and read in large tasks."""
+    rows = cut_lineage(train.select(*(features or FEATURES), LABEL))
+    return build_pipeline(spec, features).fit(rows.coalesce(math.ceil(rows.count() / ROWS_PER_TASK) or 1))
 
 
 def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Input columns plus score (probability of 1), pred_1 and pred_0."""
     out = model.transform(df)
-    s = vector_to_array("probability").getItem(1)
+    linear = isinstance(classifier(model), GeneralizedLinearRegressionModel)
+    s = F.col("prediction") if linear else vector_to_array("probability").getItem(1)
     keep = [c for c in df.columns]
     return out.select(*keep, s.alias("score")).withColumn(
         "pred_1", (F.col("score") >= threshold).cast("int")).withColumn("pred_0", 1 - F.col("pred_1"))
@@ -189,8 +196,8 @@ def top_features(model: PipelineModel, features: list[str] | None = None, k: int
     return df.orderBy(F.abs("beta").desc(), "feature").limit(k)
 
 
-def logistic_coefficients(train: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """Weighted binomial GLM: beta and p-value per feature (intercept not reported).
+def logistic_regression(train: DataFrame, features: list[str] | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Weighted binomial GLM, and its beta and p-value per feature (intercept not reported).
 
     Constant features are left out of the fit and reported with null values.
     """
@@ -198,18 +205,24 @@ def logistic_coefficients(train: DataFrame, features: list[str] | None = None) -
     spark = train.sparkSession
     stats = train.agg(*[F.countDistinct(c).alias(c) for c in features]).first()
     varying = [c for c in features if stats[c] > 1]
-    weighted = ClassWeighter(LABEL, "weight").fit(train)
-    if weighted.positiveWeight <= 1:
-        weighted = ClassWeight(LABEL, "weight", 1.0)
-    data = VectorAssembler(inputCols=varying, outputCol="features").transform(weighted.transform(train))
+    weight = ClassWeighter(LABEL, "weight").fit(train)
+    if weight.getOrDefault("positiveWeight") <= 1:
+        weight = ClassWeight(LABEL, "weight", 1.0)
+    assembler = VectorAssembler(inputCols=varying, outputCol="features", handleInvalid="keep")
     glm = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features",
                                       labelCol=LABEL, weightCol="weight", maxIter=100)
-    m = glm.fit(data)
+    m = glm.fit(assembler.transform(weight.transform(train)))
     pv = m.summary.pValues
     beta = dict(zip(varying, m.coefficients.toArray().tolist()))
     pvals = dict(zip(varying, pv[:len(varying)]))
     rows = [(f, beta.get(f), pvals.get(f)) for f in features]
-    return spark.createDataFrame(rows, "feature string, beta double, p_value double")
+    return (PipelineModel([assembler, weight, m]),
+            spark.createDataFrame(rows, "feature string, beta double, p_value double"))
+
+
+def logistic_coefficients(train: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """Beta and p-value of every feature in the weighted binomial GLM."""
+    return logistic_regression(train, features)[1]
 
 
 def logistic_balanced(train: DataFrame, features: list[str] | None = None) -> tuple[PipelineModel, DataFrame]:
@@ -234,13 +247,17 @@ def logistic_balanced(train: DataFrame, features: list[str] | None = None) -> tu
     return model, df
 
 
-def logistic_with_fallback(train: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """The GLM's coefficients and p-values, or the balanced model's coefficients if it fails."""
+def logistic_with_fallback(train: DataFrame, features: list[str] | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The GLM with its coefficients and p-values, or the balanced model where the GLM has no solution.
+
+    Features that depend on each other leave the GLM without a solution or
+    without p-values; any other failure, such as a lost job, is raised.
+    """
     try:
-        return logistic_coefficients(train, features)
-    except Exception:
-        _, coef = logistic_balanced(train, features)
-        return coef.withColumn("p_value", F.lit(None).cast("double"))
+        return logistic_regression(train, features)
+    except (IllegalArgumentException, UnsupportedOperationException):
+        model, coef = logistic_balanced(train, features)
+        return model, coef.withColumn("p_value", F.lit(None).cast("double"))
 
 
 def sample_params(space: dict, rng: random.Random) -> dict:

@@ -37,10 +37,9 @@ def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConf
     metrics, rocs, prs, tops = [], [], [], []
     for spec in specs:
         if spec.kind == "logistic":
-            coef = MD.logistic_with_fallback(train)
+            model, coef = MD.logistic_with_fallback(train)
             tops.append(coef.select(F.lit(spec.name).alias("model"), "feature",
                                     F.col("beta").alias("value"), "p_value"))
-            model, _ = MD.logistic_balanced(train)
         else:
             model = (fitted or {}).get(spec.name) or MD.fit(spec, train)
             tops.append(MD.top_features(model).select(F.lit(spec.name).alias("model"), "feature",

@@ -15,6 +15,7 @@ from medmatch.config import FEATURES
 from medmatch.operators import enrich as E
 from medmatch.operators import explain as X
 from medmatch.operators import models as MD
+from medmatch.plans import training
 from medmatch.session import scratch_path
 from medmatch.sources import io
 from medmatch.streaming import ingest
@@ -141,6 +142,24 @@ def test_logistic_reports(spark, planted):
     assert {r.feature for r in bal.collect()} == set(FEATURES)
 
 
+def test_dependent_features_fall_back_to_the_balanced_model(spark, planted):
+    twins = planted.withColumn(FEATURES[1], F.col(FEATURES[0]))
+    model, coef = MD.logistic_with_fallback(twins)
+    assert {r.feature for r in coef.collect()} == set(FEATURES)
+    assert MD.evaluate(MD.score(model, twins)).first().roc_auc > 0.85
+
+
+def test_holdout_report_scores_the_model_it_shows(spark, planted):
+    rows = planted.withColumn("u_id", F.col("id").cast("string")).withColumn("board_idx", F.col("id"))
+    specs = [MD.ModelSpec("logistic"), MD.ModelSpec("boosted_depth", {"trees": 5, "max_depth": 3})]
+    report = training.holdout_report(rows, specs)
+    assert {r.model: r.roc_auc > 0.85 for r in report["metrics"].collect()} == {s.name: True for s in specs}
+    shown = {r.feature: r.value for r in report["features"].where("model = 'logistic'").collect()}
+    assert max(shown, key=shown.get) == FEATURES[0]
+    held = {r.applied: r["count"] for r in report["sizes"].where("split = 'valid'").collect()}
+    assert held == {r.applied: -(-r["count"] // 5) for r in planted.groupBy("applied").count().collect()}
+
+
 def test_snapshots_and_reports(spark):
     root = scratch_path(spark, "test-snap")
     with pytest.raises(io.NoSnapshotError):
