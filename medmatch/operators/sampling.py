@@ -12,38 +12,21 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
-from ..functions.hashing import seeded_hash
+from ..functions.hashing import permuted, seeded_hash
+from ..session import cut_lineage
 from .broadcast import DEFAULT_MAX_ROWS
 from .ranking import dense_row_index, rank_within_buckets
 
-# Intermediates are deterministic (seeded hashes), so a lost partition
-# recomputes to the same rows; persisting only saves the recomputation.
-KEEP = StorageLevel.MEMORY_AND_DISK
-
-MAX_SPARSE_ROUNDS = 5
+# A busy applicant's draws are made and ranked in blocks of this many, so that
+# they span many tasks.
+DRAW_BLOCK = 4096
 
 
 def _quotas(positives: DataFrame, n_jobs: int, ratio: int) -> DataFrame:
     """Per user: p positives and quota k = min(ratio*p, N-p), users with k > 0 only."""
     return (positives.groupBy("u_id").agg(F.count(F.lit(1)).alias("p"))
             .withColumn("k", F.least(F.col("p") * ratio, F.lit(n_jobs) - F.col("p")))
-            .filter((F.col("p") > 0) & (F.col("k") > 0)))
-
-
-# Candidates are ranked per user in blocks: 4,096 consecutive draw numbers, or
-# one of 65,536 hash ranges, so a busy user's candidates span many tasks.
-DRAW_BLOCK = 4096
-HASH_BLOCK_SHIFT = 48
-
-
-def _first_k(cands: DataFrame, order: str) -> DataFrame:
-    """Each user's first k candidates in (order, board_idx) order."""
-    block = (F.floor(F.col(order) / DRAW_BLOCK) if order == "i"
-             else F.shiftright(F.col(order), HASH_BLOCK_SHIFT))
-    ranked = rank_within_buckets(cands, "u_id", [order, "board_idx"], block, "_r")
-    return ranked.filter(F.col("_r") < F.col("k"))
+            .filter(F.col("k") > 0))
 
 
 def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,
@@ -51,64 +34,35 @@ def negative_sampling(positives: DataFrame, eligible: DataFrame, ratio: int = 3,
     """Per user, min(ratio*p, N-p) distinct eligible postings the user did not apply to.
 
     ``positives``: distinct (u_id, board_idx) edges into ``eligible`` (board_idx).
-    Each user has a fixed sequence of hashed draws h(seed, user, i) mod N over
-    the numbered eligible postings; the sample is the first k distinct draws
-    that are not positives, so it does not depend on how many draws are made.
-    Users whose need covers more than half the postings rank all postings by
-    hash instead, which costs at most twice their output. No users x postings
-    product is ever formed.
+    The numbered postings have a pseudorandom order of their own for each user.
+    Its first p + k postings are distinct and at most p of them are positives,
+    so they always hold k others; the sample is the first k of those. No
+    users x postings product is ever formed.
     """
-    spark = positives.sparkSession
-    if ratio <= 0:
-        return spark.createDataFrame([], "u_id string, board_idx bigint")
-    jobs = dense_row_index(eligible.select("board_idx").distinct(), ["board_idx"], "j").persist(KEEP)
+    jobs = dense_row_index(eligible.select("board_idx").distinct(), ["board_idx"], "j")
     n = jobs.count()
-    if n == 0:
-        return spark.createDataFrame([], "u_id string, board_idx bigint")
+    if n == 0 or ratio <= 0:
+        return positives.select("u_id", "board_idx").where("false")
     if n <= DEFAULT_MAX_ROWS:
         jobs = F.broadcast(jobs)
-    pos = positives.join(eligible.select("board_idx"), "board_idx", "left_semi").select("u_id", "board_idx")
-    quotas = _quotas(pos, n, ratio).persist(KEEP)
-    pos_marked = pos.withColumn("_pos", F.lit(True))
-
-    sparse = quotas.filter((F.col("p") + F.col("k")) * 2 <= n)
-    dense = quotas.filter((F.col("p") + F.col("k")) * 2 > n)
-    results = []
-    factor = 2
-    pending = sparse
-    for _ in range(MAX_SPARSE_ROUNDS):
-        draws = pending.select("u_id", "k", F.explode(F.sequence(
-            F.lit(1), ((F.col("p") + F.col("k")) * factor + 16).cast("int"))).alias("i"))
-        draws = draws.withColumn("j", seeded_hash(seed, "u_id", "i") % n).join(jobs, "j")
-        fresh = (draws.join(pos_marked, ["u_id", "board_idx"], "left")
-                 .filter(F.col("_pos").isNull())
-                 .groupBy("u_id", "board_idx").agg(F.min("i").alias("i"), F.first("k").alias("k")))
-        picked = _first_k(fresh, "i").select("u_id", "board_idx", "k").persist(KEEP)
-        got = picked.groupBy("u_id").agg(F.count(F.lit(1)).alias("_got"), F.first("k").alias("k"))
-        done = got.filter(F.col("_got") >= F.col("k")).select("u_id")
-        results.append(picked.join(done, "u_id", "left_semi").select("u_id", "board_idx"))
-        pending = pending.join(done, "u_id", "left_anti").persist(KEEP)
-        if pending.isEmpty():
-            break
-        factor *= 4
-    else:
-        dense = dense.unionByName(pending)
-
-    # dense users: every posting gets a hashed rank; a user here has at most 2(p+k) candidates
-    everyone = (dense.select("u_id", "k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j"))
-                .join(jobs, "j")
-                .join(pos_marked, ["u_id", "board_idx"], "left").filter(F.col("_pos").isNull())
-                .withColumn("_h", seeded_hash(seed, "u_id", "board_idx")))
-    results.append(_first_k(everyone, "_h").select("u_id", "board_idx"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    pos = positives.select("u_id", "board_idx").join(jobs.select("board_idx"), "board_idx", "left_semi")
+    need = F.col("p") + F.col("k")
+    blocks = (_quotas(pos, n, ratio)
+              .select("u_id", "k", need.alias("need"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((need - 1) / DRAW_BLOCK))).alias("block"))
+              .repartition("u_id", "block"))
+    first = F.col("block") * DRAW_BLOCK
+    last = F.least(first + DRAW_BLOCK, F.col("need")) - 1
+    draws = (blocks.select("u_id", "k", F.explode(F.sequence(first, last)).alias("i"))
+             .withColumn("j", permuted("i", F.lit(n), seed, "u_id")).join(jobs, "j")
+             .join(pos, ["u_id", "board_idx"], "left_anti"))
+    ranked = rank_within_buckets(draws, "u_id", ["i"], F.floor(F.col("i") / DRAW_BLOCK), "_r")
+    return ranked.filter(F.col("_r") < F.col("k")).select("u_id", "board_idx")
 
 
 def labelled_pairs(positives: DataFrame, eligible: DataFrame, ratio: int = 3, seed: int = 42) -> DataFrame:
     """Applied edges (1) of the users negative sampling serves, plus their negatives (0)."""
-    negatives = negative_sampling(positives, eligible, ratio, seed).persist(KEEP)
+    negatives = cut_lineage(negative_sampling(positives, eligible, ratio, seed))
     served = negatives.select("u_id").distinct()
     pos = (positives.join(eligible.select("board_idx"), "board_idx", "left_semi")
            .join(served, "u_id", "left_semi").select("u_id", "board_idx"))

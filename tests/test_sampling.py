@@ -26,6 +26,25 @@ def test_small_quota_cases(spark):
     assert not got.duplicated().any()
 
 
+def test_busy_applicant_draws_from_all_postings(spark):
+    # one applicant needs several blocks of draws, another nearly every posting, others a few
+    n = 12_000
+    jobs = spark.range(n).select((F.col("id") * 3).alias("board_idx"))
+    busy = spark.range(2_500).select(F.lit("busy").alias("u_id"), (F.col("id") * 3).alias("board_idx"))
+    nearly_all = spark.range(n - 5).select(F.lit("all"), F.col("id") * 3)
+    few = spark.range(200).select(F.concat(F.lit("u"), "id"), F.col("id") * 3)
+    pos = busy.union(nearly_all).union(few)
+    got = S.negative_sampling(pos, jobs, 3, 42).toPandas()
+    counts = got.groupby("u_id").size().to_dict()
+    assert counts.pop("busy") == 7_500 and counts.pop("all") == 5
+    assert set(counts.values()) == {3} and len(counts) == 200
+    assert not got.duplicated().any() and (got.board_idx % 3 == 0).all()
+    assert got.merge(pos.toPandas(), on=["u_id", "board_idx"]).empty
+    drawn = got[got.u_id == "busy"].board_idx // 3
+    spread = drawn.sub(2_500).floordiv(950).value_counts()  # ten equal ranges of unapplied postings
+    assert len(spread) == 10 and spread.min() > 670 and spread.max() < 830
+
+
 @pytest.fixture(scope="module")
 def window(spark):
     src = Sources(spark, scale_dir("odd"))
