@@ -131,7 +131,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     repeated rows come back repeated.
     """
     pieces = cut_lineage(piece_ids(documents, tokenizer))
-    table = frequent(pieces, COMMON_PIECES).select("word", "ids").toPandas()
+    table = frequent(pieces, COMMON_PIECES).toPandas().sort_values(["n", "word"], ascending=[False, True])
     context = documents.sparkSession.sparkContext
     numbers = context.broadcast({word: k for k, word in enumerate(table["word"])})
     ids_of = context.broadcast([bytes(x) for x in table["ids"]])
