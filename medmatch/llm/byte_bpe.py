@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,17 @@ WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 # A word with all white space before it. No piece reaches across such words.
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 HELD_WORDS = 300_000
+# Where one of these occurs, white space may come in runs that pieces share, and only ``WORD`` cuts rightly.
+MARK = "\0"
+OTHER_WHITE = "\t\x0b\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
+LONG_RUNS = [a + b + c for a in " \n" for b in " \n" for c in " \n"]
+
+
+def cut_words(text: str) -> list[str]:
+    """Cut a text where no piece reaches across: before each space and line feed, or by ``WORD`` if white space comes in longer runs."""
+    if text[-1:].isspace() or any(x in text for x in (MARK, *OTHER_WHITE, *LONG_RUNS)):
+        return WORD.findall(text)
+    return text.replace("\n", MARK + "\n").replace(" ", MARK + " ").split(MARK)
 
 
 @dataclass(frozen=True)
@@ -81,7 +93,7 @@ def piece_ids(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             ids = [np.array(encoded(x), "<u4").tobytes() for x in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
-    counts = word_counts(documents.select("text", F.lit(1).alias("weight")), WORD.findall, "string", tokenizer.splitter)
+    counts = word_counts(documents.select("text", F.lit(1).alias("weight")), cut_words, "string", tokenizer.splitter)
     return counts.mapInArrow(encode, "word string, n long, ids binary")
 
 
@@ -93,25 +105,28 @@ class Outlines:
         self.words: dict[str, bytes | tuple] = {}
 
     def word(self, word: str) -> bytes | tuple:
-        numbers = tuple(self.common.get(piece, piece) for piece in self.split(word))
-        if all(isinstance(x, int) for x in numbers):
-            return np.array(numbers, "<u4").tobytes()
-        return numbers
-
-    def of(self, text: str) -> tuple[bytes, dict[str, int]]:
-        """The packed numbers of a text, and its rare pieces with their places."""
-        found = WORD.findall(text)
-        for word in set(found).difference(self.words):
-            self.words[word] = self.word(word)
-        parts = [self.words[x] for x in found]
-        places: dict[str, int] = {}
-        for k, part in enumerate(parts):
-            if type(part) is tuple:
-                parts[k] = np.array([x if type(x) is int else COMMON_PIECES + places.setdefault(x, len(places))
-                                     for x in part], "<u4").tobytes()
+        numbers = [self.common.get(piece, piece) for piece in self.split(word)]
+        return tuple(numbers) if str in map(type, numbers) else struct.pack(f"<{len(numbers)}I", *numbers)
+
+    def rare(self, words: set[str]) -> dict[str, int]:
+        """The rare pieces of a text's distinct words with their places, in the order of the pieces."""
         if len(self.words) > HELD_WORDS:
             self.words.clear()
-        return b"".join(parts), places
+        for word in words.difference(self.words):
+            self.words[word] = self.word(word)
+        mixed = [x for x in map(self.words.__getitem__, words) if type(x) is tuple]
+        return {piece: k for k, piece in enumerate(sorted({x for part in mixed for x in part if type(x) is str}))}
+
+    def of(self, text: str) -> bytes:
+        """The packed numbers of a text."""
+        found = cut_words(text)
+        places = self.rare(set(found))
+        parts = list(map(self.words.__getitem__, found))
+        if places:
+            for k, part in enumerate(parts):
+                if type(part) is tuple:
+                    parts[k] = struct.pack(f"<{len(part)}I", *[x if type(x) is int else COMMON_PIECES + places[x] for x in part])
+        return b"".join(parts)
 
 
 def pack(numbers: bytes, packer: zstandard.ZstdCompressor) -> bytes:
@@ -145,7 +160,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
                 own = text_key(text)
                 if own not in seen:
                     seen.add(own)
-                    rare = outlines.of(text)[1]
+                    rare = outlines.rare(set(cut_words(text)))
                     keys += [own] * len(rare)
                     places += rare.values()
                     words += rare
@@ -158,7 +173,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
             texts = [x.as_py() or "" for x in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.array(map(text_key, texts), pa.binary()),
-                 pa.array([pack(outlines.of(x)[0], packer) for x in texts], pa.binary())], ["key", "text_key", "outline"])
+                 pa.array([pack(outlines.of(x), packer) for x in texts], pa.binary())], ["key", "text_key", "outline"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker, common = zstandard.ZstdDecompressor(), ids_of.value

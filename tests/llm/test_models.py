@@ -27,6 +27,15 @@ def documents(spark, texts):
     return spark.createDataFrame(rows + rows[-3:], "doc_id long, text string, training boolean, ids string")
 
 
+def test_cut_words_keep_the_tokenizers_pieces():
+    split = byte_bpe.Tokenizer({}).splitter()
+    draw = random.Random(1)
+    marks = [" ", "\n", " ", "a", "b'", "'s", "1", "\t", "é", "!", "\xa0", "\x1c", "\0"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(marks[:draw.choice([7, 9, 13])], k=draw.randint(0, 12)))
+        assert [piece for word in byte_bpe.cut_words(text) for piece in split(word)] == split(text)
+
+
 @pytest.mark.parametrize("common", [0, 20, 1 << 18])
 def test_ids_equal_the_tokenizers_and_decode_to_the_text(documents, texts, monkeypatch, common):
     monkeypatch.setattr(byte_bpe, "COMMON_PIECES", common)
