@@ -37,7 +37,7 @@ COMMON_PIECES = 1 << 18
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # A word with all white space before it. No piece reaches across such words.
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-HELD_WORDS = 300_000
+HELD_WORDS = 200_000
 # Where one of these occurs, white space may come in runs that pieces share, and only ``WORD`` cuts rightly.
 MARK = "\0"
 OTHER_WHITE = "\t\x0b\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
