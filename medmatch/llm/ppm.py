@@ -1,24 +1,25 @@
 """Language-model scores by prediction by partial matching.
 
-A trie of byte contexts predicts each byte from up to ``ORDER`` bytes before
+Counts of byte contexts predict each byte from up to ``ORDER`` bytes before
 it. If the longest context never had the byte, the model escapes to the next
 shorter one; an escape is as likely as the context has different symbols
 (method C), and symbols that a longer context knew are excluded below it.
 Below the empty context all remaining bytes are equally likely.
 
-Texts are read as lower-case words, each closed by a space, and contexts
-start at the word, so that a word has one code length wherever it stands. An
-empty word ends the text. That makes training and scoring a matter of
-distinct words: the trie is counted from word counts, each distinct word is
-scored once, and a document adds up its words.
+A text is read as one stream of bytes: its lower-case words joined by single
+spaces, with two spaces at the end. Contexts run on across words. A step is a
+context with the byte after it. Each distinct step of the corpus is scored
+once, and a document adds up its steps: common ones from a table of bounded
+size, the others by a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,10 @@ from .corpus import fold_of, read_table
 from .vocabulary import frequent, text_key, word_counts
 
 ORDER = 5
-START = b"\n\n\n\n "  # the context of a word's first byte; no word holds white space
-BLOCK_WORDS = 50_000
+START = b"\n\n\n\n "  # the context of a text's first byte; no stream holds a line feed
 SYMBOLS = 256
+COMMON_STEPS = 1 << 20
+CHUNK = 1 << 22  # steps that are sorted or looked up at a time
 
 
 def split_text(text: str) -> list[bytes]:
@@ -38,109 +40,115 @@ def split_text(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "surrogatepass").lower().split(), b""]
 
 
-def steps(word: bytes) -> list[bytes]:
-    """Context and next byte for every byte of a word and its closing space."""
-    whole = START + word + b" "
-    return [whole[i:i + ORDER + 1] for i in range(len(word) + 1)]
-
-
-class Trie:
-    """Counts of the next byte by context, and the code lengths that follow from them."""
-
-    def __init__(self) -> None:
-        self.nodes: dict[bytes, dict[int, int]] = defaultdict(dict)
-        self.left: dict[tuple, int] = {}
-
-    def add(self, context: bytes, symbol: int, n: int, shortest: int = 0) -> None:
-        """Count a byte after a context and after its endings of ``shortest`` bytes or more."""
-        for start in range(len(context) - shortest + 1):
-            node = self.nodes[context[start:]]
-            node[symbol] = node.get(symbol, 0) + n
-
-    def remaining(self, context: bytes, longer: bytes | None) -> int:
-        """Occurrences in a context without the symbols that the next longer one knows."""
-        key = (context, longer)
-        if key not in self.left:
-            node = self.nodes[context]
-            known = self.nodes[longer] if longer is not None else ()
-            self.left[key] = sum(node.values()) - sum([node[s] for s in known])
-        return self.left[key]
-
-    def log10_probability(self, context: bytes, symbol: int) -> float:
-        total, longer = 0.0, None
-        for start in range(len(context) + 1):
-            shorter = context[start:]
-            if shorter not in self.nodes:
-                continue
-            node = self.nodes[shorter]
-            new = len(node) - (len(self.nodes[longer]) if longer is not None else 0)
-            if new:
-                seen = self.remaining(shorter, longer)
-                if symbol in node:
-                    return total + log10(node[symbol] / (seen + new))
-                total += log10(new / (seen + new))
-            longer = shorter
-        return total - log10(SYMBOLS - (len(self.nodes[longer]) if longer is not None else 0))
-
-
-def step_scores(words: DataFrame) -> DataFrame:
-    """(step, log10p) of every step that occurs in ``words`` (word, n); n counts how often training texts have it.
+def steps(words: list[bytes]) -> Iterator[np.ndarray]:
+    """The steps of a text in order, in chunks; a step's bytes are the digits of a number, the next byte last."""
+    stream = np.frombuffer(START + b" ".join(words) + b" ", np.uint8)
+    for first in range(0, len(stream) - ORDER, CHUNK):
+        part = stream[first:first + CHUNK + ORDER]
+        numbers = np.zeros(len(part) - ORDER, np.int64)
+        for k in range(ORDER + 1):
+            numbers <<= 8
+            numbers |= part[k:k + len(numbers)]
+        yield numbers
 
-    Steps are grouped by the last two context bytes, so that all contexts of
-    two bytes or more lie in one group; the shorter ones are at most 65,792
-    counts, which every task gets.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                for step in steps(word):
-                    held[step] += n
-        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["step", "n"])
 
-    counted = cut_lineage(words.select("word", "n").mapInArrow(count, "step binary, n long")
-                          .groupBy("step").agg(F.sum("n").alias("n")))
-    short = [(bytes(r.pair), r.n) for r in counted.where("n > 0").groupBy(
-        F.expr(f"substring(step, {ORDER}, 2)").alias("pair")).agg(F.sum("n").alias("n")).collect()]
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of counts of each."""
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place, counts, len(found)).astype(np.int64)
 
-    def score(table: pa.Table) -> pa.Table:
-        trie = Trie()
-        for pair, n in short:
-            trie.add(pair[:1], pair[1], n)
-        rows = list(zip(table["step"].to_pylist(), table["n"].to_pylist()))
-        for step, n in rows:
-            if n:
-                trie.add(step[:-1], step[-1], n, shortest=2)
-        return pa.table({"step": table["step"], "log10p": pa.array(
-            [trie.log10_probability(step[:-1], step[-1]) for step, _ in rows], pa.float64())})
 
-    return (counted.groupBy(F.expr(f"substring(step, {ORDER - 1}, 2)").alias("ending"))
-            .applyInArrow(score, "step binary, log10p double"))
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 where it is missing; ``keys`` are in order."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], 0)
 
 
-def word_scores(words: DataFrame) -> DataFrame:
-    """(word, n, log10p) of every distinct word.
+def step_counts(texts: DataFrame) -> DataFrame:
+    """(step, n, times) of every step of ``texts`` (text, weight); n counts it where the weight is true, times everywhere."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        waiting: list[np.ndarray] = []
 
-    Words are dealt into blocks of about ``BLOCK_WORDS``. A block asks for the
-    score of each of its steps once, however many of its words share it.
-    """
-    scores = cut_lineage(step_scores(words))
-    blocks = max(1, words.count() // BLOCK_WORDS)
-    dealt = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int"))
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            found, times = np.unique(np.concatenate([held[0][:0], *waiting]), return_counts=True)
+            waiting.clear()
+            return add_up(np.concatenate([held[0], found]), np.concatenate([held[1], times]))
 
-    def ask(table: pa.Table) -> pa.Table:
-        found = {step for word in table["word"].to_pylist() for step in steps(word)}
-        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(found), pa.int32()),
-                         "step": pa.array(list(found), pa.binary())})
+        def rows() -> pa.RecordBatch:
+            marked, times = held
+            return pa.RecordBatch.from_arrays([pa.array(marked >> 1), pa.array(times * (marked & 1)), pa.array(times)],
+                                              ["step", "n", "times"])
 
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        log10p = dict(zip(answers["step"].to_pylist(), answers["log10p"].to_pylist()))
-        return pa.table({"word": block["word"], "n": block["n"], "log10p": pa.array(
-            [sum([log10p[step] for step in steps(word)]) for word in block["word"].to_pylist()], pa.float64())})
+        size = 0
+        for batch in batches:
+            for text, weight in zip(batch["text"], batch["weight"]):
+                for part in steps(split_text(text.as_py())):
+                    waiting.append(part << 1 | int(weight.as_py()))  # the lowest bit tells whether it counts
+                    size += len(part)
+                    if size >= CHUNK:
+                        held, size = merged(), 0
+                        if len(held[0]) > CHUNK:
+                            yield rows()
+                            held = held[0][:0], held[1][:0]
+        held = merged()
+        yield rows()
+
+    return (texts.select("text", "weight").mapInArrow(count, "step long, n long, times long")
+            .groupBy("step").agg(F.sum("n").alias("n"), F.sum("times").alias("times")))
+
+
+def log10_probabilities(wanted: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Log10 probabilities of steps. ``levels`` has, for each order from 0, the steps of that order in training texts and their counts."""
+    total, unknown = np.zeros(len(wanted)), np.ones(len(wanted), bool)
+    longer = None
+    for order in range(ORDER, -1, -1):
+        keys, counts = levels[order]
+        digits = (1 << 8 * (order + 1)) - 1
+        own = wanted & digits
+        contexts, place = np.unique(keys >> 8, return_inverse=True)
+        kinds = np.bincount(place, minlength=len(contexts))
+        seen = look_up(contexts, np.bincount(place, counts, len(contexts)), own >> 8)
+        new = look_up(contexts, kinds, own >> 8)
+        if longer:
+            # What the longer context knows is excluded here.
+            known, known_contexts, known_place, known_kinds, asked = longer
+            excluded = np.bincount(known_place, look_up(keys, counts, known & digits), len(known_contexts))
+            seen = seen - look_up(known_contexts, excluded, asked)
+            new = new - look_up(known_contexts, known_kinds, asked)
+        hits = look_up(keys, counts, own)
+        here = unknown & (new > 0)
+        total[here] += np.log10(np.where(hits > 0, hits, new)[here] / (seen + new)[here])
+        unknown &= ~(here & (hits > 0))
+        longer = keys, contexts, place, kinds, own >> 8
+    total[unknown] -= log10(max(SYMBOLS - len(levels[0][0]), 1))
+    return total
+
+
+def step_scores(texts: DataFrame) -> DataFrame:
+    """(step, times, log10p) of every step of ``texts`` (text, weight), learned from those whose weight is true.
+
+    Steps are grouped by the last two context bytes, so that all contexts of
+    two bytes or more lie in one group; the shorter ones are at most 65,792
+    counts, which every task gets.
+    """
+    counted = cut_lineage(step_counts(texts))
+    short = counted.where("n > 0").groupBy((F.col("step") % (1 << 16)).alias("pair")).agg(F.sum("n").alias("n")).collect()
+    pairs = add_up(np.array([r.pair for r in short], np.int64), np.array([r.n for r in short], np.int64))
+    single = add_up(pairs[0] & 255, pairs[1])
+
+    def score(table: pa.Table) -> pa.Table:
+        wanted, n = table["step"].to_numpy(), table["n"].to_numpy()
+        learned, counts = wanted[n > 0], n[n > 0]
+        near = pairs[0] >> 8 == wanted[0] >> 8 & 255
+        levels = [single, (pairs[0][near], pairs[1][near]),
+                  *[add_up(learned & (1 << 8 * (order + 1)) - 1, counts) for order in range(2, ORDER + 1)]]
+        return pa.table({"step": table["step"], "times": table["times"], "log10p": log10_probabilities(wanted, levels)})
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "block int, step binary").join(scores, "step")
-    return (dealt.groupBy("block").cogroup(asked.groupBy("block"))
-            .applyInArrow(add_up, "word binary, n long, log10p double"))
+    ending = F.shiftright("step", 8).bitwiseAND(F.lit(0xFFFF))
+    return counted.groupBy(ending.alias("ending")).applyInArrow(score, "step long, times long, log10p double")
 
 
 def score_texts(documents: DataFrame, training: str, key: str = "doc_id") -> DataFrame:
@@ -153,25 +161,41 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id") -> Dat
     """
     texts = documents.select(F.col(f"`{key}`").alias("key"), F.coalesce("text", F.lit("")).alias("text"),
                              F.coalesce(F.col(f"`{training}`"), F.lit(False)).alias("weight"))
-    words = cut_lineage(word_scores(cut_lineage(word_counts(texts, split_text, "binary"))))
+    words = cut_lineage(word_counts(texts, split_text, "binary"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    common = texts.sparkSession.sparkContext.broadcast(
-        {bytes(r.word): (r.n, r.log10p) for r in frequent(words).collect()})
+    context = texts.sparkSession.sparkContext
+    common = context.broadcast({bytes(r.word): r.n for r in frequent(words).collect()})
+    scores = cut_lineage(step_scores(texts))
+    table = frequent(scores.withColumnRenamed("times", "n"), COMMON_STEPS).select("step", "log10p").toArrow().sort_by("step")
+    common_steps = context.broadcast((table["step"].to_numpy(), table["log10p"].to_numpy()))
     nothing = total + distinct + 1  # what the smoothed counts of the word model are divided by
 
     def known_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {w: (log10((n + 1) / nothing), p) for w, (n, p) in common.value.items()}
+        table = {w: log10((n + 1) / nothing) for w, n in common.value.items()}
+        keys, log10p = common_steps.value
         for batch in batches:
-            rows = []
+            rows, rare, times, ends = [], [], [], [0]
             for text in batch["text"]:
                 text = text.as_py()
                 found = split_text(text)
-                hits = [x for x in map(table.get, found) if x]
-                rows.append((text_key(text), len(found), len(hits), sum([x[0] for x in hits]), sum([x[1] for x in hits])))
+                hits = [x for x in map(table.get, found) if x is not None]
+                own, missing = 0.0, []
+                for part in steps(found):
+                    part.sort()  # neighbours are found faster
+                    values = look_up(keys, log10p, part)
+                    own += float(values.sum())
+                    missing.append(part[values == 0])  # a certain step, of score 0, is looked up again and adds 0
+                left, n = np.unique(np.concatenate(missing), return_counts=True)
+                rare.append(left)
+                times.append(n)
+                ends.append(ends[-1] + len(left))
+                rows.append((text_key(text), len(found), len(hits), sum(hits), own))
             columns = zip(*rows) if rows else [[]] * 5
             types = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["key"], *map(pa.array, columns, types)],
-                                             ["key", "text_key", "n_tokens", "hits", "base", "own"])
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *x])))
+                     for x in (rare, times)]
+            yield pa.RecordBatch.from_arrays([batch["key"], *map(pa.array, columns, types), *lists],
+                                             ["key", "text_key", "n_tokens", "hits", "base", "own", "steps", "times"])
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = common.value, set()
@@ -193,16 +217,21 @@ def score_texts(documents: DataFrame, training: str, key: str = "doc_id") -> Dat
     rare = (texts.select("text").mapInArrow(rare_words, "text_key binary, word binary, times long")
             .join(words, "word").dropDuplicates(["text_key", "word"])
             .groupBy("text_key").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_hits"),
-                                     F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(nothing))).alias("rare_base"),
-                                     F.sum(F.col("times") * F.col("log10p")).alias("rare_own")))
+                                     F.sum(F.col("times") * F.log10((F.col("n") + 1) / F.lit(nothing))).alias("rare_base")))
     kind = texts.schema["key"].dataType.simpleString()
-    return (texts.select("key", "text").mapInArrow(
-        known_part, f"key {kind}, text_key binary, n_tokens long, hits long, base double, own double")
-        .join(rare, "text_key", "left").select(
-            F.col("key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("rare_hits", F.lit(0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-            (F.col("own") + F.coalesce("rare_own", F.lit(0.0))).alias("score")))
+    known = cut_lineage(texts.select("key", "text").mapInArrow(
+        known_part, f"key {kind}, text_key binary, n_tokens long, hits long, base double, own double, "
+                    "steps array<long>, times array<long>"))
+    rare_steps = (known.where("size(steps) > 0").select("text_key", "steps", "times").dropDuplicates(["text_key"])
+                  .select("text_key", F.explode(F.arrays_zip("steps", "times")).alias("x"))
+                  .select("text_key", F.col("x.steps").alias("step"), F.col("x.times").alias("n"))
+                  .join(scores.select("step", "log10p"), "step")
+                  .groupBy("text_key").agg(F.sum(F.col("n") * F.col("log10p")).alias("rare_own")))
+    return (known.join(rare, "text_key", "left").join(rare_steps, "text_key", "left").select(
+        F.col("key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("rare_hits", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("own") + F.coalesce("rare_own", F.lit(0.0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
@@ -48,23 +48,63 @@ def test_ids_equal_the_tokenizers_and_decode_to_the_text(documents, texts, monke
         assert np.frombuffer(row.ids, "<u4").tolist() == encode(text) and bytes(row.decoded) == text.encode()
 
 
-def test_scores_equal_one_trie_over_all_training_words(documents, texts):
-    counts = Counter(w for i, t in enumerate(texts) if i % 4 for w in ppm.split_text(t or ""))
-    counts.update(w for i, t in list(enumerate(texts))[-3:] if i % 4 for w in ppm.split_text(t or ""))
-    trie = ppm.Trie()
-    for word, n in counts.items():
-        for step in ppm.steps(word):
-            trie.add(step[:-1], step[-1], n)
+class Trie:
+    """Counts of the next byte by context, and the probabilities that follow from them one symbol at a time."""
+
+    def __init__(self):
+        self.nodes = defaultdict(Counter)
+
+    def add(self, context, symbol):
+        for start in range(len(context) + 1):
+            self.nodes[context[start:]][symbol] += 1
+
+    def log10_probability(self, context, symbol):
+        total, known = 0.0, set()
+        for start in range(len(context) + 1):
+            node = self.nodes.get(context[start:], {})
+            new = {s: n for s, n in node.items() if s not in known}
+            if new:
+                if symbol in new:
+                    return total + log10(new[symbol] / (sum(new.values()) + len(new)))
+                total += log10(len(new) / (sum(new.values()) + len(new)))
+            known |= set(node)
+        return total - log10(256 - len(known))
+
+
+def running_steps(text):
+    stream = ppm.START + b" ".join((text or "").encode().lower().split() + [b""]) + b" "
+    return [(stream[i - 5:i], stream[i]) for i in range(5, len(stream))]
+
+
+@pytest.mark.parametrize("common", [0, 50, 1 << 20])
+def test_scores_equal_one_trie_over_all_training_texts(documents, texts, monkeypatch, common):
+    monkeypatch.setattr(ppm, "COMMON_STEPS", common)
+    monkeypatch.setattr(ppm, "CHUNK", 1000)
+    training = [t for i, t in [*enumerate(texts), *list(enumerate(texts))[-3:]] if i % 4]
+    counts = Counter(w for t in training for w in ppm.split_text(t or ""))
+    trie = Trie()
+    for text in training:
+        for step in running_steps(text):
+            trie.add(*step)
     total, distinct = sum(counts.values()), len(counts)
-    for row in ppm.score_texts(documents, "training").collect():
+    rows = ppm.score_texts(documents, "training").collect()
+    assert len(rows) == len(texts) + 3
+    for row in rows:
         words = ppm.split_text(texts[row.doc_id] or "")
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert row.base_score == pytest.approx(sum(log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
-        assert row.score == pytest.approx(sum(trie.log10_probability(s[:-1], s[-1]) for w in words for s in ppm.steps(w)))
+        assert row.score == pytest.approx(sum(n * trie.log10_probability(*s) for s, n in Counter(running_steps(texts[row.doc_id])).items()))
     for context in list(trie.nodes)[:50]:
         assert sum(10 ** trie.log10_probability(context, s) for s in range(256)) == pytest.approx(1)
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(1, "red fox runs far " * 20, True), (2, "red fox runs far", False), (3, "far runs fox red", False)]
+    scores = {r.doc_id: r.score for r in ppm.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, training boolean"), "training").collect()}
+    assert scores[2] > scores[3] + 1
+
+
 def test_nearest_vectors_are_found(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 500)
     rng = np.random.default_rng(3)
