@@ -289,7 +289,8 @@ def cross_validate(data: DataFrame, specs: list[ModelSpec], fold_col: str = "fol
 
     def run(task):
         spec, k = task
-        model = fit(spec, data.filter(F.col(fold_col) != k))
+        train = data.filter(F.col(fold_col) != k)
+        model = logistic_with_fallback(train)[0] if spec.kind == "logistic" else fit(spec, train)
         if model_dir:
             save_model(model, f"{model_dir}/{spec.name}/fold={k}")
         row = evaluate(score(model, data.filter(F.col(fold_col) == k))).first().asDict()

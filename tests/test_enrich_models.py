@@ -160,6 +160,13 @@ def test_holdout_report_scores_the_model_it_shows(spark, planted):
     assert held == {r.applied: -(-r["count"] // 5) for r in planted.groupBy("applied").count().collect()}
 
 
+def test_cross_validation_reports_the_logistic_model(spark, planted):
+    folded = planted.withColumn("fold", F.col("id") % 2 + 1)
+    metrics, summary, fitted = MD.cross_validate(folded, [MD.ModelSpec("logistic")])
+    assert sorted((r.model, r.fold) for r in metrics.collect()) == sorted(fitted) == [("logistic", 1), ("logistic", 2)]
+    assert metrics.where("roc_auc > 0.7").count() == 2 and summary.count() > 0
+
+
 def test_snapshots_and_reports(spark):
     root = scratch_path(spark, "test-snap")
     with pytest.raises(io.NoSnapshotError):
