@@ -43,10 +43,11 @@ def to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to it."""
+    """Token ids of every text, and a digest of the bytes that they decode to."""
     tokenizer = byte_bpe.Tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    encoded = byte_bpe.encode_texts(docs, tokenizer)
-    return encoded.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from medmatch.llm import byte_bpe, ppm, vector_search
 
 
@@ -48,6 +50,11 @@ def test_ids_equal_the_tokenizers_and_decode_to_the_text(documents, texts, monke
         assert np.frombuffer(row.ids, "<u4").tolist() == encode(text) and bytes(row.decoded) == text.encode()
 
 
+def test_pipeline_tokens_decode_to_the_text(spark, documents, texts):
+    for row in corpus_pipeline.to_tokens(spark, documents, "").collect():
+        assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
+
+
 class Trie:
     """Counts of the next byte by context, and the probabilities that follow from them one symbol at a time."""
 
