@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import cut_lineage
 from .components import connected_components
@@ -201,6 +202,13 @@ def surrounding_links(prints: DataFrame, max_distance: int) -> DataFrame:
             .select(F.least("fingerprint", "centre").alias("a"), F.greatest("fingerprint", "centre").alias("b")).distinct())
 
 
+def with_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Add ``component`` to rows with distinct ``fingerprint``: the same number for all near-duplicates of each other."""
+    linked = connected_components(near_links(prints.select("fingerprint"), max_distance))
+    return (prints.join(linked, prints["fingerprint"] == linked["node"], "left")
+            .select(*[prints[c] for c in prints.columns], F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(key, fingerprint, component_id) of every document; component_id is the smallest key reachable.
@@ -210,10 +218,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: in
     any other. Repeated rows come back repeated.
     """
     prints = cut_lineage(fingerprints(documents, key, shingle_words))
-    classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    linked = connected_components(near_links(classes.select("fingerprint"), max_distance))
-    together = (classes.join(linked, classes["fingerprint"] == linked["node"], "left")
-                .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    together = with_groups(cut_lineage(prints.groupBy("fingerprint").agg(F.min("key").alias("first"))), max_distance)
     smallest = together.groupBy("component").agg(F.min("first").alias("component_id"))
     named = together.join(smallest, "component").select("fingerprint", "component_id")
     return (prints.join(named, "fingerprint")
@@ -222,17 +227,25 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", shingle_words: in
 
 def first_of_each_group(documents: DataFrame, key: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
                         max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest key, with all its columns.
+    """One document of every group of near-duplicates, with all its columns: the first by key, nulls last, and text.
 
-    Of rows that share that key, the one with the smallest text stays. Rows
-    with a null key are kept only if no row with a key is near them.
+    Groups follow from the texts alone, so rows that share a key or have none
+    stay as long as their texts differ.
     """
-    found = near_duplicates(documents, key, shingle_words, max_distance)
-    firsts = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_first")).distinct()
-    held = documents.join(firsts, F.col(f"`{key}`").eqNullSafe(F.col("_first")))
-    order = Window.partitionBy("_first").orderBy("text")
-    return (held.withColumn("_nth", F.row_number().over(order)).where("_nth = 1")
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([fingerprint(x.as_py(), shingle_words) for x in batch["text"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, "_fingerprint"])
+
+    def first(rows: DataFrame, group: str) -> DataFrame:
+        order = Window.partitionBy(group).orderBy(F.col(f"`{key}`").asc_nulls_last(), "text")
+        return rows.withColumn("_nth", F.row_number().over(order)).where("_nth = 1").drop("_nth")
+
+    # Each task drops most copies before rows move, and no fingerprint is left with more than one row.
+    marked = documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("_fingerprint", LongType())]))
+    held = cut_lineage(first(marked, "_fingerprint"))
+    groups = with_groups(held.select(F.col("_fingerprint").alias("fingerprint")), max_distance).toDF("_fingerprint", "_group")
+    return first(held.join(groups, "_fingerprint"), "_group").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,14 @@ def test_crowded_links_connect_the_same_fingerprints(spark, monkeypatch, distanc
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     monkeypatch.setattr(simhash_dedup, "BUSY", 1)
     found = dict(rows_of(simhash_dedup.connected_components(simhash_dedup.near_links(frame, distance)), "node", "component"))
+def test_different_texts_under_one_key_or_none_all_stay(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(12)]
+    rows = [(None if i % 2 else 7, t) for i, t in enumerate(texts)] + [(9, texts[0]), (3, texts[1]), (None, texts[2])]
+    kept = rows_of(simhash_dedup.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id", "text")
+    assert sorted(kept, key=str) == sorted([(3, texts[1]), *[r for r in rows[:12] if r[1] != texts[1]]], key=str)
+
+
     smallest = {v: v for v in values}
     for _ in values:
         smallest = {v: min(smallest[w] for w in values if bin(v ^ w).count("1") <= distance) for v in values}
