@@ -51,15 +51,15 @@ def targets_of(sizes: list[int], weights: list[float], most: int = MAX_PASSES) -
     return targets
 
 
-def streams(documents: DataFrame, key: str, source: str) -> DataFrame:
+def streams(documents: DataFrame, key: str, source: str, *more: str) -> DataFrame:
     """(key, source, size, text_hash, start) of every document; start is its first word's place in the source's stream.
 
-    Documents are ordered by hash buckets. Only sizes move, and one bucket of
+    Columns named in ``more`` are kept. Documents are ordered by hash buckets. Only sizes move, and one bucket of
     a source is sorted per task, so that a source with most rows spreads out.
     """
     rows = cut_lineage(documents.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), word_count(F.col("text")).alias("size"),
-        F.xxhash64("text").alias("text_hash")).withColumn(
+        F.xxhash64("text").alias("text_hash"), *more).withColumn(
             "bucket", F.pmod(F.xxhash64(F.lit(SEED), "key", "text_hash"), F.lit(BUCKETS)).cast("int")))
     sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
     before = sums.select(F.col("source").alias("s"), F.col("bucket").alias("b"), (
@@ -67,7 +67,7 @@ def streams(documents: DataFrame, key: str, source: str) -> DataFrame:
     inside = Window.partitionBy("source", "bucket").orderBy("key", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("until", F.sum("size").over(inside))
             .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-            .select("key", "source", "size", "text_hash", (F.col("before") + F.col("until") - F.col("size")).alias("start")))
+            .select("key", "source", "size", "text_hash", (F.col("before") + F.col("until") - F.col("size")).alias("start"), *more))
 
 
 def plan_sources(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> list[dict]:
@@ -126,8 +126,8 @@ def drawn_blocks(spark: SparkSession, sources: list[dict], seed: int = SEED) ->
     return numbered.select("number", "pass", permuted("index", "blocks", seed, "number", "pass").alias("block"), "shard")
 
 
-def mixed_parts(rows: DataFrame, sources: list[dict]) -> DataFrame:
-    """(key, text_hash, start, pass, from_word, to_word): the stretches of each document that the mix takes."""
+def mixed_parts(rows: DataFrame, sources: list[dict], *more: str) -> DataFrame:
+    """(key, text_hash, start, pass, from_word, to_word): the stretches of each document that the mix takes, with the columns in ``more``."""
     spark = rows.sparkSession
     names = spark.createDataFrame([(s["number"], s["source"]) for s in sources], "number int, name string")
     held = (rows.where("size > 0").join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
@@ -136,7 +136,7 @@ def mixed_parts(rows: DataFrame, sources: list[dict]) -> DataFrame:
     first = F.col("block") * BLOCK_WORDS - F.col("start")
     return held.join(drawn_blocks(spark, sources), ["number", "block"]).select(
         "key", "text_hash", "start", "pass", F.greatest(first, F.lit(0)).alias("from_word"),
-        F.least(first + BLOCK_WORDS, F.col("size")).alias("to_word"))
+        F.least(first + BLOCK_WORDS, F.col("size")).alias("to_word"), *more)
 
 
 def mix_report(documents: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
@@ -163,15 +163,14 @@ def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "sour
     """The mixed corpus with the columns of ``documents``: one row for each pass that takes words of a document.
 
     A pass that takes the whole document repeats its text as it is; one that
-    takes a part gives those words, joined by single spaces. Rows that repeat
-    both key and text are one document here.
+    takes a part gives those words, joined by single spaces. Repeated rows are
+    documents of their own.
     """
-    rows = cut_lineage(streams(documents.dropDuplicates([key, "text"]), key, source))
-    parts = (mixed_parts(rows, plan_sources(rows)).groupBy("key", "text_hash", "pass")
-             .agg(F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("_parts"))
-             .select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"), "_parts"))
-    full = documents.dropDuplicates([key, "text"]).join(
-        parts, F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64("text") == F.col("_hash")))
+    numbered = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()))
+    rows = cut_lineage(streams(numbered, key, source, "_row"))
+    parts = (mixed_parts(rows, plan_sources(rows), "_row").groupBy("_row", "pass")
+             .agg(F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("_parts")).drop("pass"))
+    full = numbered.join(parts, "_row")
     n_taken = F.aggregate("_parts", F.lit(0).cast("long"), lambda a, x: a + x["to_word"] - x["from_word"])
     pieces = F.flatten(F.transform("_parts", lambda p: F.slice("_words", (p["from_word"] + 1).cast("int"),
                                                                 (p["to_word"] - p["from_word"]).cast("int"))))

@@ -108,7 +108,7 @@ def test_different_texts_under_one_key_or_none_all_stay(spark):
 
 
 def test_mix_meets_targets_and_text_matches_report(documents):
-    report = rows_of(mixing.mix_report(documents.dropDuplicates(["doc_id"])), "source", "size", "source_size", "target", "taken")
+    report = rows_of(mixing.mix_report(documents), "source", "size", "source_size", "target", "taken")
     taken = Counter()
     for source, size, source_size, target, n in report:
         assert 0 <= n <= 3 * size and target <= 3 * source_size
