@@ -6,6 +6,8 @@ Every line is judged on its own by three rules:
 * navigation: it is not a row of menu entries between separators;
 * boilerplate: it is no short notice with a stock phrase, such as a licence or cookie line.
 
+White space around a line and the width of its gaps do not matter to the rules.
+
 A document is rejected when the failing lines hold more than ``MAX_LOSS`` of
 its characters. All of it runs as built-in column expressions.
 """
@@ -18,12 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import SPACES, WORD_PATTERN, let, read_table, words_of
+from .corpus import WORD_PATTERN, let, read_table, words_of
 
 SYMBOLS = "#*$%&|<>"
 MARKS = SYMBOLS + "!?.,;:=_~^@+/\\{}[]()\"»·"
 SEPARATORS = "|»·"
-SENTENCE_END = r"[.!?…:;。！？][\"'»”’)\]]*[\x20\x09-\x0D]*$"
+SENTENCE_END = r"[.!?…:;。！？][\"'»”’)\]]*$"
 NOTICES = ("all rights reserved", "licensed under", "released under the", "copyright", "cookie", "privacy policy",
            "terms of use", "terms of service", "enable javascript", "subscribe to", "sign up for", "log in to")
 NOTICE_WORDS = 40
@@ -44,13 +46,15 @@ def is_blank(text: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line passes the three rules; a blank line does."""
-    def rules(n_words: Column) -> Column:
-        return (F.substring(line, -9, 9).rlike(SENTENCE_END)
-                & let(only(line, MARKS), lambda marks: (F.length(marks) <= 3 + n_words / 2)
-                      & (F.length(only(marks, SEPARATORS)) < F.greatest(F.lit(2), n_words / 8)))
-                & ~((n_words <= NOTICE_WORDS) & let(F.lower(line), lambda low: reduce(
-                    Column.__or__, [F.contains(low, F.lit(notice)) for notice in NOTICES]))))
-    return is_blank(line) | let(F.length(only(line, SPACES)) + 1, rules)
+    def rules(words: Column) -> Column:
+        n_words = F.size(words)
+        return let(F.array_join(words, " "), lambda tidy: (
+            tidy.rlike(SENTENCE_END)
+            & let(only(tidy, MARKS), lambda marks: (F.length(marks) <= 3 + n_words / 2)
+                  & (F.length(only(marks, SEPARATORS)) < F.greatest(F.lit(2), n_words / 8)))
+            & ~((n_words <= NOTICE_WORDS) & let(F.lower(tidy), lambda low: reduce(
+                Column.__or__, [F.contains(low, F.lit(notice)) for notice in NOTICES])))))
+    return is_blank(line) | let(words_of(line), rules)
 
 
 def clean_lines(text: Column) -> Column:

@@ -47,6 +47,13 @@ def test_lines_fail_by_punctuation_navigation_and_notice(spark):
     assert dict(rows_of(frame.withColumn("ok", quality_rules.line_passes(F.col("line"))), "line", "ok")) == lines
 
 
+def test_white_space_does_not_change_how_a_line_is_judged(spark):
+    lines = {"This is a whole sentence." + " " * 30: True, " " * 24 + "Home | About | Contact | Help.": False,
+             " " * 40 + "All rights reserved.": False, "All   rights" + " " * 40 + "reserved.": False}
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert dict(rows_of(frame.withColumn("ok", quality_rules.line_passes(F.col("line"))), "line", "ok")) == lines
+
+
 def test_shards_are_even_gapless_and_move_little(documents):
     rows = documents.select("doc_id", F.lit(1).alias("shard_like"))
     found = rows_of(sharding.assign_shards(rows, "doc_id", 7), "shard", "slot")
@@ -86,13 +93,6 @@ def test_near_duplicates_match_brute_force(documents):
     assert sorted(kept) == sorted((k, "c") for k in set(smallest.values()))
 
 
-@pytest.mark.parametrize("distance", [1, 2, 3])
-def test_crowded_links_connect_the_same_fingerprints(spark, monkeypatch, distance):
-    rng = random.Random(distance)
-    values = {0} | {sum(1 << b for b in rng.sample(range(40), rng.randint(1, 3))) for _ in range(60)}
-    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
-    monkeypatch.setattr(simhash_dedup, "BUSY", 1)
-    found = dict(rows_of(simhash_dedup.connected_components(simhash_dedup.near_links(frame, distance)), "node", "component"))
 def test_different_texts_under_one_key_or_none_all_stay(spark):
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(12)]
@@ -101,6 +101,13 @@ def test_different_texts_under_one_key_or_none_all_stay(spark):
     assert sorted(kept, key=str) == sorted([(3, texts[1]), *[r for r in rows[:12] if r[1] != texts[1]]], key=str)
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_crowded_links_connect_the_same_fingerprints(spark, monkeypatch, distance):
+    rng = random.Random(distance)
+    values = {0} | {sum(1 << b for b in rng.sample(range(40), rng.randint(1, 3))) for _ in range(60)}
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    monkeypatch.setattr(simhash_dedup, "BUSY", 1)
+    found = dict(rows_of(simhash_dedup.connected_components(simhash_dedup.near_links(frame, distance)), "node", "component"))
     smallest = {v: v for v in values}
     for _ in values:
         smallest = {v: min(smallest[w] for w in values if bin(v ^ w).count("1") <= distance) for v in values}
