@@ -21,7 +21,10 @@ def _columns(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labelled ones teach."""
+    """Drop documents without letters, which have no language.
+
+    A text in a language that no label teaches is named after the nearest one and stays.
+    """
     profiles = language_id.language_profiles(docs)
     return _columns(language_id.identify(docs, profiles).where(F.col("lang_pred") != language_id.UNKNOWN), docs)
 
