@@ -71,25 +71,23 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def roc_curve(scored: DataFrame) -> DataFrame:
     """(fpr, tpr) per distinct score, descending, after a first point (0, 0) with null threshold.
 
-    Inner points whose incoming and outgoing steps are collinear are dropped.
+    An inner point goes when the steps to and from it are equal, as the line
+    through its neighbours then shows it. Without rows of a class its rate is null.
     """
     cum = _cumulative(scored)
     totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    origin = cum.sparkSession.range(1).select(
-        F.lit(None).cast("double").alias("score"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), F.lit(-1).cast("bigint").alias("i"))
-    pts = cum.select("score", "tp", "fp", "i").unionByName(origin)
-    prev = pts.select((F.col("i") + 1).alias("i"), F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
-    nxt = pts.select((F.col("i") - 1).alias("i"), F.col("tp").alias("tp2"), F.col("fp").alias("fp2"))
-    j = pts.join(prev, "i", "left").join(nxt, "i", "left")
-    def step(a: str, b: str):  # exact: the product of two counts can exceed 64 bits
-        return (F.col(a) - F.col(b)).cast("decimal(19,0)")
-
-    bends = step("fp", "fp0") * step("tp2", "tp") != step("tp", "tp0") * step("fp2", "fp")
-    keep = F.col("tp0").isNull() | F.col("tp2").isNull() | bends
-    kept = j.filter(keep).withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
-    return kept.select(F.col("score").alias("threshold"), _div(F.col("fp"), F.col("N")).alias("fpr"),
-                       _div(F.col("tp"), F.col("P")).alias("tpr")).orderBy("fpr", "tpr")
+    following = cum.select((F.col("i") - 1).alias("i"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
+    same_step = (F.col("i") > 0) & (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
+    points = (cum.join(following, "i", "left").filter(~F.coalesce(same_step, F.lit(False)))
+              .select(F.col("score").alias("threshold"), "fp", "tp"))
+    origin = cum.sparkSession.range(1).select(F.lit(None).cast("double").alias("threshold"),
+                                              F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"))
+    every = origin.unionByName(points).withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
+
+    def rate(part: str, whole: str):
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+    return every.select("threshold", rate("fp", "N").alias("fpr"), rate("tp", "P").alias("tpr")).orderBy("fpr", "tpr")
 
 
 def pr_curve(scored: DataFrame) -> DataFrame:

@@ -69,6 +69,16 @@ def test_curves(spark):
     assert min(r.recall for r in pr[:-1]) > 0 and max(r.recall for r in pr) == 1.0
 
 
+def test_roc_points_stay_unless_both_steps_are_equal(spark):
+    def curve(labels, scores):
+        return [(r.threshold, r.fpr, r.tpr) for r in M.roc_curve(scored(spark, labels, scores)).collect()]
+
+    assert curve([0, 0, 1, 1], [.1, .4, .35, .8]) == [(None, 0, 0), (.8, 0, .5), (.4, .5, .5), (.35, .5, 1), (.1, 1, 1)]
+    assert [t for t, _, _ in curve([1, 1, 1, 1, 0], [.9, .8, .7, .6, .1])] == [None, .9, .6, .1]
+    assert [t for t, _, _ in curve([1, 1, 1, 1, 0], [.9, .8, .8, .6, .1])] == [None, .9, .8, .6, .1]
+    assert curve([1, 1], [.2, .9]) == [(None, None, 0), (.9, None, .5), (.2, None, 1)]
+
+
 def test_one_class_auc_is_null(spark):
     assert M.binary_metrics(scored(spark, [1, 1], [0.2, 0.9])).first().roc_auc is None
 
