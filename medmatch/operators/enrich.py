@@ -13,7 +13,6 @@ over a bounded number of partitions.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.common import clean_str, collapse_ws
 from ..functions.geo import ROUTE_EARTH_RADIUS_KM, haversine_km
-from ..session import cut_lineage
+from ..session import cut_lineage, store_part, stored_parts
 
 OK, EMPTY, ERROR = "ok", "empty", "error"
 GEO_SCHEMA = "address string, lat double, lon double, status string"
@@ -50,21 +49,17 @@ def distinct_addresses(*columns: tuple[DataFrame, str]) -> DataFrame:
 
 def read_cache(spark, path: str | None) -> DataFrame | None:
     """The stored geocodes, one per address (first stored hit wins)."""
-    if not path:
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if os.path.exists(path.replace("file://", "")) and os.listdir(path.replace("file://", "")):
-            raise
+    parts = stored_parts(spark, path) if path else []
+    if not parts:
         return None
     first = F.min_by(F.struct("lat", "lon", "status"), F.struct("stored_at", "lat", "lon"))
-    return df.groupBy("address").agg(first.alias("g")).select("address", "g.*")
+    return spark.read.parquet(*parts).groupBy("address").agg(first.alias("g")).select("address", "g.*")
 
 
 def store_cache(df: DataFrame, path: str | None) -> None:
+    """Add answers to the cache; a run that dies while it writes leaves the cache as it was."""
     if path:
-        df.withColumn("stored_at", F.current_timestamp()).write.mode("append").parquet(path)
+        store_part(df.withColumn("stored_at", F.current_timestamp()), path)
 
 
 def address_worklist(addresses: DataFrame, cache: DataFrame | None) -> DataFrame:
@@ -90,11 +85,10 @@ def resolve_addresses(work: DataFrame, geocoder: Geocoder | DataFrame,
                       parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Resolve each address once: status ok, empty (no match) or error (call failed)."""
     if isinstance(geocoder, DataFrame):
-        gaz = geocoder.select(F.col("address").alias("_a"), "lat", "lon").dropDuplicates(["_a"])
-        j = work.join(gaz, work["address"] == gaz["_a"], "left")
-        return j.select("address", "lat", "lon",
-                        F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.lit(OK))
-                        .otherwise(F.lit(EMPTY)).alias("status"))
+        usable = geocoder.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        points = usable.groupBy(clean_str("address").alias("address")).agg(F.min(F.struct("lat", "lon")).alias("p"))
+        return work.join(points, "address", "left").select(
+            "address", "p.lat", "p.lon", F.when(F.col("p").isNotNull(), F.lit(OK)).otherwise(F.lit(EMPTY)).alias("status"))
     return work.repartition(parallelism).mapInPandas(_geocode_batches(geocoder), GEO_SCHEMA)
 
 
@@ -103,7 +97,7 @@ def geocode_table(addresses: DataFrame, geocoder: Geocoder | DataFrame, cache_pa
     """Coordinates and status per distinct trimmed address, through the stored cache.
 
     New results are stored (failures too with ``cache_failures``), so a rerun
-    resolves no stored address again.
+    resolves no stored address again; ``cached`` tells which were known.
     """
     spark = addresses.sparkSession
     addrs = addresses.select(clean_str("address").alias("address")).filter(
@@ -113,9 +107,10 @@ def geocode_table(addresses: DataFrame, geocoder: Geocoder | DataFrame, cache_pa
     if not isinstance(geocoder, DataFrame):
         fresh = cut_lineage(fresh)  # outside calls: resolve once, then reuse the stored answers
     store_cache(fresh if cache_failures else fresh.filter(F.col("status") == OK), cache_path)
-    known = fresh if cache is None else cache.unionByName(fresh)
-    return addrs.join(known, "address", "left").select(
-        "address", "lat", "lon", F.coalesce("status", F.lit(EMPTY)).alias("status"))
+    known = fresh.withColumn("cached", F.lit(False))
+    if cache is not None:
+        known = cache.withColumn("cached", F.lit(True)).unionByName(known)
+    return addrs.join(known, "address").select("address", "lat", "lon", "status", "cached")
 
 
 # -- address cleaning ----------------------------------------------------------
@@ -154,23 +149,23 @@ def clean_address_table(failed: DataFrame, cleaner: Cleaner | DataFrame,
     """
     raw = failed.select(F.col("address").alias("raw")).filter(F.col("raw").isNotNull()).distinct()
     if isinstance(cleaner, DataFrame):
-        rw = cleaner.select("raw", F.col("cleaned").alias("reply")).dropDuplicates(["raw"])
-        replies = raw.join(rw, "raw", "left")
-    else:
-        replies = raw.repartition(parallelism).mapInPandas(_clean_batches(cleaner), "raw string, reply string")
-    out = replies.select("raw", validate_reply(F.col("reply")).alias("cleaned"))
-    return out if isinstance(cleaner, DataFrame) else cut_lineage(out)
+        valid = cleaner.groupBy(clean_str("raw").alias("raw")).agg(F.min(validate_reply(F.col("cleaned"))).alias("cleaned"))
+        return raw.join(valid, "raw", "left")
+    replies = raw.repartition(parallelism).mapInPandas(_clean_batches(cleaner), "raw string, reply string")
+    return cut_lineage(replies.select("raw", validate_reply(F.col("reply")).alias("cleaned")))
 
 
 # -- people and posting geocoding ------------------------------------------------
 
 def direct_then_cleaned(addresses: DataFrame, geocoder, cleaner, cache_path: str | None = None,
                         cache_failures: bool = False,
-                        parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, DataFrame]:
+                        parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per distinct address: coordinates from the address itself, else from its cleaned form.
 
-    Returns (points, cleaning): points has address, lat, lon and stage
-    ('direct', 'cleaned' or 'fail'); cleaning has the (raw, cleaned) replies.
+    Returns (points, cleaning, attempts): points has address, lat, lon and
+    stage ('direct', 'cleaned' or 'fail'); cleaning has the (raw, cleaned)
+    replies; attempts has a row for each address that was sent to the
+    geocoder: address (whose sake it was for), stage, sent, lat, lon, status.
     """
     direct = geocode_table(addresses, geocoder, cache_path, cache_failures, parallelism)
     failed = direct.filter(F.col("status") != OK).select("address")
@@ -178,8 +173,14 @@ def direct_then_cleaned(addresses: DataFrame, geocoder, cleaner, cache_path: str
     again = geocode_table(cleaning.select(F.col("cleaned").alias("address")), geocoder, cache_path,
                           cache_failures, parallelism)
     again = cleaning.join(again.select(F.col("address").alias("cleaned"), F.col("lat").alias("lat2"),
-                                       F.col("lon").alias("lon2"), F.col("status").alias("s2")),
+                                       F.col("lon").alias("lon2"), F.col("status").alias("s2"), "cached"),
                           "cleaned", "left")
+    attempts = direct.filter(~F.col("cached")).select("address", F.lit("address").alias("stage"), F.col("address").alias("sent"),
+                                                      "lat", "lon", "status").unionByName(
+        again.filter(~F.col("cached")).select(F.col("raw").alias("address"), F.lit("cleaned").alias("stage"),
+                                              F.col("cleaned").alias("sent"), F.col("lat2").alias("lat"),
+                                              F.col("lon2").alias("lon"), F.col("s2").alias("status")))
+    again = again.drop("cached")
     j = direct.join(again.withColumnRenamed("raw", "address"), "address", "left")
     first_ok, second_ok = F.col("status") == OK, F.coalesce(F.col("s2") == OK, F.lit(False))
     points = j.select(
@@ -188,7 +189,7 @@ def direct_then_cleaned(addresses: DataFrame, geocoder, cleaner, cache_path: str
         F.when(first_ok, F.col("lon")).when(second_ok, F.col("lon2")).alias("lon"),
         F.when(first_ok, F.lit("direct")).when(second_ok, F.lit("cleaned")).otherwise(F.lit("fail"))
         .alias("stage"))
-    return cut_lineage(points), cleaning
+    return cut_lineage(points), cleaning, attempts
 
 
 def geocode_users(users: DataFrame, geocoder, cleaner, cache_path: str | None = None,
@@ -198,7 +199,7 @@ def geocode_users(users: DataFrame, geocoder, cleaner, cache_path: str | None =
     ``users``: u_id, home_addr, office_addr. Only successes are cached.
     """
     addrs = distinct_addresses((users, "home_addr"), (users, "office_addr"))
-    points, _ = direct_then_cleaned(addrs, geocoder, cleaner, cache_path, False, parallelism)
+    points, _, _ = direct_then_cleaned(addrs, geocoder, cleaner, cache_path, False, parallelism)
     pts = points.select("address", "lat", "lon", "stage")
     home = pts.select(F.col("address").alias("_h"), F.col("lat").alias("home_lat"),
                       F.col("lon").alias("home_lon"), F.col("stage").alias("home_stage"))
@@ -216,33 +217,29 @@ def geocode_jobs(jobs: DataFrame, geocoder, cleaner, cache_path: str | None = No
     """Employer coordinates per posting: address, then cleaned address, then region, then null.
 
     ``jobs``: board_idx, address, region. Failures are cached too. Returns
-    (points, geocode log, cleaning log); points has board_idx, org_lat,
-    org_lon and geo_stage ('address', 'cleaned', 'region' or null).
+    (points, attempts, cleaning). points has board_idx, org_lat, org_lon and
+    geo_stage ('address', 'cleaned', 'region' or null). attempts has a row for
+    each posting and call to the geocoder made for it, failed ones included:
+    stage, board_idx, address as sent, lat, lon and status. cleaning has
+    board_idx, raw and cleaned.
     """
-    addrs = distinct_addresses((jobs, "address"))
-    points, cleaning = direct_then_cleaned(addrs, geocoder, cleaner, cache_path, True, parallelism)
-    regions = geocode_table(jobs.select(F.col("region").alias("address")), geocoder, cache_path, True,
-                            parallelism)
     base = jobs.select("board_idx", clean_str("address").alias("_a"), clean_str("region").alias("_r"))
-    p = points.select(F.col("address").alias("_a"), F.col("lat").alias("alat"), F.col("lon").alias("alon"),
-                      "stage")
-    r = regions.filter(F.col("status") == OK).select(F.col("address").alias("_r"), F.col("lat").alias("rlat"),
-                                                    F.col("lon").alias("rlon"))
-    j = base.join(p, "_a", "left").join(r, "_r", "left")
-    has_a = F.col("alat").isNotNull()
-    has_r = F.col("rlat").isNotNull()
-    stage = (F.when(has_a & (F.col("stage") == "direct"), F.lit("address"))
-             .when(has_a, F.lit("cleaned")).when(has_r, F.lit("region")))
-    out = cut_lineage(j.select(
-        "board_idx", F.when(has_a, F.col("alat")).otherwise(F.col("rlat")).alias("org_lat"),
-        F.when(has_a, F.col("alon")).otherwise(F.col("rlon")).alias("org_lon"), stage.alias("geo_stage"),
-        F.col("_a").alias("address"), F.col("_r").alias("region")))
-    geo_log = out.select(F.col("geo_stage").alias("stage"), "board_idx",
-                         F.when(F.col("geo_stage") == "region", F.col("region")).otherwise(F.col("address"))
-                         .alias("address"), F.col("org_lat").alias("lat"), F.col("org_lon").alias("lon"))
-    clean_log = (base.join(cleaning.withColumnRenamed("raw", "_a"), "_a")
-                 .select("board_idx", F.col("_a").alias("raw"), "cleaned"))
-    return out.drop("address", "region"), geo_log, clean_log
+    points, replies, sent = direct_then_cleaned(distinct_addresses((jobs, "address")), geocoder, cleaner, cache_path, True, parallelism)
+    by_address = base.join(points.select(F.col("address").alias("_a"), "lat", "lon", "stage"), "_a", "left")
+    lost = by_address.filter(F.col("lat").isNull())
+    regions = geocode_table(lost.select(F.col("_r").alias("address")), geocoder, cache_path, True, parallelism)
+    found = regions.select(F.col("address").alias("_r"), F.col("lat").alias("rlat"), F.col("lon").alias("rlon"))
+    stage = (F.when(F.col("stage") == "direct", F.lit("address")).when(F.col("stage") == "cleaned", F.lit("cleaned"))
+             .when(F.col("rlat").isNotNull(), F.lit("region")))
+    out = cut_lineage(by_address.join(found, "_r", "left").select(
+        "board_idx", F.coalesce("lat", "rlat").alias("org_lat"), F.coalesce("lon", "rlon").alias("org_lon"), stage.alias("geo_stage")))
+    columns = ["stage", "board_idx", F.col("sent").alias("address"), "lat", "lon", "status"]
+    attempts = (base.join(sent.withColumnRenamed("address", "_a"), "_a").select(*columns)
+                .unionByName(lost.select("board_idx", "_r").join(
+                    regions.filter(~F.col("cached")).withColumnRenamed("address", "_r"), "_r")
+                    .withColumn("stage", F.lit("region")).withColumn("sent", F.col("_r")).select(*columns)))
+    cleaning = base.join(replies.withColumnRenamed("raw", "_a"), "_a").select("board_idx", F.col("_a").alias("raw"), "cleaned")
+    return out, attempts, cleaning
 
 
 def enrichment_coverage(view: DataFrame, name: str, address_col: str, lat_col: str) -> DataFrame:
@@ -307,7 +304,7 @@ def embed_table(df: DataFrame, key: str, text_col: str, embedder: Embedder | str
 
 # -- commute -------------------------------------------------------------------------
 
-def commute_table(pairs: DataFrame, points: DataFrame, routes: DataFrame, option: str = "trafast") -> DataFrame:
+def commute_table(pairs: DataFrame, points: DataFrame, routes: DataFrame, option: str = "traoptimal") -> DataFrame:
     """Straight and driving distance, minutes and fares between address pairs.
 
     ``pairs``: start_address, goal_address. ``points``: address, lat, lon.

@@ -8,7 +8,7 @@ score >= threshold; a zero denominator gives 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import running_totals
@@ -68,6 +68,29 @@ def binary_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
         _div(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
+def metrics_by(counts: DataFrame, keys: list[str], threshold: float = 0.5) -> DataFrame:
+    """The figures of ``binary_metrics`` for each of many models, from counts: keys, score, pos and neg.
+
+    A model's distinct scores are ranked in one task, so they must be as few as the cells a model is fitted on.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.desc("score"))
+    merged = counts.groupBy(*keys, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    ranked = merged.withColumn("tp", F.sum("pos").over(order)).withColumn("fp", F.sum("neg").over(order))
+    p = F.least(F.greatest(F.col("score"), F.lit(EPS)), F.lit(1 - EPS))
+    hit = F.col("score") >= threshold
+    sums = ranked.groupBy(*keys).agg(
+        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"),
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") / 2)).alias("_u"),
+        F.sum(F.col("pos") * _div(F.col("tp"), F.col("tp") + F.col("fp"))).alias("_ap"),
+        F.sum(-(F.col("pos") * F.log(p) + F.col("neg") * F.log(1 - p))).alias("_loss"),
+        F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("_tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("_fp"))
+    rows, tp, fp = F.col("_p") + F.col("_n"), F.col("_tp"), F.col("_fp")
+    return sums.select(
+        *keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / F.col("_p") / F.col("_n")).alias("roc_auc"),
+        _div(F.col("_ap"), F.col("_p")).alias("pr_auc"), _div(F.col("_loss"), rows).alias("logloss"),
+        _div(F.col("_n") - fp + tp, rows).alias("accuracy"), _div(2 * tp, tp + fp + F.col("_p")).alias("f1"))
+
+
 def roc_curve(scored: DataFrame) -> DataFrame:
     """(fpr, tpr) per distinct score, descending, after a first point (0, 0) with null threshold.
 

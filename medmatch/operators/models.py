@@ -1,9 +1,9 @@
-"""Model training, scoring and reports with Spark MLlib.
+"""Model training, scoring and reports.
 
 Models train on the seven pair features (``config.FEATURES``) with a
 class weight: positives weigh negatives / positives of the training rows,
-recomputed on every training split. Fitting is distributed by MLlib; the
-reports are DataFrames keyed by model (and fold).
+recomputed on every training split. Boosted trees are grown by ``boosting``,
+linear models by MLlib; the reports are DataFrames keyed by model (and fold).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -27,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import FEATURES
-from ..session import cut_lineage
+from ..session import cut_lineage, path_exists
+from . import boosting as B
 from . import metrics as M
 
 LABEL = "applied"
-# Every level of every tree is a job over all rows, so small tasks cost more than they compute.
-ROWS_PER_TASK = 200_000
 
 
 def training_rows(pairs: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
@@ -77,21 +76,24 @@ class ClassWeight(Model, HasLabelCol, HasWeightCol, DefaultParamsReadable, Defau
 
 
 # Defaults of the two boosted-tree presets and the search ranges used when tuning.
-DEPTH_DEFAULTS = {"trees": 600, "learning_rate": 0.05, "max_depth": 6, "subsample": 0.8, "colsample": 0.8}
+DEPTH_DEFAULTS = {"trees": 600, "learning_rate": 0.05, "max_depth": 6, "subsample": 0.8, "colsample": 0.8,
+                  "min_child_weight": 1.0, "reg_lambda": 1.0, "reg_alpha": 0.0}
 LEAVES_DEFAULTS = {"trees": 1000, "learning_rate": 0.05, "num_leaves": 63, "subsample": 1.0,
-                   "colsample": 0.9, "min_child_samples": 20}
-DEPTH_SPACE = {"trees": ("int", 200, 1200, 100), "learning_rate": ("log", 0.01, 0.2),
-               "max_depth": ("int", 3, 8, 1), "subsample": ("float", 0.6, 1.0), "colsample": ("float", 0.6, 1.0)}
+                   "colsample": 0.9, "min_child_samples": 20, "reg_lambda": 0.0, "reg_alpha": 0.0}
+DEPTH_SPACE = {"trees": ("int", 200, 1200, 100), "learning_rate": ("log", 0.01, 0.2), "max_depth": ("int", 3, 8, 1),
+               "subsample": ("float", 0.6, 1.0), "colsample": ("float", 0.6, 1.0), "min_child_weight": ("log", 0.01, 10.0),
+               "reg_lambda": ("log", 0.001, 10.0), "reg_alpha": ("log", 0.001, 1.0)}
 LEAVES_SPACE = {"trees": ("int", 300, 2000, 100), "learning_rate": ("log", 0.01, 0.2),
                 "num_leaves": ("int", 15, 255, 1), "subsample": ("float", 0.6, 1.0),
-                "colsample": ("float", 0.6, 1.0), "min_child_samples": ("int", 5, 100, 1)}
+                "colsample": ("float", 0.6, 1.0), "min_child_samples": ("int", 5, 100, 1),
+                "reg_lambda": ("float", 0.0, 10.0), "reg_alpha": ("float", 0.0, 1.0)}
 
 
 @dataclass
 class ModelSpec:
     """A named model kind with its parameters."""
 
-    kind: str                      # 'boosted_depth', 'boosted_leaves', 'logistic', 'logistic_balanced'
+    kind: str                      # 'boosted_depth', 'boosted_leaves' or 'logistic'
     params: dict = field(default_factory=dict)
     seed: int = 42
 
@@ -100,70 +102,92 @@ class ModelSpec:
         return self.kind
 
 
-def _boosted(spec: ModelSpec) -> GBTClassifier:
-    p = {**(DEPTH_DEFAULTS if spec.kind == "boosted_depth" else LEAVES_DEFAULTS), **spec.params}
-    depth = p.get("max_depth") or max(1, math.ceil(math.log2(max(2, p["num_leaves"]))))
-    return GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxIter=int(p["trees"]),
-                         maxDepth=int(depth), stepSize=float(p["learning_rate"]),
-                         subsamplingRate=float(p["subsample"]),
-                         featureSubsetStrategy=str(float(p["colsample"])) if p["colsample"] < 1 else "all",
-                         minInstancesPerNode=int(p.get("min_child_samples", 1)), seed=spec.seed)
+@dataclass
+class BoostedModel:
+    """A fitted forest with the order of its features."""
 
+    kind: str
+    features: list[str]
+    forest: B.Forest
+
+
+def _tree_params(spec: ModelSpec) -> dict:
+    defaults = {"boosted_depth": DEPTH_DEFAULTS, "boosted_leaves": LEAVES_DEFAULTS}
+    if spec.kind not in defaults:
+        raise ValueError(f"{spec.kind} is no boosted model")
+    return {**defaults[spec.kind], **spec.params}
+
+
+def fit(spec: ModelSpec, train: DataFrame, features: list[str] | None = None) -> BoostedModel:
+    """Fit a boosted model on the features and label of ``train``."""
+    return fit_all([spec], train, features)[spec.name]
 
-def build_pipeline(spec: ModelSpec, features: list[str] | None = None) -> Pipeline:
-    """Assembler, class weighting and the classifier as one Pipeline."""
-    features = features or FEATURES
-    stages = [VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-              ClassWeighter(LABEL, "weight")]
-    if spec.kind.startswith("boosted"):
-        stages.append(_boosted(spec))
-    elif spec.kind == "logistic_balanced":
-        stages.append(LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                         regParam=float(spec.params.get("reg", 0.0)), elasticNetParam=0.0,
-                                         standardization=False, maxIter=1000))
-    else:
-        raise ValueError(f"unknown model kind {spec.kind}")
-    return Pipeline(stages=stages)
 
+def fit_all(specs: list[ModelSpec], train: DataFrame, features: list[str] | None = None) -> dict[str, BoostedModel]:
+    """Fit several boosted models on the same rows side by side."""
+    fitted = _fit_folds(specs, train.withColumn("_fold", F.lit(0)), "_fold", [None], features or FEATURES)[1]
+    return {spec.name: fitted[spec.name, None] for spec in specs}
 
-def fit(spec: ModelSpec, train: DataFrame, features: list[str] | None = None) -> PipelineModel:
-    """Fit a model on the features and label of ``train``, which are stored once and read in large tasks."""
-    rows = cut_lineage(train.select(*(features or FEATURES), LABEL))
-    return build_pipeline(spec, features).fit(rows.coalesce(math.ceil(rows.count() / ROWS_PER_TASK) or 1))
 
+def _fit_folds(specs: list[ModelSpec], data: DataFrame, fold_col: str, held: list,
+               features: list[str]) -> tuple[DataFrame, dict]:
+    """Fit every boosted spec once without each of the ``held`` folds: metrics of the held rows, and the models."""
+    rows = cut_lineage(data.select(*features, LABEL, fold_col))
+    spark = rows.sparkSession
+    cells = spark.sparkContext.broadcast(B.count_cells(rows, features, LABEL, fold_col))
+    tasks = [(spec, k) for spec in specs for k in held]
+    fits = B.fit_forests(spark, cells, [(k, _tree_params(spec), spec.seed) for spec, k in tasks])
+    names = spark.createDataFrame([(i, spec.name, k) for i, (spec, k) in enumerate(tasks)], "fit int, model string, fold int")
+    counts = fits.select("fit", F.explode("held").alias("h")).select("fit", "h.*").join(F.broadcast(names), "fit")
+    models = {(tasks[r.fit][0].name, tasks[r.fit][1]): BoostedModel(tasks[r.fit][0].kind, features, B.Forest.from_row(r))
+              for r in fits.drop("held").collect()}
+    return M.metrics_by(counts, ["model", "fold"]), models
 
-def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+
+def score(model: BoostedModel | PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Input columns plus score (probability of 1), pred_1 and pred_0."""
-    out = model.transform(df)
-    linear = isinstance(classifier(model), GeneralizedLinearRegressionModel)
-    s = F.col("prediction") if linear else vector_to_array("probability").getItem(1)
-    keep = [c for c in df.columns]
-    return out.select(*keep, s.alias("score")).withColumn(
-        "pred_1", (F.col("score") >= threshold).cast("int")).withColumn("pred_0", 1 - F.col("pred_1"))
+    if isinstance(model, BoostedModel):
+        out = df.withColumn("score", B.forest_score(model.forest, model.features, df))
+    else:
+        linear = isinstance(classifier(model), GeneralizedLinearRegressionModel)
+        s = F.col("prediction") if linear else vector_to_array("probability").getItem(1)
+        out = model.transform(df).select(*df.columns, s.alias("score"))
+    return out.withColumn("pred_1", (F.col("score") >= threshold).cast("int")).withColumn("pred_0", 1 - F.col("pred_1"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
     return M.binary_metrics(scored.select(F.col(LABEL).alias("label"), "score"))
 
 
-def save_model(model: PipelineModel, path: str, features: list[str] | None = None) -> None:
-    """Save the fitted pipeline and, beside it, its ordered feature list."""
-    model.write().overwrite().save(path)
-    feats = features or FEATURES
-    _session().createDataFrame([(json.dumps(feats),)], "features string") \
-        .write.mode("overwrite").json(path.rstrip("/") + "_features")
+def save_model(model: BoostedModel | PipelineModel, path: str, features: list[str] | None = None) -> None:
+    """Save a fitted model and, beside it, its kind and ordered feature list."""
+    boosted = isinstance(model, BoostedModel)
+    spark = _session()
+    if boosted:
+        arrays = [values.tolist() for values in vars(model.forest).values()]
+        spark.createDataFrame([arrays], B.FOREST_SCHEMA).write.mode("overwrite").parquet(path)
+    else:
+        model.write().overwrite().save(path)
+    about = {"kind": model.kind if boosted else "pipeline", "features": model.features if boosted else features or FEATURES}
+    spark.createDataFrame([(json.dumps(about),)], "model string").coalesce(1).write.mode("overwrite").text(path.rstrip("/") + "_features")
+
+
+def is_saved(path: str) -> bool:
+    """Whether a whole model lies at ``path``; its feature list is written last."""
+    return path_exists(_session(), path.rstrip("/") + "_features/_SUCCESS")
 
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession()
 
 
-def load_model(path: str) -> tuple[PipelineModel, list[str]]:
-    """Load a saved pipeline and its feature order (failing if the list is missing)."""
-    model = PipelineModel.load(path)
+def load_model(path: str) -> tuple[BoostedModel | PipelineModel, list[str]]:
+    """Load a saved model and its feature order (failing if the list is missing)."""
     spark = _session()
-    feats = json.loads(spark.read.json(path.rstrip("/") + "_features").first()["features"])
-    return model, feats
+    about = json.loads(spark.read.text(path.rstrip("/") + "_features").first()[0])
+    if about["kind"] == "pipeline":
+        return PipelineModel.load(path), about["features"]
+    return BoostedModel(about["kind"], about["features"], B.Forest.from_row(spark.read.parquet(path).first())), about["features"]
 
 
 def score_pairs(path: str, pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -181,17 +205,19 @@ def classifier(model: PipelineModel):
     return model.stages[-1]
 
 
-def top_features(model: PipelineModel, features: list[str] | None = None, k: int = 20) -> DataFrame:
-    """Top-k features: tree importance, or absolute coefficient for a linear model."""
+def top_features(model: BoostedModel | PipelineModel, features: list[str] | None = None, k: int = 20) -> DataFrame:
+    """Top-k features by absolute coefficient, or by share of the gain.
+
+    Trees limited by depth compare a feature's mean gain per split, trees limited by leaves its total gain.
+    """
     features = features or FEATURES
-    clf = classifier(model)
     spark = _session()
-    if hasattr(clf, "featureImportances"):
-        imp = clf.featureImportances.toArray().tolist()
-        rows = [(f, float(v)) for f, v in zip(features, imp)]
+    if isinstance(model, BoostedModel):
+        shares = model.forest.importance(len(model.features), mean=model.kind == "boosted_depth")
+        rows = list(zip(model.features, shares.tolist()))
         df = spark.createDataFrame(rows, "feature string, importance double")
         return df.orderBy(F.col("importance").desc(), "feature").limit(k)
-    coef = clf.coefficients.toArray().tolist()
+    coef = classifier(model).coefficients.toArray().tolist()
     df = spark.createDataFrame([(f, float(v)) for f, v in zip(features, coef)], "feature string, beta double")
     return df.orderBy(F.abs("beta").desc(), "feature").limit(k)
 
@@ -232,13 +258,12 @@ def logistic_balanced(train: DataFrame, features: list[str] | None = None) -> tu
     """
     features = features or FEATURES
     n = train.count()
-    spec = ModelSpec("logistic_balanced", {"reg": 1.0 / max(n, 1)})
     counts = train.groupBy(LABEL).count()
     balanced = train.join(F.broadcast(counts), LABEL).withColumn(
         "weight", F.lit(float(n)) / (2.0 * F.col("count"))).drop("count")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
                             LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                               regParam=spec.params["reg"], standardization=False,
+                                               regParam=1.0 / max(n, 1), standardization=False,
                                                maxIter=1000)])
     model = pipe.fit(balanced)
     coef = classifier(model).coefficients.toArray().tolist()
@@ -275,60 +300,77 @@ def sample_params(space: dict, rng: random.Random) -> dict:
     return out
 
 
+METRIC_NAMES = ["roc_auc", "pr_auc", "logloss", "accuracy", "f1"]
+
+
 def cross_validate(data: DataFrame, specs: list[ModelSpec], fold_col: str = "fold",
                    model_dir: str | None = None, parallelism: int = 4) -> tuple[DataFrame, DataFrame, dict]:
     """Fit each model on all folds but one and report on the held-out fold.
 
-    ``data`` must carry ``fold`` (1..k) and be stored by the caller. Fits
-    of different folds are independent Spark jobs, submitted ``parallelism``
-    at a time. Returns (fold metrics, mean/deviation summary, fitted models
-    by (model, fold)); models are saved under ``model_dir`` when given.
+    ``data`` must carry ``fold`` (1..k) and be stored by the caller. All folds
+    of all boosted models are fitted side by side; linear fits are Spark jobs
+    of their own, submitted ``parallelism`` at a time. Returns (fold metrics,
+    mean/deviation summary, fitted models by (model, fold)); models are saved
+    under ``model_dir`` when given.
     """
     folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
-    tasks = [(spec, k) for spec in specs for k in folds]
+    linear = [(spec, k) for spec in specs if spec.kind == "logistic" for k in folds]
+    boosted = [spec for spec in specs if spec.kind != "logistic"]
 
     def run(task):
         spec, k = task
-        train = data.filter(F.col(fold_col) != k)
-        model = logistic_with_fallback(train)[0] if spec.kind == "logistic" else fit(spec, train)
-        if model_dir:
-            save_model(model, f"{model_dir}/{spec.name}/fold={k}")
-        row = evaluate(score(model, data.filter(F.col(fold_col) == k))).first().asDict()
-        return spec.name, k, model, row
+        model = logistic_with_fallback(data.filter(F.col(fold_col) != k))[0]
+        row = evaluate(score(model, data.filter(F.col(fold_col) == k))).first()
+        return spec.name, k, model, [row[m] for m in METRIC_NAMES]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(pool.map(run, tasks))
+        done = list(pool.map(run, linear))
     fitted = {(name, k): model for name, k, model, _ in done}
-    rows = [(name, int(k), *[row[m] for m in METRIC_NAMES]) for name, k, _, row in done]
     schema = "model string, fold int, " + ", ".join(f"{m} double" for m in METRIC_NAMES)
-    fold_metrics = _session().createDataFrame(rows, schema)
+    fold_metrics = _session().createDataFrame([(name, int(k), *row) for name, k, _, row in done], schema)
+    if boosted:
+        metrics, models = _fit_folds(boosted, data, fold_col, folds, FEATURES)
+        fold_metrics = fold_metrics.unionByName(metrics)
+        fitted |= models
+    for (name, k), model in fitted.items() if model_dir else ():
+        save_model(model, f"{model_dir}/{name}/fold={k}")
     return fold_metrics, M.cv_summary(fold_metrics), fitted
 
 
-METRIC_NAMES = ["roc_auc", "pr_auc", "logloss", "accuracy", "f1"]
-
-
-def tune(train: DataFrame, valid: DataFrame, kind: str, trials: int = 30, seed: int = 42,
-         base: dict | None = None, parallelism: int = 4) -> tuple[DataFrame, dict]:
-    """Seeded random search maximising ROC AUC on the validation rows.
+def tune(data: DataFrame, kind: str, trials: int = 30, seed: int = 42, base: dict | None = None,
+         store: str | None = None, wave: int | None = None) -> tuple[DataFrame, dict]:
+    """Seeded random search for the highest ROC AUC on the rows whose ``split`` is 'valid'.
 
-    Parameter sets are drawn up front from one seeded generator, so the
-    search is repeatable; trials run ``parallelism`` at a time. Returns a
-    trials table (trial, params JSON, roc_auc) and the best parameters
-    (the earliest trial wins ties).
+    Parameter sets are drawn up front from one seeded generator, so the search
+    is repeatable. Trials are fitted side by side, ``wave`` at a time, and each
+    wave is stored under ``store``: a search that was stopped goes on with the
+    trials it lacks. Returns a trials table (trial, params JSON, roc_auc,
+    model) and the best parameters (the earliest trial wins ties).
     """
     space = DEPTH_SPACE if kind == "boosted_depth" else LEAVES_SPACE
     rng = random.Random(seed)
     draws = [{**sample_params(space, rng), **(base or {})} for _ in range(trials)]
-
-    def run(t):
-        model = fit(ModelSpec(kind, draws[t], seed), train)
-        return t, evaluate(score(model, valid)).first()["roc_auc"]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = sorted(pool.map(run, range(trials)))
-    rows = [(t, json.dumps(draws[t], sort_keys=True), auc) for t, auc in results]
-    scored = [(auc, -t) for t, auc in results if auc is not None]
-    best = draws[-max(scored)[1]] if scored else {}
-    table = train.sparkSession.createDataFrame(rows, "trial int, params string, roc_auc double")
-    return table.withColumn("model", F.lit(kind)), best
+    asked = [json.dumps(d, sort_keys=True) for d in draws]
+    spark = data.sparkSession
+    schema = "trial int, params string, roc_auc double"
+    known = {}
+    if store and path_exists(spark, store):
+        known = {(r.trial, r.params): r.roc_auc for r in spark.read.schema(schema).parquet(f"{store}/*").collect()}
+    results = {t: known[t, asked[t]] for t in range(trials) if (t, asked[t]) in known}
+    left = [t for t in range(trials) if t not in results]
+    if left:
+        rows = cut_lineage(data.select(*FEATURES, LABEL, "split"))
+        cells = spark.sparkContext.broadcast(B.count_cells(rows, FEATURES, LABEL, "split"))
+    wave = wave or max(1, spark.sparkContext.defaultParallelism)
+    for start in range(0, len(left), wave):
+        batch = left[start:start + wave]
+        fits = B.fit_forests(spark, cells, [("valid", _tree_params(ModelSpec(kind, draws[t])), seed) for t in batch], keep_trees=False)
+        found = M.metrics_by(fits.select("fit", F.explode("held").alias("h")).select("fit", "h.*"), ["fit"]).collect()
+        scores = {batch[r.fit]: r.roc_auc for r in found}
+        results |= {t: scores.get(t) for t in batch}
+        if store:
+            spark.createDataFrame([(t, asked[t], results[t]) for t in batch], schema).coalesce(1).write.mode("overwrite").parquet(
+                f"{store}/from={batch[0]}")
+    best = max((t for t in results if results[t] is not None), key=lambda t: (results[t], -t), default=None)
+    table = spark.createDataFrame([(t, asked[t], results[t]) for t in sorted(results)], schema)
+    return table.withColumn("model", F.lit(kind)), draws[best] if best is not None else {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.pay import (DAYS_PER_MONTH, PAY_UNIT_WON, annual_insurance, gross_for_net_monthly,
@@ -40,3 +40,23 @@ def monthly_pay(postings: DataFrame) -> DataFrame:
            .when(t == 7, cols["pay_day"].cast("double") * DAYS_PER_MONTH)
            .otherwise(cols["pay_month"].cast("double")))
     return postings.select("board_idx", pay.alias("pay"))
+
+
+def pay_quantiles(rows: DataFrame, keys: list[str], amount: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``amount`` per group, linear between neighbours, with the number of ``postings``.
+
+    Amounts repeat a lot, so equal ones are counted before anything is sorted.
+    """
+    counts = rows.groupBy(*keys, amount).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumn("below", F.sum("n").over(group.orderBy(amount))).withColumn("total", F.sum("n").over(group))
+
+    def at(position):  # the amount with this 0-based position
+        return F.min(F.when(F.col("below") > position, F.col(amount)))
+
+    def quantile(q: float):
+        place = F.lit(q) * (F.col("total") - 1)
+        lower, upper, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        return lower + (upper - lower) * part
+
+    return ranked.groupBy(*keys).agg(F.sum("n").alias("postings"), *[quantile(q).alias(name) for name, q in quantiles.items()])

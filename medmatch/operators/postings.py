@@ -21,6 +21,9 @@ ONLINE_CHANNELS = ("MG", "CF", "FF")       # homepage, quick and form applicatio
 INCENTIVE_YES = "인센티브 있음"             # "has incentive"
 INCENTIVE_NO = "인센티브 없음"              # "no incentive"
 
+# An upper estimate of one employer's row: name, address and codes.
+COMPANY_ROW_BYTES = 1_000
+
 # Dictionary domain of each decoded posting/company column.
 DECODE_ROLES = [
     ("org_type", "RECRUIT_ORG_TYPE_ALL", "org_type_name"),
@@ -37,12 +40,13 @@ def _published(postings: DataFrame) -> DataFrame:
                            & flag_is("del_flag", "N"))
 
 
+def _inside(start: str, end: str) -> F.Column:
+    return (F.col("start_date") >= F.lit(start).cast("date")) & (F.col("end_date") <= F.lit(end).cast("date"))
+
+
 def active_postings(postings: DataFrame, start: str, end: str) -> DataFrame:
     """Approved, displayed, undeleted postings lying wholly inside [start, end]."""
-    return (_published(postings)
-            .filter((F.col("start_date") >= F.lit(start).cast("date"))
-                    & (F.col("end_date") <= F.lit(end).cast("date")))
-            .select("board_idx", "start_date", "end_date"))
+    return _published(postings).filter(_inside(start, end)).select("board_idx", "start_date", "end_date")
 
 
 def channel_list(apply_type) -> F.Column:
@@ -51,15 +55,25 @@ def channel_list(apply_type) -> F.Column:
                              F.lit(" "), F.lit("")), ",")
 
 
+def _online(postings: DataFrame) -> DataFrame:
+    """Published postings that accept at least one online channel (MG, CF or FF)."""
+    online = F.arrays_overlap(channel_list("apply_type"), F.array(*[F.lit(c) for c in ONLINE_CHANNELS]))
+    return _published(postings).filter(F.coalesce(online, F.lit(False)))
+
+
+def online_rows(postings: DataFrame, start: str, end: str) -> DataFrame:
+    """Active online postings with all their columns."""
+    return _online(postings).filter(_inside(start, end))
+
+
+def open_rows(postings: DataFrame, day: str) -> DataFrame:
+    """Online postings that take applications on ``day``, with all their columns."""
+    return _online(postings).filter(F.lit(day).cast("date").between(F.col("start_date"), F.col("end_date")))
+
+
 def online_postings(postings: DataFrame, start: str, end: str) -> DataFrame:
     """Active postings accepting at least one online channel (MG, CF or FF)."""
-    online = F.coalesce(
-        F.arrays_overlap(channel_list("apply_type"), F.array(*[F.lit(c) for c in ONLINE_CHANNELS])),
-        F.lit(False))
-    return (_published(postings)
-            .filter((F.col("start_date") >= F.lit(start).cast("date"))
-                    & (F.col("end_date") <= F.lit(end).cast("date")) & online)
-            .select("board_idx", "apply_type"))
+    return online_rows(postings, start, end).select("board_idx", "apply_type")
 
 
 def posting_channels(postings: DataFrame) -> DataFrame:
@@ -69,41 +83,55 @@ def posting_channels(postings: DataFrame) -> DataFrame:
         .select("board_idx", (F.col("pos") + 1).cast("int").alias("pos"), "apply_code")
 
 
+def specialty_names(posting_codes: DataFrame, code_dict: DataFrame) -> DataFrame:
+    """(board_idx, name) of every posting's known specialty codes."""
+    names = domain(code_names(code_dict), "SPC", "map_code", "name")
+    return (posting_codes.filter(F.col("map_type") == "SPC").join(names, "map_code")
+            .filter(F.col("name").isNotNull() & (F.col("name") != "")).select("board_idx", "name"))
+
+
+def _specialty_lists(names: DataFrame) -> DataFrame:
+    return names.groupBy("board_idx").agg(join_sorted_distinct(F.collect_set("name")).alias("specialties"))
+
+
 def posting_specialties(kept: DataFrame, posting_codes: DataFrame, code_dict: DataFrame) -> DataFrame:
     """Distinct specialty names of each kept posting's SPC codes, sorted, comma-space joined."""
-    names = domain(code_names(code_dict), "SPC", "map_code", "name")
-    rows = (posting_codes.filter(F.col("map_type") == "SPC")
-            .join(kept.select("board_idx"), "board_idx", "left_semi")
-            .join(names, "map_code")
-            .filter(F.col("name").isNotNull() & (F.col("name") != "")))
-    return (rows.groupBy("board_idx")
-            .agg(join_sorted_distinct(F.collect_set("name")).alias("specialties")))
+    codes = posting_codes.join(kept.select("board_idx"), "board_idx", "left_semi")
+    return _specialty_lists(specialty_names(codes, code_dict))
+
+
+def _method_lists(rows: DataFrame, code_dict: DataFrame) -> DataFrame:
+    names = domain(code_names(code_dict), "RECRUIT_APPLY_TYPE", "apply_code", "name")
+    named = posting_channels(rows).join(names, "apply_code").filter(F.col("name").isNotNull())
+    return named.groupBy("board_idx").agg(join_sorted_distinct(F.collect_set("name")).alias("apply_methods"))
 
 
 def posting_apply_methods(kept: DataFrame, postings: DataFrame, code_dict: DataFrame) -> DataFrame:
     """Distinct names of all listed channels of each kept posting, offline ones included."""
-    names = domain(code_names(code_dict), "RECRUIT_APPLY_TYPE", "apply_code", "name")
-    channels = posting_channels(postings.join(kept.select("board_idx"), "board_idx", "left_semi"))
-    rows = channels.join(names, "apply_code").filter(F.col("name").isNotNull())
-    return rows.groupBy("board_idx").agg(join_sorted_distinct(F.collect_set("name")).alias("apply_methods"))
+    return _method_lists(postings.join(kept.select("board_idx"), "board_idx", "left_semi"), code_dict)
 
 
-def decode_postings(kept: DataFrame, postings: DataFrame, companies: DataFrame,
-                    code_dict: DataFrame) -> DataFrame:
-    """Employer, organisation type, region, career, invite and reason names per kept posting."""
+def _with_decoded(rows: DataFrame, companies: DataFrame, code_dict: DataFrame) -> DataFrame:
+    """Add employer, region and the names of a posting's codes to posting rows."""
     names = code_names(code_dict)
-    company = companies.select(F.col("u_id").alias("c_u_id"), "org_name", "hos_addr", "org_type",
-                               "hop_loc_code", "hop_city_code")
-    df = (postings.join(kept.select("board_idx"), "board_idx", "left_semi")
-          .select("board_idx", "u_id", "career_type", "invite_type", "rec_reason")
-          .join(small_side(company), F.col("u_id") == F.col("c_u_id"), "left"))
+    company = companies.select(F.col("u_id").alias("c_u_id"), F.col("org_name").alias("organization_name"),
+                               F.col("hos_addr").alias("address"), "org_type", "hop_loc_code", "hop_city_code")
+    df = rows.join(small_side(company, row_bytes=COMPANY_ROW_BYTES), F.col("u_id") == F.col("c_u_id"), "left")
     for source, kbn, alias in DECODE_ROLES:
         df = df.join(domain(names, kbn, source, alias), source, "left")
     region = F.coalesce(F.concat(F.col("zone_name"), F.lit(" "), F.col("city_name")),
                         F.col("zone_name"), F.col("city_name"))
-    return df.select("board_idx", F.col("org_name").alias("organization_name"),
-                     F.col("hos_addr").alias("address"), "org_type_name", region.alias("region"),
-                     "career_req_desc", "invite_type_desc", "reason_for_recruitment")
+    return df.withColumn("region", region)
+
+
+def decode_postings(kept: DataFrame, postings: DataFrame, companies: DataFrame,
+                    code_dict: DataFrame) -> DataFrame:
+    """Employer, organisation type, region, career, invite and reason names per kept posting."""
+    rows = (postings.join(kept.select("board_idx"), "board_idx", "left_semi")
+            .select("board_idx", "u_id", "career_type", "invite_type", "rec_reason"))
+    return _with_decoded(rows, companies, code_dict).select(
+        "board_idx", "organization_name", "address", "org_type_name", "region", "career_req_desc",
+        "invite_type_desc", "reason_for_recruitment")
 
 
 def pay_domain(pay_type) -> F.Column:
@@ -114,14 +142,29 @@ def pay_domain(pay_type) -> F.Column:
     return expr
 
 
-def pay_label_join(kept: DataFrame, postings: DataFrame, code_dict: DataFrame) -> DataFrame:
-    """Label of each kept posting's pay value in the domain its pay type selects."""
+def _with_pay_label(rows: DataFrame, code_dict: DataFrame) -> DataFrame:
     names = code_names(code_dict).select(F.col("kbn").alias("pay_kbn"), F.col("code").alias("pay_code"),
                                          F.col("code_name").alias("pay_view"))
-    df = (postings.join(kept.select("board_idx"), "board_idx", "left_semi")
-          .select("board_idx", pay_domain("pay_type").alias("pay_kbn"),
-                  F.col("pay").cast("string").alias("pay_code")))
-    return df.join(names, ["pay_kbn", "pay_code"], "left").select("board_idx", "pay_view")
+    keyed = rows.withColumn("pay_kbn", pay_domain("pay_type")).withColumn("pay_code", F.col("pay").cast("string"))
+    return keyed.join(names, ["pay_kbn", "pay_code"], "left")
+
+
+def pay_label_join(kept: DataFrame, postings: DataFrame, code_dict: DataFrame) -> DataFrame:
+    """Label of each kept posting's pay value in the domain its pay type selects."""
+    rows = postings.join(kept.select("board_idx"), "board_idx", "left_semi").select("board_idx", "pay_type", "pay")
+    return _with_pay_label(rows, code_dict).select("board_idx", "pay_view")
+
+
+def without_pay_label(rows: DataFrame, code_dict: DataFrame) -> DataFrame:
+    """Posting rows whose pay value is an amount, not a code for a label."""
+    return _with_pay_label(rows, code_dict).filter(F.col("pay_view").isNull())
+
+
+def with_zone(rows: DataFrame, companies: DataFrame, code_dict: DataFrame) -> DataFrame:
+    """Posting rows with the name of the employer's ``zone``, null when unknown."""
+    zones = companies.select("u_id", "hop_loc_code").join(
+        domain(code_names(code_dict), "ZON", "hop_loc_code", "zone"), "hop_loc_code", "left").select("u_id", "zone")
+    return rows.join(small_side(zones, row_bytes=COMPANY_ROW_BYTES), "u_id", "left")
 
 
 def posting_pay_columns(postings: DataFrame) -> DataFrame:
@@ -181,31 +224,19 @@ class MissingSpecialtiesError(ValueError):
     """Raised when extracted postings lack a specialty."""
 
 
-def assert_specialties(violations: DataFrame, sample: int = 10) -> None:
-    """Fail with the count and up to ``sample`` ids when any posting lacks a specialty."""
-    ids = [r.board_idx for r in violations.orderBy("board_idx").limit(sample).collect()]
-    if ids:
-        n = violations.count()
-        raise MissingSpecialtiesError(f"{n} postings have no specialty, e.g. {ids}")
+def job_features(rows: DataFrame, posting_codes: DataFrame, code_dict: DataFrame, companies: DataFrame,
+                 clean_content: bool = True) -> DataFrame:
+    """The raw posting table of ``rows``, the chosen postings with all their columns.
 
-
-def job_features(postings: DataFrame, posting_codes: DataFrame, code_dict: DataFrame,
-                 companies: DataFrame, start: str, end: str, clean_content: bool = True) -> DataFrame:
-    """The raw posting table for one window: active online postings, decoded."""
-    kept = online_postings(postings, start, end).select("board_idx")
-    kept_rows = postings.join(kept, "board_idx", "left_semi")
-    pay = pay_columns("pay_type", "pay")
+    Everything but the two lists is added to the posting's own row, so that
+    the postings are read once for it and once, in two columns, for the channels.
+    """
     content = one_line(html_to_text("content")) if clean_content else F.coalesce("content", F.lit(""))
-    base = kept_rows.select(
-        "board_idx", *[c.alias(n) for n, c in pay.items()],
-        incentive_status("incentive_flag").alias("incentive_status"),
-        "start_date", "end_date", "expire_date", "title", content.alias("content"))
-    df = (base
-          .join(posting_specialties(kept, posting_codes, code_dict), "board_idx", "left")
-          .join(posting_apply_methods(kept, postings, code_dict), "board_idx", "left")
-          .join(pay_label_join(kept, postings, code_dict), "board_idx", "left")
-          .join(decode_postings(kept, postings, companies, code_dict), "board_idx", "left"))
-    return df.select(*JOB_FEATURE_COLUMNS)
+    decoded = _with_decoded(_with_pay_label(rows, code_dict), companies, code_dict)
+    df = decoded.withColumns({**pay_columns("pay_type", "pay"), "incentive_status": incentive_status("incentive_flag"),
+                              "content": content})
+    return (df.join(_specialty_lists(specialty_names(posting_codes, code_dict)), "board_idx", "left")
+            .join(_method_lists(rows, code_dict), "board_idx", "left").select(*JOB_FEATURE_COLUMNS))
 
 
 JOB_FEATURE_COLUMNS = [

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT, PipelineConfig
 from ..operators import postings as P
 from ..operators import users as U
+from ..functions.common import strip_ws
+from ..session import cut_lineage
 from ..sources.io import conform_table, csv_scan
 from ..sources.tables import Sources
 
@@ -28,12 +31,14 @@ def window_edges(src: Sources, cfg: PipelineConfig = DEFAULT) -> DataFrame:
 
 
 def raw_postings(src: Sources, cfg: PipelineConfig = DEFAULT, clean_content: bool = True) -> DataFrame:
-    return P.job_features(src.postings, src.posting_codes, src.code_dict, src.companies,
-                          cfg.window_start, cfg.window_end, clean_content)
+    """The window's active online postings, decoded."""
+    return P.job_features(P.online_rows(src.postings, cfg.window_start, cfg.window_end), src.posting_codes,
+                          src.code_dict, src.companies, clean_content)
 
 
 def raw_users(src: Sources, cfg: PipelineConfig = DEFAULT) -> DataFrame:
-    return U.user_features(window_edges(src, cfg), src.resumes, src.resume_careers, src.resume_codes,
+    """The window's applicants; their applications are found once and stored, as every part of the table needs them."""
+    return U.user_features(cut_lineage(window_edges(src, cfg)), src.resumes, src.resume_careers, src.resume_codes,
                            src.preferences, src.user_details, src.user_specialties, src.code_dict,
                            cfg.as_of)
 
@@ -44,24 +49,26 @@ def window_label(cfg: PipelineConfig) -> str:
 
 def write_raw_postings(src: Sources, out: str, cfg: PipelineConfig = DEFAULT,
                        strict: bool = True) -> DataFrame:
-    """Validate and write the raw posting table under ``out/window=<start>_<end>``.
+    """Write the raw posting table as ``out/window=<start>_<end>`` and check it on the way.
 
-    With ``strict`` the run fails, before anything is written, when a kept
-    posting has no specialty; the error gives the count and up to 10 ids.
+    Postings without a specialty are counted while the table is written, so
+    the check takes no pass of its own. With ``strict`` the run then fails with
+    their number and up to 10 ids; the table of an earlier run stays in place,
+    as a new one only replaces it after the check.
     """
-    kept = P.online_postings(src.postings, cfg.window_start, cfg.window_end)
-    spec = P.posting_specialties(kept, src.posting_codes, src.code_dict)
-    violations = P.required_value_check(kept, spec)
-    if strict:
-        P.assert_specialties(violations)
-    else:
-        n = violations.count()
-        if n:
-            log.warning("%d postings have no specialty", n)
-    table = raw_postings(src, cfg)
+    found = Observation("specialties")
+    lacking = F.coalesce(strip_ws("specialties") == "", F.lit(True))
+    table = raw_postings(src, cfg).observe(found, F.count_if(lacking).alias("n"))
+    draft = cut_lineage(table)
+    if found.get["n"]:
+        ids = [r.board_idx for r in draft.filter(lacking).orderBy("board_idx").limit(10).collect()]
+        message = f"{found.get['n']} postings have no specialty, e.g. {ids}"
+        if strict:
+            raise P.MissingSpecialtiesError(message)
+        log.warning(message)
     path = f"{out.rstrip('/')}/window={window_label(cfg)}"
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.parquet(path)
+    draft.write.mode("overwrite").parquet(path)
+    return draft.sparkSession.read.parquet(path)
 
 
 def write_raw_users(src: Sources, out: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:

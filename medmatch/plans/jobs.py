@@ -144,6 +144,19 @@ def monthly_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- applicants -------------------------------------------------------------
 
+def pay_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Going rate: quartiles of monthly pay by specialty and zone over the window's postings.
+
+    A pay value that stands for a label, such as 'to be agreed', is no amount.
+    """
+    src = Sources(spark, folder)
+    rows = P.online_rows(src.postings, C.window_start, C.window_end)
+    paid = (P.with_zone(P.without_pay_label(rows, src.code_dict), src.companies, src.code_dict)
+            .select("board_idx", "zone").join(Y.monthly_pay(rows), "board_idx").filter(F.col("pay").isNotNull()))
+    offers = paid.join(P.specialty_names(src.posting_codes, src.code_dict).distinct(), "board_idx").withColumnRenamed("name", "specialty")
+    return Y.pay_quantiles(offers, ["specialty", "zone"], "pay", {"pay_p25": 0.25, "pay_median": 0.5, "pay_p75": 0.75})
+
+
 def posting_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct applicant–posting edges of the window."""
     return window_edges(Sources(spark, folder))

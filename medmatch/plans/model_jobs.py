@@ -1,64 +1,34 @@
-"""Model, report and storage queries over the stand-in pair table.
-
-The pair table comes from the enrichment stand-ins (see ``enrich``); it is
-built once per source folder and stored as a stage table in the shared
-folder, the way the pipeline hands stages over. The two boosted models
-are fitted once per source folder at their full sizes (600 and 1,000
-trees) on the holdout's train part and stored there too; the training,
-scoring, importance, attribution and holdout queries share them. Queries
-that fit many models use the full sizes too.
+"""Runnable model, report and storage jobs over a folder's labelled pairs.
+
+The pair table of a window is built once per state of the folder's tables and
+kept in the shared folder; so are the two boosted models, fitted on the
+holdout's train part. The training, scoring, importance, attribution and
+holdout jobs share them. All fits have their full sizes (600 and 1,000 trees).
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medmatch.config import DEFAULT, TEST_WINDOW, PipelineConfig
-from medmatch.operators import explain as X
-from medmatch.operators import models as MD
-from medmatch.operators import sampling as S
-from medmatch.operators import users as U
-from medmatch.plans import extract, training, views
-from medmatch.session import scratch_path, shared_dir
-from medmatch.sources import io
-from medmatch.sources.tables import Sources
-
-from . import enrich as CE
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _stage_path(spark: SparkSession, folder: str, name: str) -> str:
-    stamp = ""
-    for t in sorted(os.listdir(folder)) if os.path.isdir(folder) else []:
-        stamp += f"{t}:{os.path.getmtime(os.path.join(folder, t))};"
-    key = hashlib.sha1(f"{os.path.abspath(folder)}|{stamp}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/stages/{key}/{name}"
-
+from ..config import DEFAULT, FEATURES, TEST_WINDOW, PipelineConfig
+from ..operators import drift
+from ..operators import explain as X
+from ..operators import models as MD
+from ..operators import postings as P
+from ..operators import sampling as S
+from ..operators import shortlist
+from ..operators import users as U
+from ..session import cut_lineage, scratch_path, stage, stage_root
+from ..sources import io
+from ..sources.tables import Sources
+from . import enrichment, training, views
 
-def _stage(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    path = _stage_path(spark, folder, name)
-    if not os.path.exists(os.path.join(path.replace("file://", ""), "_SUCCESS")):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
-
-def stage_pairs(spark, folder, cfg: PipelineConfig = DEFAULT) -> DataFrame:
-    def build():
-        src = Sources(spark, folder)
-        gaz = CE.gazetteer(spark, folder)
-        cache = scratch_path(spark, "geocode-cache")
-        users = views.user_view(extract.raw_users(src, cfg), gaz, CE.street_cleaner, "hashing", cache)
-        jobs = views.job_view(extract.raw_postings(src, cfg), gaz, CE.street_cleaner, "hashing", cache)
-        return views.training_pairs(users, jobs, cfg)
-    label = f"pairs_{cfg.window_start}_{cfg.window_end}"
-    return _stage(spark, folder, label, build)
+def stage_pairs(spark: SparkSession, folder: str, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """The labelled pairs of one window, built once."""
+    return stage(spark, folder, f"pairs_{cfg.window_start}_{cfg.window_end}",
+                 lambda: enrichment.training_pairs_of(Sources(spark, folder), cfg))
 
 
 def _rows(spark, folder, cfg=DEFAULT):
@@ -76,11 +46,12 @@ LOGISTIC = MD.ModelSpec("logistic")
 
 
 def _model_path(spark, folder, spec) -> str:
-    """A model fitted on the holdout's train part, stored once per source folder."""
-    path = _stage_path(spark, folder, f"model_{spec.name}")
-    if not os.path.exists(path.replace("file://", "") + "_features"):
+    """A model fitted on the holdout's train part; both boosted models are fitted and stored once per source folder."""
+    path = stage_root(spark, folder, f"model_{spec.name}")
+    if not MD.is_saved(path):
         train, _ = _split(spark, folder)
-        MD.save_model(MD.fit(spec, train), path)
+        for name, model in MD.fit_all([DEPTH, LEAVES], train).items():
+            MD.save_model(model, stage_root(spark, folder, f"model_{name}"))
     return path
 
 
@@ -117,7 +88,8 @@ def logistic_balanced(spark, folder):
 
 
 def cross_validate(spark, folder):
-    _, fold_metrics, _, _ = training.cross_validation(_rows(spark, folder), [DEPTH, LEAVES, LOGISTIC])
+    _, fold_metrics, _, _ = training.cross_validation(_rows(spark, folder), [DEPTH, LEAVES, LOGISTIC],
+                                                      model_dir=scratch_path(spark, "fold-models"))
     return fold_metrics
 
 
@@ -127,7 +99,8 @@ def cv_summary(spark, folder):
 
 
 def tune_models(spark, folder):
-    table, _ = training.tune_models(_rows(spark, folder), ["boosted_depth", "boosted_leaves"], trials=30)
+    table, _ = training.tune_models(_rows(spark, folder), ["boosted_depth", "boosted_leaves"], trials=30,
+                                    store=stage_root(spark, folder, "search"))
     return table
 
 
@@ -141,14 +114,12 @@ def top_features(spark, folder):
 
 def holdout_report(spark, folder):
     fitted = {s.name: _fitted(spark, folder, s) for s in (DEPTH, LEAVES)}
-    return training.holdout_report(_rows(spark, folder), [DEPTH, LEAVES, LOGISTIC],
-                                   fitted=fitted)["metrics"]
+    return training.report_rows(training.holdout_report(_rows(spark, folder), [DEPTH, LEAVES, LOGISTIC], fitted=fitted))
 
 
 def _attributions(spark, folder):
     rows = _rows(spark, folder)
-    model = MD.classifier(_fitted(spark, folder, DEPTH))
-    return X.attribution_values(rows, model, ["u_id", "board_idx"])
+    return X.attribution_values(rows, _fitted(spark, folder, DEPTH), ["u_id", "board_idx"])
 
 
 def attribution_values(spark, folder):
@@ -178,6 +149,27 @@ def threshold_pivot(spark, folder):
     return training.threshold_pivot(_backtest(spark, folder)["reports"])
 
 
+def feature_drift(spark, folder):
+    """How the features of real applications moved between the training year and the test month."""
+    train, test = (stage_pairs(spark, folder, cfg).filter(F.col("applied") == 1) for cfg in (DEFAULT, TEST_CFG))
+    return drift.feature_drift(train, test, FEATURES)
+
+
+SHORTLIST_DAY = "2025-09-01"
+
+
+def posting_shortlist(spark, folder):
+    """For every posting open on the first day after training, the 20 matching doctors most likely to apply."""
+    src = Sources(spark, folder)
+    opened = P.job_features(P.open_rows(src.postings, SHORTLIST_DAY), src.posting_codes, src.code_dict, src.companies)
+    jobs = views.job_side(views.job_view(opened, src.gazetteer, enrichment.rewrites(src)))
+    users = views.user_side(stage(spark, folder, "user_view", lambda: enrichment.user_view_of(src)))
+    applied = src.applications.filter(F.col("apply_ts") < F.lit(SHORTLIST_DAY).cast("timestamp")).select("u_id", "board_idx").distinct()
+    model = _fitted(spark, folder, DEPTH)
+    pairs = shortlist.specialty_candidates(users, jobs, applied)
+    return cut_lineage(shortlist.best_candidates(pairs, views.pair_features(), lambda rows: MD.score(model, rows)))
+
+
 def latest_snapshot(spark, folder):
     root = scratch_path(spark, "pair-snapshots")
     pairs = stage_pairs(spark, folder)
@@ -194,6 +186,7 @@ def report_store(spark, folder):
         io.write_report(training.threshold_reports(scored, [t], 0.5).filter(F.col("label") != "thr_calib")
                         .drop("label"), f"{root}/thr_{t}")
     io.write_report(training.threshold_reports(scored, [], 0.45).drop("label"), f"{root}/thr_calib")
+    io.write_report(training.split_sizes(_rows(spark, folder)), f"{root}/split_sizes")
     return io.scan_reports(spark, f"{root}/thr_*")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,16 @@ def model_rows(pairs: DataFrame) -> DataFrame:
     return MD.training_rows(renamed)
 
 
+def split_sizes(rows: DataFrame, cfg: PipelineConfig = DEFAULT) -> DataFrame:
+    """Rows of each label in the train and the validation part."""
+    return S.stratified_holdout(rows, "applied", cfg.holdout_fraction, cfg.seed).groupBy("split", "applied").count()
+
+
 def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConfig = DEFAULT,
                    model_dir: str | None = None, fitted: dict | None = None) -> dict[str, DataFrame]:
     """Split 80/20 by label, fit each model on the train part and report on the rest.
 
-    ``fitted`` may map model names to pipelines already fitted on this
+    ``fitted`` may map model names to models already fitted on this
     split's train part (the split is repeatable: same rows, fraction and
     seed), so a long boosted fit is not repeated.
 
@@ -35,13 +42,17 @@ def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConf
     train = split.filter(F.col("split") == "train")
     valid = split.filter(F.col("split") == "valid")
     metrics, rocs, prs, tops = [], [], [], []
+    fitted = dict(fitted or {})
+    missing = [spec for spec in specs if spec.kind != "logistic" and spec.name not in fitted]
+    if missing:
+        fitted |= MD.fit_all(missing, train)
     for spec in specs:
         if spec.kind == "logistic":
             model, coef = MD.logistic_with_fallback(train)
             tops.append(coef.select(F.lit(spec.name).alias("model"), "feature",
                                     F.col("beta").alias("value"), "p_value"))
         else:
-            model = (fitted or {}).get(spec.name) or MD.fit(spec, train)
+            model = fitted[spec.name]
             tops.append(MD.top_features(model).select(F.lit(spec.name).alias("model"), "feature",
                                                       F.col("importance").alias("value"),
                                                       F.lit(None).cast("double").alias("p_value")))
@@ -63,6 +74,28 @@ def holdout_report(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConf
             "sizes": sizes}
 
 
+def report_rows(report: dict[str, DataFrame]) -> DataFrame:
+    """All parts of a holdout report in one long table: part, model, item, threshold, x and y.
+
+    ``metrics`` have their value in y, ``features`` their importance or
+    coefficient in y and its p-value in x, ``roc`` has fpr and tpr, ``pr``
+    recall and precision, and ``sizes`` the label and its number of rows.
+    """
+    none = F.lit(None)
+
+    def rows(part: str, name: str, model=F.col("model"), item=none, threshold=none, x=none, y=none) -> DataFrame:
+        return report[part].select(F.lit(name).alias("part"), F.lit(model).cast("string").alias("model"), item.cast("string").alias("item"),
+                                   threshold.cast("double").alias("threshold"), x.cast("double").alias("x"), y.cast("double").alias("y"))
+
+    names = [c for c in report["metrics"].columns if c != "model"]
+    report = {**report, "metrics": report["metrics"].unpivot("model", names, "item", "value")}
+    return (rows("metrics", "metrics", item=F.col("item"), y=F.col("value"))
+            .unionByName(rows("features", "features", item=F.col("feature"), x=F.col("p_value"), y=F.col("value")))
+            .unionByName(rows("roc", "roc", threshold=F.col("threshold"), x=F.col("fpr"), y=F.col("tpr")))
+            .unionByName(rows("pr", "pr", threshold=F.col("threshold"), x=F.col("recall"), y=F.col("precision")))
+            .unionByName(rows("sizes", "sizes", model=none, item=F.col("split"), x=F.col("applied"), y=F.col("count"))))
+
+
 def cross_validation(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineConfig = DEFAULT,
                      by_user: bool = False, model_dir: str | None = None):
     """Five-fold cross-validation (label-stratified, or grouped by applicant).
@@ -77,20 +110,26 @@ def cross_validation(rows: DataFrame, specs: list[MD.ModelSpec], cfg: PipelineCo
 
 
 def tune_models(rows: DataFrame, kinds: list[str], trials: int = 30, cfg: PipelineConfig = DEFAULT,
-                fixed: dict | None = None) -> tuple[DataFrame, dict]:
-    """Random search per model on the holdout split; returns the trials table and the winners."""
+                fixed: dict | None = None, store: str | None = None) -> tuple[DataFrame, dict[str, MD.BoostedModel]]:
+    """Random search per model on the holdout split; each winner is fitted again and returned.
+
+    Returns the trials, the winners marked, and the winning models by kind.
+    With ``store`` a stopped search goes on where it was, and the winners are
+    saved under ``store/<kind>/winner``.
+    """
     split = cut_lineage(S.stratified_holdout(rows, "applied", cfg.holdout_fraction, cfg.seed))
-    train = split.filter(F.col("split") == "train")
-    valid = split.filter(F.col("split") == "valid")
-    tables, best = [], {}
+    tables, winners = [], {}
     for kind in kinds:
-        table, params = MD.tune(train, valid, kind, trials, cfg.seed, fixed)
-        tables.append(table)
-        best[kind] = params
+        table, params = MD.tune(split, kind, trials, cfg.seed, fixed, f"{store}/{kind}/trials" if store else None)
+        chosen = F.col("params") == json.dumps(params, sort_keys=True)
+        tables.append(table.withColumn("winner", chosen))
+        winners[kind] = MD.fit(MD.ModelSpec(kind, params, cfg.seed), split.filter(F.col("split") == "train"))
+        if store:
+            MD.save_model(winners[kind], f"{store}/{kind}/winner")
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
-    return out, best
+    return out, winners
 
 
 def threshold_reports(scored: DataFrame, thresholds: list[float], calibrated: float) -> DataFrame:

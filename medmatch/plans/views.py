@@ -111,33 +111,48 @@ def eligible_users(users: DataFrame) -> DataFrame:
                         & F.col("office_lat").isNotNull() & F.col("office_lon").isNotNull())
 
 
+def user_side(users: DataFrame) -> DataFrame:
+    """What pairs need of an applicant; the vector is scaled once per applicant, not per pair."""
+    return users.select("u_id", fold_specialty(F.trim("specialty")).alias("spec"), "career_years", "home_lat", "home_lon",
+                        "office_lat", "office_lon", unit_vector("embedding").alias("user_vec"))
+
+
+def job_side(jobs: DataFrame) -> DataFrame:
+    """What pairs need of a posting."""
+    return jobs.select("board_idx", specialty_set("specialties").alias("spec_set"), "pay", "org_lat", "org_lon",
+                       unit_vector("embedding").alias("job_vec"), "job_min_career_years", "job_max_career_years",
+                       "job_is_career_irrelevant")
+
+
+def pair_features() -> dict[str, F.Column]:
+    """The seven model features over a row with an applicant's and a posting's side."""
+    fit = career_fit("career_years", "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant")
+    return {"spec_match": F.array_contains("spec_set", F.col("spec")).cast("int"),
+            "distance_home": whole_km("home_lat", "home_lon", "org_lat", "org_lon"),
+            "distance_office": whole_km("office_lat", "office_lon", "org_lat", "org_lon"),
+            "career_match": fit["career_match"], "career_gap": fit["career_gap"],
+            "is_career_irrelevant": fit["is_career_irrelevant"], "similarity": dot("user_vec", "job_vec")}
+
+
+def small_jobs(jobs: DataFrame) -> DataFrame:
+    """Posting sides, broadcast when few enough for their vectors' length."""
+    length = jobs.agg(F.max(F.size("job_vec"))).first()[0] or 0
+    return small_side(jobs, row_bytes=8 * max(length, 0) + 256)
+
+
 def training_pairs(users: DataFrame, jobs: DataFrame, cfg: PipelineConfig = DEFAULT) -> DataFrame:
     """Labelled applicant–posting pairs with the seven model features.
 
     Positives are each eligible user's applications to eligible postings;
     negatives are sampled from all eligible postings (ratio and seed from
-    ``cfg``). Vectors are normalised once per entity before the pair joins.
+    ``cfg``).
     """
-    jobs_ok = (eligible_jobs(jobs).select(
-        "board_idx", "spec_set", "pay", "org_lat", "org_lon", unit_vector("embedding").alias("job_vec"),
-        "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant"))
-    users_ok = eligible_users(users).select(
-        "u_id", fold_specialty(F.trim("specialty")).alias("spec"), "career_years", "home_lat", "home_lon",
-        "office_lat", "office_lon", unit_vector("embedding").alias("user_vec"), "board_idx")
+    jobs_ok, users_ok = job_side(eligible_jobs(jobs)), eligible_users(users)
     edges = (application_edges(users_ok.select("u_id", "board_idx"))
              .join(jobs_ok.select("board_idx"), "board_idx", "left_semi"))
     pairs = labelled_pairs(edges, jobs_ok.select("board_idx"), cfg.negative_ratio, cfg.seed)
-    dim = jobs_ok.agg(F.max(F.size("job_vec"))).first()[0] or 0
-    df = (pairs.join(users_ok.drop("board_idx"), "u_id")
-          .join(small_side(jobs_ok, row_bytes=8 * max(dim, 0) + 256), "board_idx"))
-    fit = career_fit("career_years", "job_min_career_years", "job_max_career_years", "job_is_career_irrelevant")
-    feats = df.select(
-        F.col("u_id").alias("doctor_id"), F.col("board_idx").alias("board_id"),
-        F.array_contains("spec_set", F.col("spec")).cast("int").alias("spec_match"),
-        whole_km("home_lat", "home_lon", "org_lat", "org_lon").alias("distance_home"),
-        whole_km("office_lat", "office_lon", "org_lat", "org_lon").alias("distance_office"),
-        F.col("career_years").cast("int").alias("career_years"), F.col("pay").cast("double").alias("pay"),
-        fit["career_match"].alias("career_match"), fit["career_gap"].alias("career_gap"),
-        fit["is_career_irrelevant"].alias("is_career_irrelevant"),
-        dot("user_vec", "job_vec").alias("similarity"), F.col("applied").cast("int").alias("applied"))
+    df = pairs.join(user_side(users_ok), "u_id").join(small_jobs(jobs_ok), "board_idx")
+    feats = df.select(F.col("u_id").alias("doctor_id"), F.col("board_idx").alias("board_id"),
+                      F.col("career_years").cast("int").alias("career_years"), F.col("pay").cast("double").alias("pay"),
+                      F.col("applied").cast("int").alias("applied"), *[c.alias(n) for n, c in pair_features().items()])
     return dense_row_index(feats, ["doctor_id", "board_id"]).select(*PAIR_COLUMNS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,9 +77,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that Spark reads ``path`` from; a failing storage raises."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", ""))
+def stored_parts(spark: SparkSession, root: str) -> list[str]:
+    """The whole tables stored under ``root`` by ``store_part``, oldest first; one whose writer died is left out."""
+    if not path_exists(spark, root):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return [f"{root}/{name}" for name in sorted(names) if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
+def store_part(df: DataFrame, root: str) -> str:
+    """Store ``df`` as a further table under ``root``; nothing stored before is touched."""
+    path = f"{root}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def stage_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Where results that follow from a folder's present tables are kept; changed tables give another place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in system.listStatus(path))
+    key = hashlib.sha1("|".join([str(system.makeQualified(path)), *tables]).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stages/{key}/{name}"
+
+
+def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A result of a folder's tables, built once and then read from the shared folder."""
+    root = stage_root(spark, folder, name)
+    return spark.read.parquet((stored_parts(spark, root) or [store_part(build(), root)])[0])

@@ -40,6 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("city_code", S), ("org_code", S)),
     "user_details": _schema(("u_id", S), ("u_home_addr", S), ("u_office_addr", S)),
     "user_specialties": _schema(("u_id", S), ("major_specialty", S), ("detail_specialty", S)),
+    "gazetteer": _schema(("address", S), ("lat", T.DoubleType()), ("lon", T.DoubleType())),
+    "address_rewrites": _schema(("raw_address", S), ("reply", S)),
 }
 
 TABLES = tuple(SCHEMAS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from medmatch.config import FEATURES
 from medmatch.operators import enrich as E
 from medmatch.operators import explain as X
+from medmatch.operators import metrics as M
 from medmatch.operators import models as MD
 from medmatch.plans import training
 from medmatch.session import scratch_path
@@ -62,10 +63,25 @@ def test_geocode_users_and_jobs(spark):
     assert pts["u2"].home_lat is None and pts["u2"].office_stage == "direct"
     jobs = spark.createDataFrame([(1, "부산 동구 나로 2", "부산"), (2, "x, y", "서울"), (3, None, None)],
                                  "board_idx long, address string, region string")
-    out, geo_log, clean_log = E.geocode_jobs(jobs, fake_geocoder, fake_cleaner)
+    cache = scratch_path(spark, "test-cache")
+    out, attempts, cleaning = E.geocode_jobs(jobs, fake_geocoder, fake_cleaner, cache)
     got = {r.board_idx: (r.geo_stage, r.org_lat) for r in out.collect()}
     assert got == {1: ("address", 35.1), 2: ("region", 37.56), 3: (None, None)}
-    assert geo_log.count() == 3 and clean_log.filter("board_idx = 2").count() == 1
+    assert sorted(tuple(r) for r in attempts.select("board_idx", "stage", "address", "status").collect()) == [
+        (1, "address", "부산 동구 나로 2", "ok"), (2, "address", "x, y", "empty"), (2, "region", "서울", "ok")]
+    assert [tuple(r) for r in cleaning.collect()] == [(2, "x, y", None)]
+    more = jobs.unionByName(spark.createDataFrame([(4, "서울 남구 가로 1, 3층", None)], jobs.schema))
+    _, attempts, _ = E.geocode_jobs(more, fake_geocoder, fake_cleaner, cache)
+    assert sorted(tuple(r) for r in attempts.select("board_idx", "stage", "address", "status").collect()) == [
+        (4, "address", "서울 남구 가로 1, 3층", "empty"), (4, "cleaned", "서울 남구 가로 1", "ok")]
+
+
+def test_answers_of_tables_prefer_usable_rows(spark):
+    places = spark.createDataFrame([("a 1", None, None), ("a 1", 37.0, 127.0), ("a 1", 36.0, 128.0)], "address string, lat double, lon double")
+    replies = spark.createDataFrame([("a 1, 2층", None), ("a 1, 2층", "''"), ("a 1, 2층", " 'a 1 2' ")], "raw string, cleaned string")
+    asked = spark.createDataFrame([("a 1",), ("a 1, 2층",)], "address string")
+    assert {r.address: (r.lat, r.status) for r in E.geocode_table(asked, places).collect()} == {"a 1": (36.0, "ok"), "a 1, 2층": (None, "empty")}
+    assert {r.raw: r.cleaned for r in E.clean_address_table(asked, replies).collect()} == {"a 1": None, "a 1, 2층": "a 1 2"}
 
 
 def test_cleaner_reply_validation(spark):
@@ -117,16 +133,14 @@ def test_boosted_model_recovers_signal_and_reloads(spark, planted):
 def test_every_pair_is_scored_without_a_label(spark, planted):
     path = scratch_path(spark, "test-model")
     MD.save_model(MD.fit(MD.ModelSpec("boosted_depth", {"trees": 3, "max_depth": 2}), planted), path)
-    assert MD.load_model(path)[0].stages[1].transform(planted.where("applied = 1")).first().weight == pytest.approx(
-        planted.where("applied = 0").count() / planted.where("applied = 1").count())
-    holes = planted.drop("applied").withColumn(FEATURES[1], F.when(F.col("id") % 2 == 0, F.col(FEATURES[1])))
+    holes = planted.drop("applied").withColumn(FEATURES[0], F.when(F.col("id") % 2 == 0, F.col(FEATURES[0])))
     scored = MD.score_pairs(path, holes)
     assert scored.count() == planted.count() and scored.where("score is null or isnan(score)").count() == 0
 
 
 def test_attributions_sum_to_log_odds(spark, planted):
     model = MD.fit(MD.ModelSpec("boosted_depth", {"trees": 8, "max_depth": 3}), planted)
-    att = X.attribution_values(planted, MD.classifier(model), ["id"])
+    att = X.attribution_values(planted, model, ["id"])
     j = att.join(MD.score(model, planted).select("id", "score"), "id")
     assert j.select(F.max(F.abs(F.col("shap_prob") - F.col("score")))).first()[0] < 1e-9
     summary = [r.feature for r in X.attribution_summary(att).collect()]
@@ -167,6 +181,89 @@ def test_cross_validation_reports_the_logistic_model(spark, planted):
     assert metrics.where("roc_auc > 0.7").count() == 2 and summary.count() > 0
 
 
+def test_grouped_metrics_equal_those_of_one_table(spark):
+    rng = np.random.default_rng(5)
+    rows = [(m, int(y), float(s)) for m in ("a", "b") for y, s in zip(rng.integers(0, 2, 200), rng.integers(0, 20, 200) / 20)]
+    rows += [("c", 1, 0.5), ("c", 1, 0.25)]
+    frame = spark.createDataFrame(rows, "model string, label int, score double")
+    counts = frame.groupBy("model", "score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    for found in M.metrics_by(counts, ["model"]).collect():
+        plain = M.binary_metrics(frame.where(F.col("model") == found.model).drop("model")).first()
+        assert [found[m] for m in MD.METRIC_NAMES] == pytest.approx([plain[m] for m in MD.METRIC_NAMES])
+
+
+def depths(forest):
+    reached = {}
+    for root in forest.roots:
+        stack = [(root, 0)]
+        while stack:
+            node, depth = stack.pop()
+            reached.setdefault(root, []).append(depth) if forest.feature[node] < 0 else stack.extend(
+                [(forest.left[node], depth + 1), (forest.right[node], depth + 1)])
+    return reached.values()
+
+
+def test_trees_keep_their_limit_of_depth_or_of_leaves(spark, planted):
+    specs = [MD.ModelSpec("boosted_depth", {"trees": 5, "max_depth": 4}),
+             MD.ModelSpec("boosted_leaves", {"trees": 5, "num_leaves": 20, "min_child_samples": 5})]
+    by_depth, by_leaves = MD.fit_all(specs, planted).values()
+    assert max(max(d) for d in depths(by_depth.forest)) == 4
+    assert max(len(d) for d in depths(by_leaves.forest)) == 20 and max(max(d) for d in depths(by_leaves.forest)) > 5
+
+
+def plain_first_split(x, y):
+    """Feature and value of the best first split by brute force over all values."""
+    weight = (y == 0).sum() / (y == 1).sum()
+    gradient, hessian = np.where(y == 1, -weight, 1) / 2, np.where(y == 1, weight, 1) / 4
+
+    def strength(part):
+        return gradient[part].sum() ** 2 / hessian[part].sum()
+
+    tries = [(strength(x[:, f] <= v) + strength(x[:, f] > v), f, v) for f in range(x.shape[1]) for v in sorted(set(x[:, f]))[:-1]]
+    return max(tries)[1:]
+
+
+def test_the_first_split_is_the_best_of_all(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 9, (300, len(FEATURES))).astype(float)
+    y = (x[:, 3] + rng.normal(scale=3, size=300) > 5).astype(int)
+    frame = spark.createDataFrame([(*map(float, r), int(v)) for r, v in zip(x, y)], ", ".join(f"{f} double" for f in FEATURES) + ", applied int")
+    forest = MD.fit(MD.ModelSpec("boosted_leaves", {"trees": 1, "num_leaves": 2, "colsample": 1.0, "min_child_samples": 1}), frame).forest
+    assert (forest.feature[0], forest.threshold[0]) == plain_first_split(x, y)
+
+
+def test_all_folds_are_validated_and_saved(spark, planted):
+    folded = planted.withColumn("fold", (F.col("id") % 3 + 1).cast("int"))
+    path = scratch_path(spark, "test-folds")
+    specs = [MD.ModelSpec("boosted_depth", {"trees": 10}), MD.ModelSpec("boosted_leaves", {"trees": 10})]
+    metrics, summary, fitted = MD.cross_validate(folded, specs, model_dir=path)
+    assert set(fitted) == {(s.name, k) for s in specs for k in (1, 2, 3)} and summary.count() == 10
+    for row in metrics.collect():
+        held = MD.score(MD.load_model(f"{path}/{row.model}/fold={row.fold}")[0], folded.where(F.col("fold") == row.fold))
+        assert MD.evaluate(held).first().roc_auc == pytest.approx(row.roc_auc) and row.roc_auc > 0.8
+
+
+def test_a_stopped_search_goes_on_and_its_winner_is_saved(spark, planted, monkeypatch):
+    rows = planted.withColumn("u_id", F.col("id").cast("string")).withColumn("board_idx", F.col("id"))
+    store, fitted, fit = scratch_path(spark, "test-search"), [], MD.B.fit_forests
+
+    def stops_after_one(spark, cells, fits, keep_trees=True):
+        if not keep_trees:
+            fitted.append(len(fits))
+            if len(fitted) == 2:
+                raise RuntimeError("stopped")
+        return fit(spark, cells, fits, keep_trees)
+
+    monkeypatch.setattr(MD.B, "fit_forests", stops_after_one)
+    with pytest.raises(RuntimeError):
+        training.tune_models(rows, ["boosted_depth"], 6, fixed={"trees": 5}, store=store)
+    trials, winners = training.tune_models(rows, ["boosted_depth"], 6, fixed={"trees": 5}, store=store)
+    assert fitted == [4, 2, 2]
+    best = trials.where("winner").first()
+    assert best.roc_auc == trials.agg(F.max("roc_auc")).first()[0] and trials.count() == 6
+    assert (MD.load_model(f"{store}/boosted_depth/winner")[0].forest.value == winners["boosted_depth"].forest.value).all()
+
+
 def test_snapshots_and_reports(spark):
     root = scratch_path(spark, "test-snap")
     with pytest.raises(io.NoSnapshotError):
