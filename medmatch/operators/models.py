@@ -165,7 +165,7 @@ def save_model(model: BoostedModel | PipelineModel, path: str, features: list[st
     spark = _session()
     if boosted:
         arrays = [values.tolist() for values in vars(model.forest).values()]
-        spark.createDataFrame([arrays], B.FOREST_SCHEMA).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([arrays], B.FOREST_SCHEMA, verifySchema=False).write.mode("overwrite").parquet(path)
     else:
         model.write().overwrite().save(path)
     about = {"kind": model.kind if boosted else "pipeline", "features": model.features if boosted else features or FEATURES}
