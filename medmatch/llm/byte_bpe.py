@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .corpus import read_table
+from .corpus import read_table, small_batches
 from .vocabulary import frequent, text_key, word_counts
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_MARKS = tuple(".,;:!?)'\"")
 COMMON_PIECES = 1 << 18
 # The Unicode white-space characters, as a character class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -70,7 +71,20 @@ class Tokenizer:
 
         # \s of the rank files' pattern means the Unicode white-space property.
         pattern = self.pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
-        return regex.compile(pattern.replace(r"\S", r"\P{White_Space}")).findall
+        findall = regex.compile(pattern.replace(r"\S", r"\P{White_Space}")).findall
+        if self.pattern != SPLIT_PATTERN:
+            return findall
+
+        def split(text: str) -> list[str]:
+            """Most words are letters behind a space, maybe with a mark at their end; they need no pattern."""
+            letters = text[1:] if text[:1] == " " else text
+            if letters.isalpha():
+                return [text]
+            if letters[-1:] in END_MARKS and letters[:-1].isalpha():
+                return [text[:-1], text[-1]]
+            return findall(text)
+
+        return split
 
     def encoder(self) -> Callable[[str], list[int]]:
         import tiktoken
@@ -102,31 +116,33 @@ class Outlines:
 
     def __init__(self, split: Callable[[str], list[str]], common: dict[str, int]) -> None:
         self.split, self.common = split, common
-        self.words: dict[str, bytes | tuple] = {}
-
-    def word(self, word: str) -> bytes | tuple:
-        numbers = [self.common.get(piece, piece) for piece in self.split(word)]
-        return tuple(numbers) if str in map(type, numbers) else struct.pack(f"<{len(numbers)}I", *numbers)
+        self.words: dict[str, bytes] = {}
+        self.mixed: dict[str, list] = {}  # words with a rare piece: numbers of common pieces, rare ones as text
 
-    def rare(self, words: set[str]) -> dict[str, int]:
-        """The rare pieces of a text's distinct words with their places, in the order of the pieces."""
+    def learn(self, words: set[str]) -> None:
         if len(self.words) > HELD_WORDS:
             self.words.clear()
+            self.mixed.clear()
         for word in words.difference(self.words):
-            self.words[word] = self.word(word)
-        mixed = [x for x in map(self.words.__getitem__, words) if type(x) is tuple]
-        return {piece: k for k, piece in enumerate(sorted({x for part in mixed for x in part if type(x) is str}))}
+            numbers = [self.common.get(piece, piece) for piece in self.split(word)]
+            if str in map(type, numbers):
+                self.mixed[word], self.words[word] = numbers, b""
+            else:
+                self.words[word] = struct.pack(f"<{len(numbers)}I", *numbers)
+
+    def rare(self, words: set[str]) -> tuple[dict[str, int], set[str]]:
+        """The rare pieces of a text's distinct words with their places, in the order of the pieces, and the words that hold them."""
+        self.learn(words)
+        mixed = self.mixed.keys() & words
+        return {piece: k for k, piece in enumerate(sorted({x for word in mixed for x in self.mixed[word] if type(x) is str}))}, mixed
 
     def of(self, text: str) -> bytes:
         """The packed numbers of a text."""
         found = cut_words(text)
-        places = self.rare(set(found))
-        parts = list(map(self.words.__getitem__, found))
-        if places:
-            for k, part in enumerate(parts):
-                if type(part) is tuple:
-                    parts[k] = struct.pack(f"<{len(part)}I", *[x if type(x) is int else COMMON_PIECES + places[x] for x in part])
-        return b"".join(parts)
+        places, mixed = self.rare(set(found))
+        own = {word: struct.pack(f"<{len(self.mixed[word])}I", *[x if type(x) is int else COMMON_PIECES + places[x] for x in self.mixed[word]])
+               for word in mixed}
+        return b"".join(map(own.get, found, map(self.words.__getitem__, found)))
 
 
 def pack(numbers: bytes, packer: zstandard.ZstdCompressor) -> bytes:
@@ -134,9 +150,9 @@ def pack(numbers: bytes, packer: zstandard.ZstdCompressor) -> bytes:
     return packer.compress(np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(-1, 4).T).tobytes())
 
 
-def unpack(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> list[int]:
+def unpack(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
     planes = np.frombuffer(unpacker.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()
+    return planes.T.copy("C").view("<u4").ravel()
 
 
 def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id") -> DataFrame:
@@ -145,11 +161,12 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     Null and empty texts have no ids. Equal texts share their lookups;
     repeated rows come back repeated.
     """
+    small_batches(documents.sparkSession)
     pieces = cut_lineage(piece_ids(documents, tokenizer))
     table = frequent(pieces, COMMON_PIECES).toPandas().sort_values(["n", "word"], ascending=[False, True])
     context = documents.sparkSession.sparkContext
     numbers = context.broadcast({word: k for k, word in enumerate(table["word"])})
-    ids_of = context.broadcast([bytes(x) for x in table["ids"]])
+    ids_of = context.broadcast([bytes(x) for x in table["ids"]] or [b""])
 
     def rare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outlines, seen = Outlines(tokenizer.splitter(), numbers.value), set()
@@ -160,7 +177,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
                 own = text_key(text)
                 if own not in seen:
                     seen.add(own)
-                    rare = outlines.rare(set(cut_words(text)))
+                    rare, _ = outlines.rare(set(cut_words(text)))
                     keys += [own] * len(rare)
                     places += rare.values()
                     words += rare
@@ -180,8 +197,15 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
         for batch in batches:
             filled = []
             for packed, rare in zip(batch["outline"], batch["rare"]):
-                own = {COMMON_PIECES + x["place"]: x["ids"] for x in rare.as_py() or ()}
-                filled.append(b"".join([common[k] if k < COMMON_PIECES else own[k] for k in unpack(packed.as_py(), unpacker)]))
+                numbers = unpack(packed.as_py(), unpacker)
+                rarely = np.nonzero(numbers >= COMMON_PIECES)[0].tolist()
+                places = (numbers[rarely] - COMMON_PIECES).tolist()
+                numbers[rarely] = 0
+                parts = list(map(common.__getitem__, numbers.tolist()))
+                own = {x["place"]: x["ids"] for x in rare.as_py() or ()}
+                for at, place in zip(rarely, places):
+                    parts[at] = own[place]
+                filled.append(b"".join(parts))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(filled, pa.binary())], ["key", "ids"])
 
     rare = (documents.where("text is not null").select("text")
@@ -200,7 +224,7 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer.token_bytes()
         for batch in batches:
-            texts = [b"".join([table[k] for k in np.frombuffer(x.as_py() or b"", "<u4").tolist()]) for x in batch["ids"]]
+            texts = [b"".join(map(table.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in batch["ids"]]
             kept = [c for c in batch.schema.names if c != "decoded"]
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [pa.array(texts, pa.binary())], [*kept, "decoded"])
 

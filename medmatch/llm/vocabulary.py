@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FREQUENT_LIMIT = 1 << 17
-HELD_WORDS = 400_000
+HELD_WORDS = 200_000
+BATCH_WORDS = 20_000
 
 
 def text_key(text: str) -> bytes:
@@ -37,16 +38,19 @@ def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str,
         held: Counter = Counter()
         cut = parts() if parts else None
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             counts = held
             if cut:
                 counts = Counter()
-                for word, n in held.items():
+                while held:
+                    word, n = held.popitem()
                     for part in cut(word):
                         counts[part] += n
             ordered = sorted(counts)  # neighbours share their beginnings, which packs well
-            return pa.RecordBatch.from_arrays([pa.array(ordered, arrow), pa.array([counts[x] for x in ordered], pa.int64())],
-                                              ["word", "n"])
+            for i in range(0, len(ordered), BATCH_WORDS):
+                some = ordered[i:i + BATCH_WORDS]
+                yield pa.RecordBatch.from_arrays([pa.array(some, arrow), pa.array([counts[x] for x in some], pa.int64())], ["word", "n"])
+            held.clear()
 
         for batch in batches:
             for text, weight in zip(batch["text"], batch["weight"]):
@@ -57,9 +61,8 @@ def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str,
                     for word in found:
                         held.setdefault(word, 0)
                 if len(held) > HELD_WORDS:
-                    yield flush()
-                    held.clear()
-        yield flush()
+                    yield from flush()
+        yield from flush()
 
     return (documents.where("text is not null").select("text", F.col("weight").cast("int").alias("weight"))
             .mapInArrow(count, f"word {kind}, n long").groupBy("word").agg(F.sum("n").alias("n")))
