@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medmatch.llm import byte_bpe, language_id, mixing, simhash_dedup, toxicity
-from medmatch.llm.corpus import read_table
+from medmatch.llm.corpus import read_table, small_batches
 from medmatch.session import cut_lineage
 
 
@@ -25,12 +25,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A text in a language that no label teaches is named after the nearest one and stays.
     """
+    small_batches(spark)
     profiles = language_id.language_profiles(docs)
     return _columns(language_id.identify(docs, profiles).where(F.col("lang_pred") != language_id.UNKNOWN), docs)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the lexicon learned from ``labels`` calls toxic."""
+    small_batches(spark)
     lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
     return _columns(toxicity.score_toxicity(docs, lexicon).where("predicted = 0"), docs)
 

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Spark deletes a query's shuffle files as soon as it has ended while this is on.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", app: str = "medmatch",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the pipeline's settings."""
@@ -72,9 +76,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     unless cached), the stored table survives lost executors, and the
     read-back plan starts from the table, with column pruning and statistics.
     """
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")  # nothing reads the shuffles of a stored result again
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
