@@ -117,14 +117,18 @@ class Outlines:
     def __init__(self, split: Callable[[str], list[str]], common: dict[str, int]) -> None:
         self.split, self.common = split, common
         self.words: dict[str, bytes] = {}
-        self.mixed: dict[str, list] = {}  # words with a rare piece: numbers of common pieces, rare ones as text
+        self.mixed: dict[str, tuple] = {}  # words with a rare piece: numbers of common pieces, rare ones as text
 
     def learn(self, words: set[str]) -> None:
         if len(self.words) > HELD_WORDS:
             self.words.clear()
             self.mixed.clear()
         for word in words.difference(self.words):
-            numbers = [self.common.get(piece, piece) for piece in self.split(word)]
+            whole = self.common.get(word)
+            if whole is not None:  # a piece is not split further
+                self.words[word] = whole.to_bytes(4, "little")
+                continue
+            numbers = tuple([self.common.get(piece, piece) for piece in self.split(word)])
             if str in map(type, numbers):
                 self.mixed[word], self.words[word] = numbers, b""
             else:
