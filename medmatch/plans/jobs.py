@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT as C
+from ..operators import audit
 from ..operators import pairs as R
 from ..operators import pay as Y
 from ..operators import postings as P
@@ -144,6 +145,11 @@ def monthly_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- applicants -------------------------------------------------------------
 
+def join_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each of the extracts' joins would lose."""
+    return audit.join_audit(Sources(spark, folder))
+
+
 def pay_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Going rate: quartiles of monthly pay by specialty and zone over the window's postings.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from medmatch.operators import audit as A
 from medmatch.operators import pairs as R
 from medmatch.operators import pay as Y
 from medmatch.operators import postings as P
@@ -24,6 +25,7 @@ def _cases(src):
     spec = P.posting_specialties(kept, src.posting_codes, src.code_dict)
     req = R.career_requirements(src.postings, src.code_dict)
     return {
+        "join_audit": (lambda: A.join_audit(src), A.JOIN_AUDIT_SQL),
         "active_postings": (lambda: P.active_postings(src.postings, *W), P.ACTIVE_POSTINGS_SQL),
         "online_postings": (lambda: kept, P.ONLINE_POSTINGS_SQL),
         "posting_channels": (lambda: P.posting_channels(src.postings), P.POSTING_CHANNELS_SQL),
@@ -75,7 +77,7 @@ NAMES = [
     "career_bands", "career_years", "resume_wishes", "preference_code_join", "matching_preferences",
     "applied_lists", "specialty_lookup", "user_specialty", "user_addresses", "application_edges",
     "dense_row_index", "unapplied_candidates", "career_requirements", "pair_career_fit", "specialty_match",
-    "distinct_worklist"]
+    "distinct_worklist", "join_audit"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
