@@ -166,7 +166,7 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, b
             for start in range(0, len(asked_ids), BATCH):
                 part = asked_raw[start:start + BATCH]
                 found, _ = beam_search(vectors, edges, unit(part), beam, entries)
-                for query, own, row in zip(asked_ids[start:], part, found[:, :4 * (neighbours + 1)]):
+                for query, own, row in zip(asked_ids[start:], part, found):
                     row = row[row >= 0]
                     scores = (raw[row] * own).sum(axis=1) / (norms[row] * np.linalg.norm(own))
                     best = sorted((-score, other) for score, node in zip(scores.tolist(), row.tolist())
