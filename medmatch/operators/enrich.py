@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.common import clean_str, collapse_ws
 from ..functions.geo import ROUTE_EARTH_RADIUS_KM, haversine_km
 from ..session import cut_lineage, store_part, stored_parts
+from .topics import TopicEmbedder
 
 OK, EMPTY, ERROR = "ok", "empty", "error"
 GEO_SCHEMA = "address string, lat double, lon double, status string"
@@ -258,8 +259,9 @@ def enrichment_coverage(view: DataFrame, name: str, address_col: str, lat_col: s
 def hashing_embed(texts: DataFrame, dim: int = 64) -> DataFrame:
     """Lexical embedding in the JVM: hashed word counts, as array<double>.
 
-    An offline stand-in for a language-model embedding; downstream code
-    normalises vectors, so only their direction matters.
+    It needs no corpus to learn from; ``topics.learn_topics`` gives better
+    vectors where there is one. Downstream code normalises vectors, so only
+    their direction matters.
     """
     words = texts.select("text", F.split(collapse_ws(F.lower("text")), " ").alias("_w"))
     tf = HashingTF(inputCol="_w", outputCol="_v", numFeatures=dim)
@@ -290,11 +292,15 @@ def embed_table(df: DataFrame, key: str, text_col: str, embedder: Embedder | str
     """Embed a text column once per distinct text, in batches.
 
     A failed batch gives null vectors for its own rows only. Rows with null
-    or blank text get no vector.
+    or blank text get no vector. A learned model runs wherever the texts are;
+    calls to an outside service are spread over ``parallelism`` tasks and
+    their answers stored, so that none is asked for twice.
     """
     texts = df.select(clean_str(text_col).alias("text")).filter(F.col("text").isNotNull()).distinct()
     if embedder == "hashing":
         vecs = hashing_embed(texts, dim)
+    elif isinstance(embedder, TopicEmbedder):
+        vecs = texts.mapInPandas(_embed_batches(embedder, batch_size), "text string, vector array<double>")
     else:
         vecs = cut_lineage(texts.repartition(parallelism).mapInPandas(
             _embed_batches(embedder, batch_size), "text string, vector array<double>"))

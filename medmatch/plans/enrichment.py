@@ -13,7 +13,9 @@ from ..config import DEFAULT, PipelineConfig
 from ..operators import enrich as E
 from ..operators import pairs as R
 from ..operators import users as U
-from ..session import scratch_path
+from ..functions.text import html_to_text, one_line
+from ..operators.topics import TopicEmbedder, learn_topics
+from ..session import scratch_path, stage
 from ..sources.tables import Sources
 from . import extract, views
 
@@ -81,12 +83,26 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(E.enrichment_coverage(jobs, "job_employer", "address", "org_lat")))
 
 
+def posting_texts(src: Sources) -> DataFrame:
+    """Title and cleaned body of every posting."""
+    return views.job_embedding_text(src.postings.select("board_idx", "title", one_line(html_to_text("content")).alias("content")))
+
+
+def text_embedder(src: Sources) -> TopicEmbedder:
+    """The embedder learned from all postings and default résumés; one model for every window, so that vectors compare."""
+    def learn() -> DataFrame:
+        resumes = U.resume_text(src.resumes).select(F.col("resume_text").alias("text"))
+        return learn_topics(posting_texts(src).select("text").unionByName(resumes)).table(src.spark)
+
+    return TopicEmbedder.of_table(stage(src.spark, src.folder, "text_embedder", learn))
+
+
 def user_view_of(src: Sources, cfg: PipelineConfig = DEFAULT) -> DataFrame:
-    return views.user_view(extract.raw_users(src, cfg), src.gazetteer, rewrites(src))
+    return views.user_view(extract.raw_users(src, cfg), src.gazetteer, rewrites(src), text_embedder(src))
 
 
 def job_view_of(src: Sources, cfg: PipelineConfig = DEFAULT) -> DataFrame:
-    return views.job_view(extract.raw_postings(src, cfg), src.gazetteer, rewrites(src))
+    return views.job_view(extract.raw_postings(src, cfg), src.gazetteer, rewrites(src), text_embedder(src))
 
 
 def training_pairs_of(src: Sources, cfg: PipelineConfig = DEFAULT) -> DataFrame:

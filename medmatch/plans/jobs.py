@@ -19,15 +19,14 @@ from ..operators import postings as P
 from ..operators import sampling as S
 from ..operators import users as U
 from ..operators.ranking import dense_row_index
-from ..functions.text import html_to_text, one_line
 from ..functions.vectors import parse_vector, unit_vector
 from ..operators import enrich as E
 from ..session import scratch_path
 from ..sources.io import csv_sink
 from ..sources.tables import Sources, table_path
 from ..streaming.ingest import ingest_all
+from .enrichment import posting_texts, text_embedder
 from .extract import raw_postings, raw_users, read_posting_stage, window_edges
-from .views import job_embedding_text as job_embedding_text_of
 from .views import user_embedding_text as user_embedding_text_of
 
 
@@ -341,9 +340,7 @@ def user_embedding_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_embedding_text(spark: SparkSession, folder: str) -> DataFrame:
     """Text to embed per posting: title and cleaned body."""
-    postings = Sources(spark, folder).postings
-    cleaned = postings.select("board_idx", "title", one_line(html_to_text("content")).alias("content"))
-    return job_embedding_text_of(cleaned)
+    return posting_texts(Sources(spark, folder))
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,9 +352,9 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Lexical embeddings of every posting text and applicant text (null for empty text)."""
+    """Embeddings of every posting text and applicant text by the model learned from them (null for empty text)."""
     texts = _texts(spark, folder)
-    vecs = E.embed_table(texts, "id", "text", "hashing")
+    vecs = E.embed_table(texts, "id", "text", text_embedder(Sources(spark, folder)))
     return texts.join(vecs, "id", "left").select("entity", "key", "vector")
 
 
@@ -371,8 +368,9 @@ def pair_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine similarity of applicant and posting embeddings per application edge."""
     src = Sources(spark, folder)
     edges = window_edges(src)
-    users = E.embed_table(user_embedding_text_of(raw_users(src)), "u_id", "text", "hashing")
-    jobs = E.embed_table(job_embedding_text(spark, folder), "board_idx", "text", "hashing")
+    embedder = text_embedder(src)
+    users = E.embed_table(user_embedding_text_of(raw_users(src)), "u_id", "text", embedder)
+    jobs = E.embed_table(job_embedding_text(spark, folder), "board_idx", "text", embedder)
     user_vecs = users.select("u_id", unit_vector("vector").alias("user_vec"))
     job_vecs = jobs.select("board_idx", unit_vector("vector").alias("job_vec"))
     return R.pair_similarity(edges.select("u_id", "board_idx"), user_vecs, job_vecs)
@@ -395,7 +393,7 @@ def application_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "C", "E", "Sources", "annotations", "html_to_text", "one_line",
+    "DataFrame", "SparkSession", "F", "C", "E", "Sources", "annotations",
     "parse_vector", "unit_vector", "scratch_path", "table_path", "ingest_all", "raw_postings", "raw_users",
-    "window_edges", "read_posting_stage", "csv_sink", "job_embedding_text_of", "user_embedding_text_of", "dense_row_index",
+    "window_edges", "read_posting_stage", "csv_sink", "posting_texts", "text_embedder", "user_embedding_text_of", "dense_row_index",
     "P", "R", "S", "U", "Y")]
