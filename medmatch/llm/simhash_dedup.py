@@ -77,27 +77,31 @@ def fingerprints(documents: DataFrame, key: str = "doc_id", shingle_words: int =
 
 
 def bit_agreement(prints: DataFrame) -> tuple[int, np.ndarray]:
-    """Row count, and for every two bits how often they are equal, over all fingerprints."""
+    """Row count, and for every two bits how often they are equal less how often they differ, over all fingerprints.
+
+    The last row and column stand for a bit that is always set; they tell how often each bit is set.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, n = np.zeros((BITS, BITS)), 0
+        both, n = np.zeros((BITS + 1, BITS + 1)), 0
         for batch in batches:
             raw = np.ascontiguousarray(batch["fingerprint"].to_numpy(zero_copy_only=False)).view(np.uint8)
             signs = np.unpackbits(raw.reshape(-1, 8), axis=1, bitorder="little").astype(np.float32) * 2 - 1
+            signs = np.column_stack((signs, np.ones(len(signs), np.float32)))
             both += signs.T @ signs
             n += len(signs)
         yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([both.ravel().tolist()])], ["n", "both"])
 
     total = prints.select("fingerprint").mapInArrow(run, "n long, both array<double>")
     parts = total.select("n", F.posexplode("both")).groupBy("pos").agg(F.sum("n").alias("n"), F.sum("col").alias("s")).collect()
-    matrix = np.zeros(BITS * BITS)
+    matrix = np.zeros((BITS + 1) ** 2)
     for part in parts:
         matrix[part.pos] = part.s
-    return (parts[0].n if parts else 0), matrix.reshape(BITS, BITS)
+    return (parts[0].n if parts else 0), matrix.reshape(BITS + 1, BITS + 1)
 
 
 def group_bits(agreement: np.ndarray, partitions: int) -> list[list[int]]:
     """Deal the bits into equal partitions, each grown from a free bit by the bits most correlated with it."""
-    free, strength, groups = set(range(BITS)), np.abs(agreement), []
+    free, strength, groups = set(range(BITS)), np.abs(agreement[:BITS, :BITS]), []
     for k in range(partitions):
         size = (BITS - sum(map(len, groups))) // (partitions - k)
         group = [min(free)]
@@ -115,24 +119,29 @@ def within(bits: int, distance: int) -> int:
     return sum(comb(bits, k) for k in range(distance + 1))
 
 
+def expected_pairs(rows: int, agreement: np.ndarray, bits: list[int], max_distance: int) -> np.ndarray:
+    """How many pairs of fingerprints are likely to differ in at most 0, 1 .. ``max_distance`` of the given bits.
+
+    The chance that two fingerprints agree in a bit follows from how often it is set.
+    """
+    spread = np.array([1.0])
+    for lean in agreement[-1, bits] / max(rows, 1):
+        spread = np.convolve(spread, [(1 + lean ** 2) / 2, (1 - lean ** 2) / 2])
+    return rows * (rows - 1) / 2 * spread.cumsum()[:max_distance + 1]
+
+
 def allocate(rows: int, agreement: np.ndarray, max_distance: int = MAX_DISTANCE) -> list[tuple[list[int], int]]:
     """The cheapest partitions and thresholds, as (bits, threshold); partitions without a probe are left out.
 
-    A threshold costs one row per probed value and one per expected
-    candidate. The chance that two fingerprints agree in a bit follows from
-    how often it is set.
+    A threshold costs one row per probed value and one per expected candidate.
     """
-    chance = np.clip((1 + (np.diag(agreement, 0) * 0 + agreement.mean(axis=0) / max(rows, 1)) ** 2) / 2, 0.5, 1)
     best: tuple[float, list] = (float("inf"), [])
     for partitions in range(1, max_distance + 2):
         groups = group_bits(agreement, partitions)
         costs = []
         for group in groups:
-            spread = np.array([1.0])
-            for bit in group:
-                spread = np.convolve(spread, [chance[bit], 1 - chance[bit]])
-            costs.append([0.0] + [rows * within(len(group), t) + rows * rows / 2 * spread[:t + 1].sum()
-                                  for t in range(max_distance + 1)])
+            likely = expected_pairs(rows, agreement, group, max_distance)
+            costs.append([0.0] + [rows * within(len(group), t) + likely[t] for t in range(max_distance + 1)])
         plans = {0: (0.0, [])}  # by thresholds spent so far, each threshold plus one
         for k, cost in enumerate(costs):
             plans = {spent: min(((old + cost[spent - before], [*chosen, spent - before - 1])
