@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from .corpus import fold_of, read_table
 
 SAMPLE_ROWS = 20_000
-LEXICON_SIZE = 2_000
 MIN_DOCUMENTS = 4
 MIN_SURROUNDINGS = 8
 STEM_LENGTHS = range(5, 10)
@@ -69,6 +68,18 @@ def fold(text: str, table: dict[int, str | None]) -> str:
     return low.translate(table)
 
 
+def outside(hits: dict[int, float], spans: list[tuple[int, int]]) -> dict[int, float]:
+    """The hits whose place lies in none of the spans (first, last); one walk over both in order."""
+    spans, left, at, until = sorted(spans), {}, 0, -1
+    for place in sorted(hits):
+        while at < len(spans) and spans[at][0] <= place:
+            until = max(until, spans[at][1])
+            at += 1
+        if place > until:
+            left[place] = hits[place]
+    return left
+
+
 @dataclass
 class Lexicon:
     """Term weights, phrases in which a term is harmless, and the two numbers of the probability curve."""
@@ -105,7 +116,7 @@ class Lexicon:
             if weight := self.weights.get(phrase if ended else f"{phrase}*"):
                 hits[start] = max(weight, hits.get(start, 0.0))
         if free:
-            hits = {k: w for k, w in hits.items() if not any(a <= k <= b for a, b in free)}
+            hits = outside(hits, free)
         return 1000 * sum(hits.values()) / len(text.split()) if hits else 0.0
 
 
@@ -133,10 +144,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_
     return documents.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id").drop("doc_id")
 
 
-def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
+def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Learn terms, exception phrases and the probability curve from (text, toxic) rows.
 
-    Without toxic examples the lexicon is empty and every score is low.
+    Every term with enough evidence enters the lexicon; the size of the sample
+    bounds their number. Without toxic examples the lexicon is empty and every
+    score is low.
     """
     table = folding()
 
@@ -152,8 +165,7 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
 
     candidates = {r.term for r in sample.mapInArrow(count_terms, "term string, bad long, good long")
                   .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-                  .where((F.col("bad") >= MIN_DOCUMENTS) & (F.col("bad") >= MIN_SHARE / 2 * (F.col("bad") + F.col("good"))))
-                  .orderBy(F.desc("bad"), "term").limit(4 * size).collect()}
+                  .where((F.col("bad") >= MIN_DOCUMENTS) & (F.col("bad") >= MIN_SHARE / 2 * (F.col("bad") + F.col("good")))).collect()}
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,12 +184,12 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
     weights = {t: float(np.log((r.bad + 1) / (r.good + 1))) for t, r in evidence.items()
                if r.bad >= MIN_SURROUNDINGS and r.bad >= MIN_SHARE * (r.bad + r.good)}
     top = max(weights.values(), default=1.0)
-    weights = {t: weights[t] / top for t in sorted(weights, key=lambda t: (-weights[t], t))[:size]}
-    whole = [t for t in weights if not t.endswith("*")]
-    phrases = (around.where(F.col("term").isin(whole) if whole else F.lit(False))
+    weights = {t: weights[t] / top for t in sorted(weights)}
+    whole = sample.sparkSession.createDataFrame([(t,) for t in weights if not t.endswith("*")], "term string")
+    phrases = (around.join(F.broadcast(whole), "term")
                .withColumn("phrase", F.explode(F.array(F.concat_ws(" ", "before", "term"), F.concat_ws(" ", "term", "after"))))
                .groupBy("phrase").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-               .where((F.col("bad") == 0) & (F.col("good") >= MIN_SURROUNDINGS)).orderBy(F.desc("good"), "phrase").limit(size))
+               .where((F.col("bad") == 0) & (F.col("good") >= MIN_SURROUNDINGS)))
     lexicon = Lexicon(weights, frozenset(r.phrase for r in phrases.collect() if " " in r.phrase.strip()))
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
