@@ -29,6 +29,7 @@ from .corpus import read_table, word_count, words_of
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 14
+TASK_SLOTS = 1 << 21
 MAX_PASSES = 3
 WEIGHTS = (5, 2, 1)
 SEED = 42
@@ -113,7 +114,9 @@ def drawn_blocks(spark: SparkSession, sources: list[dict], seed: int = SEED) ->
             short.append((owed, owed - extra, k, quota + extra))
             owed -= extra
     own = spark.createDataFrame(over, "number int, quota long, lent long, blocks long")
-    taken = (runs.withColumn("ordinal", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
+    # The stored runs are few and small, yet stand for all slots: deal them out before they unfold.
+    tasks = max(spark.sparkContext.defaultParallelism, slots // TASK_SLOTS)
+    taken = (runs.repartition(tasks, "shard", "number").withColumn("ordinal", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
              .join(F.broadcast(own), "number"))
     within = taken.where("ordinal < quota").select("number", "ordinal", "shard")
     beyond = taken.where("ordinal >= quota").withColumn("place", F.col("lent") + F.col("ordinal") - F.col("quota"))
