@@ -4,7 +4,8 @@ Every line is judged on its own by three rules:
 
 * punctuation: it ends like a sentence and is not crowded with marks;
 * navigation: it is not a row of menu entries between separators;
-* boilerplate: it is no short notice with a stock phrase, such as a licence or cookie line.
+* boilerplate: it is no short notice with a stock phrase, such as a licence line, and no short
+  line that recurs over many documents of the corpus.
 
 White space around a line and the width of its gaps do not matter to the rules.
 
@@ -15,6 +16,7 @@ its characters. All of it runs as built-in column expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +27,18 @@ from .corpus import WORD_PATTERN, let, read_table, words_of
 SYMBOLS = "#*$%&|<>"
 MARKS = SYMBOLS + "!?.,;:=_~^@+/\\{}[]()\"»·"
 SEPARATORS = "|»·"
-SENTENCE_END = r"[.!?…:;。！？][\"'»”’)\]]*$"
-NOTICES = ("all rights reserved", "licensed under", "released under the", "copyright", "cookie", "privacy policy",
-           "terms of use", "terms of service", "enable javascript", "subscribe to", "sign up for", "log in to")
+# Characters that end a sentence in any script, by Unicode's Sentence_Terminal property, below U+10000.
+SENTENCE_MARKS = ("!.?\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u104A\u104B\u1362\u1367\u1368"
+                  "\u166E\u1735\u1736\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F"
+                  "\u203C\u203D\u2047-\u2049\u2E2E\u2E3C\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F"
+                  "\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61")
+SENTENCE_END = rf"[{SENTENCE_MARKS}…:;][\"'»”’」』）)\]]*$"
+NOTICES = ("all rights reserved", "licensed under", "released under the", "copyright", "uses cookies", "use cookies",
+           "accept cookies", "cookie policy", "cookie settings", "privacy policy", "terms of use", "terms of service", "enable javascript", "subscribe to", "sign up for", "log in to")
 NOTICE_WORDS = 40
+# A line recurs if it stands in this many different surroundings, and in this share of all documents.
+RECURRING_LEAST = 20
+RECURRING_SHARE = 0.001
 MAX_LOSS = 0.5
 WINDOW = 5
 MIN_WORDS = 10
@@ -44,8 +54,31 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(WORD_PATTERN)
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line passes the three rules; a blank line does."""
+def line_hash(tidy: Column) -> Column:
+    return F.xxhash64(F.lower(tidy))
+
+
+def recurring_lines(documents: DataFrame, least: int = RECURRING_LEAST, share: float = RECURRING_SHARE) -> list[int]:
+    """Hashes of the short lines that recur over many documents, learned from all of them.
+
+    A line counts once for each line that it follows, and once for each text.
+    So neither copies of one document nor repetition inside a text make
+    boilerplate. No more lines than the mean number of lines per document,
+    divided by ``share``, can recur; that bounds the list.
+    """
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.array_join(words_of(x), " ")), lambda x: x != "")
+    placed = let(lines, lambda all_lines: F.transform(all_lines, lambda x, i: F.struct(
+        line_hash(x).alias("line"), line_hash(F.coalesce(F.get(all_lines, i - 1), F.lit(""))).alias("before"),
+        (F.length(x) - F.length(F.replace(x, F.lit(" "))) < NOTICE_WORDS).alias("short"))))
+    seen = (documents.where("text is not null").select(F.xxhash64("text").alias("document"), F.inline(placed)).where("short")
+            .groupBy("line", "before").agg(F.min("document").alias("document"))
+            .groupBy("line").agg(F.countDistinct("document").alias("n")))
+    enough = max(least, share * documents.count())
+    return sorted(r.line for r in seen.where(F.col("n") >= enough).select("line").collect())
+
+
+def line_passes(line: Column, recurring: Sequence[int] = ()) -> Column:
+    """Whether a line passes the three rules; a blank line does. ``recurring`` lists the hashes of boilerplate lines."""
     def rules(words: Column) -> Column:
         n_words = F.size(words)
         return let(F.array_join(words, " "), lambda tidy: (
@@ -53,18 +86,19 @@ def line_passes(line: Column) -> Column:
             & let(only(tidy, MARKS), lambda marks: (F.length(marks) <= 3 + n_words / 2)
                   & (F.length(only(marks, SEPARATORS)) < F.greatest(F.lit(2), n_words / 8)))
             & ~((n_words <= NOTICE_WORDS) & let(F.lower(tidy), lambda low: reduce(
-                Column.__or__, [F.contains(low, F.lit(notice)) for notice in NOTICES])))))
+                Column.__or__, [F.contains(low, F.lit(notice)) for notice in NOTICES])))
+            & ~line_hash(tidy).isin(list(recurring))))
     return is_blank(line) | let(words_of(line), rules)
 
 
-def clean_lines(text: Column) -> Column:
+def clean_lines(text: Column, recurring: Sequence[int] = ()) -> Column:
     """The text without its failing lines; null stays null."""
-    return F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line_passes(line, recurring)), "\n")
 
 
-def keeps_enough(text: Column, max_loss: float = MAX_LOSS) -> Column:
+def keeps_enough(text: Column, recurring: Sequence[int] = (), max_loss: float = MAX_LOSS) -> Column:
     """Whether the lines that pass hold enough of the text; null and blank texts do not."""
-    return F.coalesce(let(clean_lines(text), lambda left: (
+    return F.coalesce(let(clean_lines(text, recurring), lambda left: (
         ~is_blank(left) & (F.length(left) >= F.length(text) * (1 - max_loss)))), F.lit(False))
 
 
@@ -116,7 +150,9 @@ def repeated_words(hashes: Column, order: Column, window: int = WINDOW) -> Colum
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = (read_table(spark, folder, "documents")
+    documents = read_table(spark, folder, "documents")
+    recurring = recurring_lines(documents)
+    counted = (documents
                .select("doc_id", "text", words_of(F.col("text")).alias("words"))
                .withColumn("hashes", window_hashes(F.col("words")))
                .withColumn("order", sorted_windows(F.col("hashes")))
@@ -125,7 +161,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                        F.length(only(text, SYMBOLS)).cast("long").alias("n_symbols"),
                        repeated_lines(F.col("text")).alias("n_dup_lines"),
                        repeated_words(F.col("hashes"), F.col("order")).alias("n_repeat_words"),
-                       keeps_enough(F.col("text")).alias("enough")))
+                       keeps_enough(F.col("text"), recurring).alias("enough")))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

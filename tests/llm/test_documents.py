@@ -30,6 +30,27 @@ def rows_of(frame, *columns):
     return [tuple(r) for r in frame.select(*columns).collect()]
 
 
+def test_expected_pairs_are_near_the_counted_ones(spark):
+    rng = np.random.default_rng(5)
+    often = rng.uniform(0.05, 0.95, 64)  # how often each bit is set
+    bits = rng.random((1500, 64)) < often
+    prints = np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()
+    rows, agreement = simhash_dedup.bit_agreement(spark.createDataFrame([(int(x),) for x in prints], "fingerprint long"))
+    assert rows == 1500 and np.allclose(agreement[-1, :64], 2 * bits.sum(axis=0) - 1500)
+    chosen = list(range(0, 64, 5))
+    apart = (bits[:, None, chosen] != bits[None, :, chosen]).sum(axis=2)[np.triu_indices(1500, 1)]
+    likely = simhash_dedup.expected_pairs(rows, agreement, chosen, 3)
+    assert np.allclose(likely[1:], [(apart <= t).sum() for t in (1, 2, 3)], rtol=0.1)
+
+
+def test_hits_inside_exceptions_are_left_out():
+    rng = random.Random(11)
+    for _ in range(200):
+        hits = {rng.randrange(60): 1.0 for _ in range(12)}
+        spans = [(a, a + rng.randrange(9)) for a in rng.choices(range(60), k=rng.randrange(6))]
+        assert toxicity.outside(hits, spans) == {k: w for k, w in hits.items() if not any(a <= k <= b for a, b in spans)}
+
+
 def test_repeated_words_match_a_plain_count(documents):
     hashed = (documents.select("text", words_of(F.col("text")).alias("w")).withColumn("h", quality_rules.window_hashes(F.col("w")))
               .withColumn("o", quality_rules.sorted_windows(F.col("h"))))
@@ -47,6 +68,27 @@ def test_lines_fail_by_punctuation_navigation_and_notice(spark):
     assert dict(rows_of(frame.withColumn("ok", quality_rules.line_passes(F.col("line"))), "line", "ok")) == lines
 
 
+def test_sentences_of_all_scripts_pass(spark):
+    lines = ["She baked a cookie for every child in the village that day.", "वह कल सुबह अपने गाँव वापस चला गया।", "هل وصلت الرسالة إلى المدينة؟",
+             "他昨天回到了村里。", "እሱ ወደ ቤት ሄደ።"]
+    frame = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert all(ok for ok, in rows_of(frame.select(quality_rules.line_passes(F.col("line")).alias("ok")), "ok"))
+
+
+def test_lines_that_recur_over_many_documents_are_boilerplate(spark):
+    stock, told = "Read more stories like this one.", "The storm came early that year."
+    texts = [f"Report number {i} begins here.\nIt ends with case {i}.\n{'  '.join(stock.split())}" for i in range(30)]
+    texts += [f"One story.\n{told}\nCopy {i} ends." for i in range(30)]  # copies: the line always follows the same one
+    texts += ["\n".join(f"Question {i}?\nYes, it does." for i in range(50)), None, "", stock]
+    frame = spark.createDataFrame([(x,) for x in texts], "text string")
+    recurring = quality_rules.recurring_lines(frame)
+    found = frame.select("text", quality_rules.clean_lines(F.col("text"), recurring).alias("clean"))
+    for text, clean in rows_of(found, "text", "clean"):
+        assert clean == (text and "\n".join(x for x in text.split("\n") if " ".join(x.split()) != stock))
+    assert len(recurring) == 1
+    assert quality_rules.recurring_lines(frame.limit(0)) == []
+
+
 def test_white_space_does_not_change_how_a_line_is_judged(spark):
     lines = {"This is a whole sentence." + " " * 30: True, " " * 24 + "Home | About | Contact | Help.": False,
              " " * 40 + "All rights reserved.": False, "All   rights" + " " * 40 + "reserved.": False}
