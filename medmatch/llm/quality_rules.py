@@ -32,9 +32,11 @@ SENTENCE_MARKS = ("!.?\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u
                   "\u166E\u1735\u1736\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F"
                   "\u203C\u203D\u2047-\u2049\u2E2E\u2E3C\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F"
                   "\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61")
-SENTENCE_END = rf"[{SENTENCE_MARKS}…:;][\"'»”’」』）)\]]*$"
+LINE_END = f"[{SENTENCE_MARKS}…:;]"
+CLOSERS = "\"'»”’」』）)]"
 NOTICES = ("all rights reserved", "licensed under", "released under the", "copyright", "uses cookies", "use cookies",
-           "accept cookies", "cookie policy", "cookie settings", "privacy policy", "terms of use", "terms of service", "enable javascript", "subscribe to", "sign up for", "log in to")
+           "accept cookies", "cookie policy", "cookie settings", "privacy policy", "terms of use", "terms of service",
+           "enable javascript", "subscribe to", "sign up for", "log in to")
 NOTICE_WORDS = 40
 # A line recurs if it stands in this many different surroundings, and in this share of all documents.
 RECURRING_LEAST = 20
@@ -82,7 +84,7 @@ def line_passes(line: Column, recurring: Sequence[int] = ()) -> Column:
     def rules(words: Column) -> Column:
         n_words = F.size(words)
         return let(F.array_join(words, " "), lambda tidy: (
-            tidy.rlike(SENTENCE_END)
+            F.substring(F.rtrim(tidy, F.lit(CLOSERS)), -1, 1).rlike(LINE_END)
             & let(only(tidy, MARKS), lambda marks: (F.length(marks) <= 3 + n_words / 2)
                   & (F.length(only(marks, SEPARATORS)) < F.greatest(F.lit(2), n_words / 8)))
             & ~((n_words <= NOTICE_WORDS) & let(F.lower(tidy), lambda low: reduce(
