@@ -22,18 +22,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .corpus import read_table, small_batches
-from .vocabulary import frequent, text_key, word_counts
+from .vocabulary import frequent, word_counts
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_MARKS = tuple(".,;:!?)'\"")
-COMMON_PIECES = 1 << 18
+COMMON_PIECES = 1 << 19  # held by every worker, about 100 MB; twice as many halve the rare pieces that travel
 # The Unicode white-space characters, as a character class.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # A word with all white space before it. No piece reaches across such words.
@@ -92,6 +94,11 @@ class Tokenizer:
         return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks,
                                  special_tokens={}).encode_ordinary
 
+    @property
+    def packing(self) -> str:
+        """How ids are packed while they travel: in two bytes each if all fit."""
+        return "<u2" if max(self.ranks.values(), default=0) < 1 << 16 else "<u4"
+
     def token_bytes(self) -> list[bytes]:
         table = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
@@ -100,17 +107,25 @@ class Tokenizer:
 
 
 def piece_ids(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """(word, n, ids) of every distinct piece; ids are packed as unsigned 32-bit little-endian numbers."""
+    """(word, n, ids) of every distinct piece; ids are packed as the tokenizer's ``packing`` says."""
+    packing = tokenizer.packing
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = tokenizer.encoder()
         for batch in batches:
-            ids = [np.array(encoded(x), "<u4").tobytes() for x in batch["word"].to_pylist()]
+            ids = [np.array(encoded(x), packing).tobytes() for x in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.binary())], ["word", "n", "ids"])
 
     counts = word_counts(documents.select("text", F.lit(1).alias("weight")), cut_words, "string", tokenizer.splitter)
     return counts.mapInArrow(encode, "word string, n long, ids binary")
 
 
+def text_numbers(text: str) -> tuple[int, int]:
+    """95 bits that stand for a text: a 64-bit number to join on, and 31 more above 32 zero bits, where a place fits in."""
+    digest = xxhash.xxh3_128_intdigest(text.encode("utf-8", "surrogatepass"))
+    return (digest & ((1 << 64) - 1)) - (1 << 63), digest >> 97 << 32
+
+
 class Outlines:
     """Turns texts into numbers of pieces: below ``COMMON_PIECES`` for common ones, above it the place among the text's rare ones."""
 
@@ -167,10 +182,12 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     """
     small_batches(documents.sparkSession)
     pieces = cut_lineage(piece_ids(documents, tokenizer))
-    table = frequent(pieces, COMMON_PIECES).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    table = frequent(pieces, COMMON_PIECES).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    least = pc.min(table["n"]).as_py()  # every piece that is as frequent as this is in the table
     context = documents.sparkSession.sparkContext
-    numbers = context.broadcast({word: k for k, word in enumerate(table["word"])})
-    ids_of = context.broadcast([bytes(x) for x in table["ids"]] or [b""])
+    numbers = context.broadcast({word: k for k, word in enumerate(table["word"].to_pylist())})
+    ids_of = context.broadcast(table["ids"].to_pylist() or [b""])
+    packing = tokenizer.packing
 
     def rare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outlines, seen = Outlines(tokenizer.splitter(), numbers.value), set()
@@ -178,48 +195,52 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
             keys, places, words = [], [], []
             for text in batch["text"]:
                 text = text.as_py()
-                own = text_key(text)
+                own = text_numbers(text)
                 if own not in seen:
                     seen.add(own)
                     rare, _ = outlines.rare(set(cut_words(text)))
-                    keys += [own] * len(rare)
-                    places += rare.values()
+                    keys += [own[0]] * len(rare)
+                    places += [own[1] + place for place in rare.values()]
                     words += rare
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int64()),
                                               pa.array(words, pa.string())], ["text_key", "place", "word"])
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outlines, packer = Outlines(tokenizer.splitter(), numbers.value), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = [x.as_py() or "" for x in batch["text"]]
+            own = [text_numbers(x) for x in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(map(text_key, texts), pa.binary()),
-                 pa.array([pack(outlines.of(x), packer) for x in texts], pa.binary())], ["key", "text_key", "outline"])
+                [batch["key"], pa.array([x[0] for x in own], pa.int64()), pa.array([x[1] for x in own], pa.int64()),
+                 pa.array([pack(outlines.of(x), packer) for x in texts], pa.binary())],
+                ["key", "text_key", "first_place", "outline"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker, common = zstandard.ZstdDecompressor(), ids_of.value
+        unpacker, ids = zstandard.ZstdDecompressor(), ids_of.value
         for batch in batches:
             filled = []
-            for packed, rare in zip(batch["outline"], batch["rare"]):
-                numbers = unpack(packed.as_py(), unpacker)
-                rarely = np.nonzero(numbers >= COMMON_PIECES)[0].tolist()
-                places = (numbers[rarely] - COMMON_PIECES).tolist()
-                numbers[rarely] = 0
-                parts = list(map(common.__getitem__, numbers.tolist()))
+            for packed, first_place, rare in zip(batch["outline"], batch["first_place"].to_pylist(), batch["rare"]):
+                found = unpack(packed.as_py(), unpacker)
+                rarely = np.nonzero(found >= COMMON_PIECES)[0].tolist()
+                places = (found[rarely] - COMMON_PIECES).tolist()
+                found[rarely] = 0
+                parts = list(map(ids.__getitem__, found.tolist()))
                 own = {x["place"]: x["ids"] for x in rare.as_py() or ()}
                 for at, place in zip(rarely, places):
-                    parts[at] = own[place]
-                filled.append(b"".join(parts))
+                    parts[at] = own[first_place + place]
+                filled.append(np.frombuffer(b"".join(parts), packing).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(filled, pa.binary())], ["key", "ids"])
 
     rare = (documents.where("text is not null").select("text")
-            .mapInArrow(rare_pieces, "text_key binary, place int, word string")
-            .join(pieces.select("word", "ids"), "word")
+            .mapInArrow(rare_pieces, "text_key long, place long, word string")
+            .join(pieces.where(F.lit(least is None) | (F.col("n") < least)).select("word", "ids"), "word")
+            .select("text_key", "place", "ids")
+            .repartition("text_key")  # single ids travel; arrays of one, made by a partial grouping, are larger
             .groupBy("text_key").agg(F.collect_set(F.struct("place", "ids")).alias("rare")))
     outlined = documents.select(F.col(f"`{key}`").alias("key"), "text")
     kind = outlined.schema["key"].dataType.simpleString()
-    return (outlined.mapInArrow(outline, f"key {kind}, text_key binary, outline binary")
-            .join(rare, "text_key", "left").select("key", "outline", "rare")
+    return (outlined.mapInArrow(outline, f"key {kind}, text_key long, first_place long, outline binary")
+            .join(rare, "text_key", "left").select("key", "first_place", "outline", "rare")
             .mapInArrow(fill, f"key {kind}, ids binary").withColumnRenamed("key", key))
 
 
