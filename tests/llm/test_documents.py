@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -222,3 +223,30 @@ def test_captures_meet_the_lists_of_their_day(spark):
     found = rows_of(url_filters.judge_captures(captures, entries), "key", "lists", "kept")
     held = {2: ["spam"], 3: ["spam"], 5: ["spam"], 7: ["own"]}
     assert len(found) == 10 and all(lists == held.get(k, []) and kept == (k not in held) for k, lists, kept in found)
+
+
+def test_captures_match_a_replay_of_the_lists(spark):
+    rng, start = random.Random(3), date(2024, 1, 1)
+    hosts = ["a.org", "b.a.org", "c.b.a.org", "d.net", "xa.org"]
+    urls = [f"http://{host}/{page}" for host in hosts for page in "pq"]
+    values = {"domain": hosts, "host": hosts, "url": urls}
+    entries = []
+    for _ in range(40):
+        kind = rng.choice(list(values))
+        entries.append((rng.choice(["spam", "own"]), kind, rng.choice(values[kind]), start + timedelta(rng.randint(0, 200)),
+                        rng.choice(["add", "remove"])))
+    captures = [(rng.choice(urls), start + timedelta(rng.randint(-5, 220))) for _ in range(300)]
+
+    def lists_on(url, day):
+        host, state = url.split("/")[2], {}
+        for name, kind, value, changed, action in sorted(entries, key=lambda e: (e[3], e[4] == "add")):
+            if changed <= day and (value == url if kind == "url" else value == host or kind == "domain" and host.endswith("." + value)):
+                state[name, kind, value] = action == "add"
+        return sorted({key[0] for key, listed in state.items() if listed})
+
+    found = url_filters.judge_captures(
+        spark.createDataFrame(captures, "url string, fetched date"),
+        spark.createDataFrame(entries, "list string, kind string, value string, day date, action string"))
+    expected = [(url, day, lists_on(url, day)) for url, day in captures]
+    assert 50 < sum(not lists for *_, lists in expected) < 250
+    assert sorted(rows_of(found, "url", "fetched", "lists", "kept")) == sorted((*row, not row[2]) for row in expected)
