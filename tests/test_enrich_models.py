@@ -17,7 +17,7 @@ from medmatch.operators import explain as X
 from medmatch.operators import metrics as M
 from medmatch.operators import models as MD
 from medmatch.plans import training
-from medmatch.session import scratch_path
+from medmatch.session import cut_lineage, scratch_path
 from medmatch.sources import io
 from medmatch.streaming import ingest
 
@@ -149,6 +149,16 @@ def test_attributions_sum_to_log_odds(spark, planted):
     assert sum(r["count"] for r in hist) == planted.count() and max(r.bin for r in hist) <= 40
 
 
+def test_equal_rows_share_one_attribution(spark, planted, monkeypatch):
+    model = MD.fit(MD.ModelSpec("boosted_depth", {"trees": 8, "max_depth": 3}), planted)
+    stored = []
+    monkeypatch.setattr(X, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    copies = planted.crossJoin(spark.range(40).withColumnRenamed("id", "copy"))
+    found = X.attribution_values(copies, model, ["id", "copy"])
+    assert found.count() == 40 * planted.count() and stored[0].count() <= planted.count()
+    assert found.groupBy("id").agg(F.countDistinct("shap_sum").alias("n")).where("n > 1").count() == 0
+
+
 def test_logistic_reports(spark, planted):
     coef = {r.feature: r for r in MD.logistic_coefficients(planted).collect()}
     assert coef[FEATURES[0]].beta > 0 and coef[FEATURES[0]].p_value < 1e-6
