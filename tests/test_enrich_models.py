@@ -159,6 +159,27 @@ def test_equal_rows_share_one_attribution(spark, planted, monkeypatch):
     assert found.groupBy("id").agg(F.countDistinct("shap_sum").alias("n")).where("n > 1").count() == 0
 
 
+def plain_log_odds(forest, row):
+    """Sum of the leaves that one row reaches, by walking every tree."""
+    total = 0.0
+    for node in forest.roots:
+        while forest.feature[node] >= 0:
+            value, left, right = row[forest.feature[node]], forest.left[node], forest.right[node]
+            below = forest.cover[left] >= forest.cover[right] if np.isnan(value) else value <= forest.threshold[node]
+            node = left if below else right
+        total += forest.value[node]
+    return total
+
+
+def test_scores_equal_a_walk_through_the_trees(spark, planted):
+    specs = [MD.ModelSpec("boosted_depth", {"trees": 5}), MD.ModelSpec("boosted_leaves", {"trees": 5, "num_leaves": 150, "min_child_samples": 2})]
+    x = planted.select(*FEATURES).limit(300).toPandas().to_numpy()
+    x[::3, 0], x[::4, 6] = np.nan, np.nan
+    for model in MD.fit_all(specs, planted).values():
+        found = MD.B.LeafSets(model.forest, len(FEATURES)).log_odds(x)
+        assert found == pytest.approx([plain_log_odds(model.forest, row) for row in x], abs=1e-12)
+
+
 def test_logistic_reports(spark, planted):
     coef = {r.feature: r for r in MD.logistic_coefficients(planted).collect()}
     assert coef[FEATURES[0]].beta > 0 and coef[FEATURES[0]].p_value < 1e-6

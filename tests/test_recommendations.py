@@ -36,6 +36,14 @@ def test_shortlist_holds_the_best_matching_doctors(spark, block_size):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_a_busy_specialty_is_paired_in_several_tasks(spark):
+    users = spark.range(5_000).selectExpr("concat('u', id) AS u_id", "'a' AS spec")
+    jobs = spark.createDataFrame([(1, ["a"]), (2, ["a", "b"])], "board_idx long, spec_set array<string>")
+    pairs = shortlist.specialty_candidates(users, jobs, spark.createDataFrame([("u7", 1)], "u_id string, board_idx long"))
+    by_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(by_task) == 9_999 and max(by_task) < 5_000
+
+
 def test_drift_equals_the_largest_gap_between_two_distributions(spark):
     rng = np.random.default_rng(1)
     train = [(float(v), None if v > 6 else float(v), 1.0) for v in rng.integers(0, 9, 80)]
