@@ -180,6 +180,21 @@ def test_scores_equal_a_walk_through_the_trees(spark, planted):
         assert found == pytest.approx([plain_log_odds(model.forest, row) for row in x], abs=1e-12)
 
 
+def test_long_trials_are_fitted_together(spark, planted, monkeypatch):
+    waves, fit = [], MD.B.fit_forests
+
+    def noted(spark, cells, fits, keep_trees=True):
+        waves.append([params["max_depth"] for _, params, _ in fits])
+        return fit(spark, cells, fits, keep_trees)
+
+    monkeypatch.setattr(MD.B, "fit_forests", noted)
+    rows = planted.withColumn("split", F.when(F.col("id") % 5 == 0, "valid").otherwise("train"))
+    table, _ = MD.tune(rows, "boosted_depth", 6, base={"trees": 2}, wave=2)
+    depths_in_turn = [depth for wave in waves for depth in wave]
+    assert depths_in_turn == sorted(depths_in_turn, reverse=True) and len(waves) == 3
+    assert [r.trial for r in table.collect()] == list(range(6))
+
+
 def test_logistic_reports(spark, planted):
     coef = {r.feature: r for r in MD.logistic_coefficients(planted).collect()}
     assert coef[FEATURES[0]].beta > 0 and coef[FEATURES[0]].p_value < 1e-6
