@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from medmatch.operators import enrich as E
 from medmatch.operators.topics import BUCKETS, TopicEmbedder, buckets_of, learn_topics
+from medmatch.sources.tables import Sources
 
 HEART = "심장 혈관 부정맥 stent 판막 심전도 순환기 혈압".split()
 SKIN = "피부 레이저 여드름 laser 미용 보톡스 흉터 모발".split()
@@ -64,3 +67,10 @@ def test_stored_model_and_odd_texts(spark, learned):
 def test_empty_corpus_gives_a_usable_model(spark):
     empty = learn_topics(spark.createDataFrame([], "text string"), dimensions=4, buckets=8)
     assert len(empty.vector("심장")) == 4
+
+
+def test_long_texts_reach_python_in_small_batches(spark, sf_dir):
+    Sources(spark, sf_dir)
+    texts = spark.range(3_000, numPartitions=1).select(F.repeat(F.lit("word "), 400).alias("text"))  # made up for the test
+    sizes = texts.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n int").collect()
+    assert sum(r.n for r in sizes) == 3_000 and max(r.n for r in sizes) < 1_000
