@@ -146,3 +146,13 @@ def test_global_index_and_running_totals_match_brute_force(spark):
     rt = rt.sort_values(["h", "id"], ascending=False).reset_index(drop=True)
     assert rt.pos.tolist() == list(range(6000))
     assert rt.cum_v.tolist() == rt.v.cumsum().tolist()
+
+
+def test_draws_are_made_once_and_by_many_tasks(spark, monkeypatch):
+    jobs = spark.range(1_000).select(F.col("id").alias("board_idx"))
+    pos = spark.range(300).select(F.concat(F.lit("u"), F.col("id") % 60).alias("u_id"), F.col("id").alias("board_idx"))
+    stored = []
+    monkeypatch.setattr(S, "cut_lineage", lambda df: stored.append(df) or df)
+    assert S.negative_sampling(pos, jobs, 3, 42).count() == 900
+    assert len(stored) == 1
+    assert stored[0].select(F.spark_partition_id()).distinct().count() > 4
