@@ -91,6 +91,20 @@ def test_cleaner_reply_validation(spark):
     assert out == {"a1": "서울 남구 가로 1", "b2": None}
 
 
+def test_texts_are_cleaned_once_for_their_embedding(spark):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def clean(text):
+        cleaned.add(1)
+        return text
+
+    texts = spark.createDataFrame([(k, f"text {k % 3}") for k in range(12)] + [(12, " "), (13, None)], "k int, text string")
+    found = E.embed_table(texts.select("k", clean("text").alias("text")), "k", "text").collect()
+    assert {r.k for r in found if r.vector is None} == {12, 13} and len(found) == 14
+    assert cleaned.value == 14
+
+
 def test_embedding_batches_fail_alone(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(10)] + [(99, "  ")], "k int, t string")
 
