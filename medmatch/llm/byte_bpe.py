@@ -174,6 +174,11 @@ def unpack(packed: bytes, unpacker: zstandard.ZstdDecompressor) -> np.ndarray:
     return planes.T.copy("C").view("<u4").ravel()
 
 
+def unpacked(values: pa.Array) -> list:
+    """The values of an Arrow array as a list."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id") -> DataFrame:
     """(key, ids) of every document, ids packed as unsigned 32-bit little-endian numbers.
 
@@ -185,12 +190,16 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     table = frequent(pieces, COMMON_PIECES).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     least = pc.min(table["n"]).as_py()  # every piece that is as frequent as this is in the table
     context = documents.sparkSession.sparkContext
-    numbers = context.broadcast({word: k for k, word in enumerate(table["word"].to_pylist())})
-    ids_of = context.broadcast(table["ids"].to_pylist() or [b""])
+    # Workers keep broadcast values while they wait for work, so these stay packed; each task unpacks its own.
+    words_by_number = context.broadcast(table["word"].combine_chunks())
+    ids_by_number = context.broadcast(table["ids"].combine_chunks())
     packing = tokenizer.packing
 
+    def outlines_of_task() -> Outlines:
+        return Outlines(tokenizer.splitter(), dict(zip(unpacked(words_by_number.value), range(COMMON_PIECES))))
+
     def rare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outlines, seen = Outlines(tokenizer.splitter(), numbers.value), set()
+        outlines, seen = outlines_of_task(), set()
         for batch in batches:
             keys, places, words = [], [], []
             for text in batch["text"]:
@@ -206,7 +215,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
                                               pa.array(words, pa.string())], ["text_key", "place", "word"])
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outlines, packer = Outlines(tokenizer.splitter(), numbers.value), zstandard.ZstdCompressor(level=1)
+        outlines, packer = outlines_of_task(), zstandard.ZstdCompressor(level=1)
         for batch in batches:
             texts = [x.as_py() or "" for x in batch["text"]]
             own = [text_numbers(x) for x in texts]
@@ -216,7 +225,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
                 ["key", "text_key", "first_place", "outline"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker, ids = zstandard.ZstdDecompressor(), ids_of.value
+        unpacker, ids = zstandard.ZstdDecompressor(), unpacked(ids_by_number.value) or [b""]
         for batch in batches:
             filled = []
             for packed, first_place, rare in zip(batch["outline"], batch["first_place"].to_pylist(), batch["rare"]):
