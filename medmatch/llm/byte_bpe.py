@@ -19,6 +19,7 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +114,11 @@ def piece_ids(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = tokenizer.encoder()
         for batch in batches:
-            ids = [np.array(encoded(x), packing).tobytes() for x in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(ids, pa.binary())], ["word", "n", "ids"])
+            ids = [encoded(x) for x in batch["word"].to_pylist()]
+            packed = np.fromiter(chain.from_iterable(ids), packing)
+            ends = np.cumsum([0, *map(len, ids)]) * packed.itemsize
+            column = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], column], ["word", "n", "ids"])
 
     counts = word_counts(documents.select("text", F.lit(1).alias("weight")), cut_words, "string", tokenizer.splitter)
     return counts.mapInArrow(encode, "word string, n long, ids binary")
@@ -129,39 +133,38 @@ def text_numbers(text: str) -> tuple[int, int]:
 class Outlines:
     """Turns texts into numbers of pieces: below ``COMMON_PIECES`` for common ones, above it the place among the text's rare ones."""
 
-    def __init__(self, split: Callable[[str], list[str]], common: dict[str, int]) -> None:
-        self.split, self.common = split, common
+    def __init__(self, split: Callable[[str], list[str]], common: list[str]) -> None:
+        numbers = np.arange(len(common), dtype="<u4").tobytes()
+        self.split, self.common = split, dict(zip(common, (number for number, in struct.iter_unpack("4s", numbers))))
+        # Words that are no common piece themselves; the others need not be held.
         self.words: dict[str, bytes] = {}
-        self.mixed: dict[str, tuple] = {}  # words with a rare piece: numbers of common pieces, rare ones as text
+        self.mixed: dict[str, list] = {}  # words with a rare piece: numbers of common pieces, rare ones as text
 
     def learn(self, words: set[str]) -> None:
         if len(self.words) > HELD_WORDS:
             self.words.clear()
             self.mixed.clear()
         for word in words.difference(self.words):
-            whole = self.common.get(word)
-            if whole is not None:  # a piece is not split further
-                self.words[word] = whole.to_bytes(4, "little")
-                continue
-            numbers = tuple([self.common.get(piece, piece) for piece in self.split(word)])
+            numbers = [self.common.get(piece, piece) for piece in self.split(word)]
             if str in map(type, numbers):
                 self.mixed[word], self.words[word] = numbers, b""
             else:
-                self.words[word] = struct.pack(f"<{len(numbers)}I", *numbers)
+                self.words[word] = b"".join(numbers)
 
     def rare(self, words: set[str]) -> tuple[dict[str, int], set[str]]:
-        """The rare pieces of a text's distinct words with their places, in the order of the pieces, and the words that hold them."""
-        self.learn(words)
-        mixed = self.mixed.keys() & words
-        return {piece: k for k, piece in enumerate(sorted({x for word in mixed for x in self.mixed[word] if type(x) is str}))}, mixed
+        """The rare pieces of a text's distinct words with their places, in the order of the pieces, and the words that are no common piece."""
+        own = words.difference(self.common)  # a common piece is not split further
+        self.learn(own)
+        mixed = filter(None, map(self.mixed.get, own))
+        return {piece: k for k, piece in enumerate(sorted({x for numbers in mixed for x in numbers if type(x) is str}))}, own
 
     def of(self, text: str) -> bytes:
         """The packed numbers of a text."""
         found = cut_words(text)
-        places, mixed = self.rare(set(found))
-        own = {word: struct.pack(f"<{len(self.mixed[word])}I", *[x if type(x) is int else COMMON_PIECES + places[x] for x in self.mixed[word]])
-               for word in mixed}
-        return b"".join(map(own.get, found, map(self.words.__getitem__, found)))
+        places, own = self.rare(set(found))
+        numbers = {piece: (COMMON_PIECES + place).to_bytes(4, "little") for piece, place in places.items()}
+        filled = {word: b"".join([numbers.get(x, x) for x in self.mixed[word]]) if word in self.mixed else self.words[word] for word in own}
+        return b"".join(map(filled.get, found, map(self.common.get, found)))
 
 
 def pack(numbers: bytes, packer: zstandard.ZstdCompressor) -> bytes:
@@ -196,7 +199,7 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, key: str = "doc_id"
     packing = tokenizer.packing
 
     def outlines_of_task() -> Outlines:
-        return Outlines(tokenizer.splitter(), dict(zip(unpacked(words_by_number.value), range(COMMON_PIECES))))
+        return Outlines(tokenizer.splitter(), unpacked(words_by_number.value))
 
     def rare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outlines, seen = outlines_of_task(), set()

@@ -7,7 +7,7 @@ small a part of the corpus to overload a task.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -39,9 +39,9 @@ def word_counts(documents: DataFrame, words: Callable[[str], list], kind: str,
         cut = parts() if parts else None
 
         def flush() -> Iterator[pa.RecordBatch]:
-            counts = held
+            counts: dict = held
             if cut:
-                counts = Counter()
+                counts = defaultdict(int)
                 while held:
                     word, n = held.popitem()
                     for part in cut(word):

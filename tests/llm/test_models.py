@@ -133,3 +133,9 @@ def test_nearest_vectors_are_found(spark, monkeypatch):
         assert [x[0] for x in own] == [1, 2, 3, 4, 5] and all(abs(cosine[k] - s) < 1e-12 for _, k, s in own)
     assert hits >= 0.9 * 30 * 5
     assert sorted(r.vec_id for r in found if r.query_id == 100) == [101, 102, 103, 104, 105]
+
+
+def test_outlines_hold_only_words_that_are_no_common_piece():
+    outlines = byte_bpe.Outlines(lambda word: [word[:-1], word[-1]], ["well", " known", "."])
+    assert np.frombuffer(outlines.of("well known. odd."), "<u4").tolist() == [0, 1, 2, byte_bpe.COMMON_PIECES, 2]
+    assert set(outlines.words) == {" known.", " odd."}
