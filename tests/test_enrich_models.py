@@ -216,6 +216,19 @@ def test_logistic_reports(spark, planted):
     assert {r.feature for r in bal.collect()} == set(FEATURES)
 
 
+@pytest.mark.parametrize("fit", [MD.logistic_coefficients])
+def test_linear_fits_work_their_rows_out_once(spark, planted, fit):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("double")
+    def counted(values: pd.Series) -> pd.Series:
+        read.add(len(values))
+        return values
+
+    fit(planted.withColumn(FEATURES[0], counted(F.col(FEATURES[0]).cast("double"))))
+    assert read.value == planted.count()
+
+
 def test_dependent_features_fall_back_to_the_balanced_model(spark, planted):
     twins = planted.withColumn(FEATURES[1], F.col(FEATURES[0]))
     model, coef = MD.logistic_with_fallback(twins)
