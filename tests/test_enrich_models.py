@@ -216,7 +216,7 @@ def test_logistic_reports(spark, planted):
     assert {r.feature for r in bal.collect()} == set(FEATURES)
 
 
-@pytest.mark.parametrize("fit", [MD.logistic_coefficients])
+@pytest.mark.parametrize("fit", [MD.logistic_coefficients, MD.logistic_balanced])
 def test_linear_fits_work_their_rows_out_once(spark, planted, fit):
     read = spark.sparkContext.accumulator(0)
 
