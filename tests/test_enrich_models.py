@@ -144,6 +144,19 @@ def test_boosted_model_recovers_signal_and_reloads(spark, planted):
     assert diff < 1e-12
 
 
+def test_rows_are_scored_once_for_their_metrics(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(x):
+        scored.add(1)
+        return x / 10
+
+    rows = spark.range(10).select((F.col("id") % 2).cast("int").alias("applied"), score("id").alias("score"))
+    assert MD.evaluate(rows).first().roc_auc == pytest.approx(0.6)
+    assert scored.value == 10
+
+
 def test_every_pair_is_scored_without_a_label(spark, planted):
     path = scratch_path(spark, "test-model")
     MD.save_model(MD.fit(MD.ModelSpec("boosted_depth", {"trees": 3, "max_depth": 2}), planted), path)
