@@ -16,7 +16,7 @@ from medmatch.operators import enrich as E
 from medmatch.operators import explain as X
 from medmatch.operators import metrics as M
 from medmatch.operators import models as MD
-from medmatch.plans import training
+from medmatch.plans import training, views
 from medmatch.session import cut_lineage, scratch_path
 from medmatch.sources import io
 from medmatch.streaming import ingest
@@ -105,6 +105,22 @@ def test_texts_are_cleaned_once_for_their_embedding(spark):
     assert cleaned.value == 14
 
 
+@pytest.mark.parametrize("view, key, text, columns", [(views.user_view, "u_id", "resume_text", views.USER_VIEW_INPUT),
+                                                      (views.job_view, "board_idx", "content", views.JOB_VIEW_INPUT)])
+def test_views_work_their_raw_table_out_once(spark, view, key, text, columns):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def working_out(x):
+        made.add(1)
+        return x
+
+    places = spark.createDataFrame([(a, *p) for a, p in PLACES.items()], "address string, lat double, lon double")
+    raw = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in columns]).withColumn(text, working_out(key))
+    found = view(raw, places, spark.createDataFrame([], "raw string, cleaned string"))
+    assert (found.where("embedding is not null").count(), made.value) == (3, 3)
+
+
 def test_embedding_batches_fail_alone(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(10)] + [(99, "  ")], "k int, t string")
 
